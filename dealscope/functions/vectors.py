@@ -52,3 +52,7 @@ def centre(axis: str) -> str:
 
 def diagonal() -> str:
     return length(map(extent, AXES))
+
+
+def longest_side() -> str:
+    return f"greatest({', '.join(map(extent, AXES))})"

@@ -1,0 +1,121 @@
+"""Poisson's equation on 3D grids that are spread over tasks, and a level set of its solution.
+
+A cosine transform along each axis turns the Laplacian into a division, so there is nothing to iterate.
+Each grid is cut into slabs along z and transformed in x and y. A shuffle regroups the pieces into bands
+of y frequencies, which are whole in z, and a second shuffle brings them back. No task holds more than
+one slab or band.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealscope.operators.arrow_groups import group_rows, group_values, spread_groups, to_matrix
+from dealscope.operators.skew import with_group_values
+from dealscope.runtime import checkpoint, materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SHAPE = ("ni", "nj", "nk")
+# Planes per slab or band. One of a 512-node grid is 16 MB.
+THICKNESS = 16
+# The standard deviation of a Gaussian blur, in cells, that evens out the gaps between samples.
+BLUR = 0.6
+
+_GRID = ["cloud_id", *SHAPE]
+_GRID_SCHEMA = "cloud_id long, ni long, nj long, nk long"
+_PIECES = f"{_GRID_SCHEMA}, slab long, band long, numbers binary"
+
+
+def level_crossings(nodes: DataFrame) -> DataFrame:
+    """Solve for a field whose negative Laplacian is ``flux``, and find where it passes its mean over ``mass``.
+
+    Args:
+        nodes: each ``cloud_id``'s grid ``SHAPE`` and its non-zero nodes ``i``, ``j``, ``k``. Nothing flows
+            through a grid's walls.
+
+    Returns:
+        One row per crossed grid edge: its lower node, its ``axis`` (0 to 2), the ``share`` of its length at
+        which the level lies, and whether the field is ``falling`` along it.
+    """
+    slab = ["cloud_id", "slab"]
+    nodes = checkpoint(nodes.selectExpr("*", f"k div {THICKNESS} AS slab"))
+    spectra = spread_groups(nodes, slab).applyInArrow(_transform_slab, _PIECES)
+    solved = spread_groups(spectra, ["cloud_id", "band"]).applyInArrow(_solve_band, _PIECES)
+    planes = spread_groups(solved, slab).cogroup(spread_groups(nodes, slab)).applyInArrow(
+        _restore_slab, f"{_GRID_SCHEMA}, k long, numbers binary, mass double, moment double"
+    )
+    levelled = with_group_values(materialize(planes), ["cloud_id"], F.expr("sum(moment) / sum(mass) AS level"))
+    # A slab also needs the first plane of the next, for the edges between the two.
+    overlapping = levelled.selectExpr(
+        "*", f"explode(sequence(greatest(k - 1, 0) div {THICKNESS}, k div {THICKNESS})) AS slab"
+    )
+    return spread_groups(overlapping, slab).applyInArrow(
+        _find_crossings, "cloud_id long, i long, j long, k long, axis long, share double, falling boolean"
+    )
+
+
+def _transform_slab(nodes: pa.Table) -> pa.Table:
+    ni, nj, nk, slab = group_values(nodes, [*SHAPE, "slab"])
+    flux = np.zeros((min(THICKNESS, nk - slab * THICKNESS), nj, ni), np.float32)
+    flux[_places(nodes)] = nodes["flux"].to_numpy()
+    bands = np.split(_cosines(nj) @ flux @ _cosines(ni).T, range(THICKNESS, nj, THICKNESS), axis=1)
+    return group_rows(nodes, [*_GRID, "slab"], band=np.arange(len(bands)), numbers=[part.tobytes() for part in bands])
+
+
+def _solve_band(pieces: pa.Table) -> pa.Table:
+    ni, nj, nk, band = group_values(pieces, [*SHAPE, "band"])
+    spectrum = _cosines(nk) @ np.concatenate(_numbers(pieces, "slab")).reshape(nk, -1)
+    in_band = slice(band * THICKNESS, (band + 1) * THICKNESS)
+    stiffness = (_stiffness(nk)[:, None, None] + _stiffness(nj)[in_band, None] + _stiffness(ni)).reshape(nk, -1)
+    gain = np.exp(-(BLUR**2) * stiffness / 2) / np.where(stiffness > 0, stiffness, np.inf)
+    slabs = np.split(_cosines(nk).T @ (spectrum * gain).astype(np.float32), range(THICKNESS, nk, THICKNESS))
+    return group_rows(pieces, [*_GRID, "band"], slab=np.arange(len(slabs)), numbers=[part.tobytes() for part in slabs])
+
+
+def _restore_slab(pieces: pa.Table, nodes: pa.Table) -> pa.Table:
+    """The field plane by plane, each with its share of the sums that give the level."""
+    ni, nj, nk, slab = group_values(pieces, [*SHAPE, "slab"])
+    k = np.arange(slab * THICKNESS, min((slab + 1) * THICKNESS, nk))
+    spectrum = np.concatenate([band.reshape(len(k), -1, ni) for band in _numbers(pieces, "band")], axis=1)
+    field = _cosines(nj).T @ spectrum @ _cosines(ni)
+    mass = np.zeros(field.shape)
+    mass[_places(nodes)] = nodes["mass"].to_numpy()
+    sums = {"mass": mass.sum(axis=(1, 2)), "moment": (mass * field).sum(axis=(1, 2))}
+    return group_rows(pieces, _GRID, k=k, numbers=[plane.tobytes() for plane in field], **sums)
+
+
+def _find_crossings(planes: pa.Table) -> pa.Table:
+    ni, nj, slab, level = group_values(planes, ["ni", "nj", "slab", "level"])
+    field = np.stack(_numbers(planes, "k")).reshape(-1, nj, ni).transpose().astype(float) - level
+    found = []
+    for axis in range(3):
+        start, end = (np.delete(field, side, axis)[:, :, :THICKNESS] for side in (-1, 0))
+        i, j, k = crossed = np.nonzero((start > 0) != (end > 0))
+        start, end = start[crossed], end[crossed]
+        edges = {"i": i, "j": j, "k": k + slab * THICKNESS, "axis": np.full(len(i), axis)}
+        found.append(group_rows(planes, ["cloud_id"], **edges, share=start / (start - end), falling=start > 0))
+    return pa.concat_tables(found)
+
+
+def _cosines(size: int) -> np.ndarray:
+    """The orthonormal cosine transform (DCT-II) as a matrix. Its transpose undoes it."""
+    waves = np.cos(np.pi / size * np.outer(np.arange(size), np.arange(size) + 0.5))
+    return (waves / np.linalg.norm(waves, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _stiffness(size: int) -> np.ndarray:
+    """The factor by which the negative second difference scales each of those cosines."""
+    return 2 - 2 * np.cos(np.pi / size * np.arange(size))
+
+
+def _places(nodes: pa.Table) -> tuple[np.ndarray, ...]:
+    k, j, i = to_matrix(nodes, ["k", "j", "i"]).T
+    return k % THICKNESS, j, i
+
+
+def _numbers(pieces: pa.Table, order: str) -> list[np.ndarray]:
+    return [np.frombuffer(piece, np.float32) for piece in pieces.sort_by(order)["numbers"].to_pylist()]

@@ -1,0 +1,114 @@
+"""Triangle surfaces from point clouds (Kazhdan, Bolitho and Hoppe, "Poisson Surface Reconstruction", 2006).
+
+Outward normals are samples of the gradient of a function that is 1 inside the scanned solid and 0
+outside. They are spread onto a grid, the function is solved for, and the surface is where it passes the
+level that it has at the points.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealscope.functions import vectors
+from dealscope.functions.vectors import AXES, COLOUR, NORMAL
+from dealscope.operators.geometry import editing, neighbours, poisson
+from dealscope.operators.geometry.meshes import Meshes, compute_normals
+from dealscope.operators.geometry.voxels import INDEXES
+from dealscope.operators.skew import lookup_join
+from dealscope.runtime import materialize
+
+DEPTH = 9
+BOX_SCALE = 1.1
+NORMAL_NEIGHBOURS = 16
+# A stray point seems to stand for a huge patch of surface. None counts for more than this many typical ones.
+LARGEST_PATCH = 6
+
+_MARGIN_CELLS = 3
+_INDEX_BITS = 20
+
+
+def reconstruct_surfaces(points: DataFrame, depth: int = DEPTH, scale: float = BOX_SCALE) -> Meshes:
+    """A mesh for each cloud, under the cloud's id, cropped to ``scale`` times the cloud's bounding box.
+
+    The grid has up to ``2**depth`` cells along that box's longest side. A cloud too sparse to put a point
+    in each surface cell gets the finest grid for which it does. One with under three points has no surface.
+    """
+    points = materialize(neighbours.point_normals(points.select("cloud_id", "point_id", *AXES), NORMAL_NEIGHBOURS))
+    grids = materialize(_grids(points, depth, scale))
+    placed = lookup_join(neighbours.orient_normals(points), grids, ["cloud_id"], key_source=points)
+    crossings = materialize(poisson.level_crossings(_spread_onto_nodes(placed)))
+    whole = Meshes(materialize(_cell_vertices(crossings, grids)), _edge_faces(crossings))
+    cropped = editing.crop(whole, scale, grids.withColumnRenamed("cloud_id", "mesh_id"))
+    return Meshes(compute_normals(cropped), cropped.triangles)
+
+
+def _grids(points: DataFrame, depth: int, scale: float) -> DataFrame:
+    """Per cloud: its box, the ``typical`` reach of its points, and its grid's ``cell`` size, shape and origin."""
+    side = f"{scale}D * {vectors.longest_side()}"
+    filled_depth = f"floor(log2({side} / sqrt({_patch('typical')})))"
+    shape = dict(zip(AXES, poisson.SHAPE))
+    return (
+        points.groupBy("cloud_id")
+        .agg(*vectors.bounding_box(), F.expr("exp(avg(ln(reach))) AS typical"), F.expr("count(*) AS points"))
+        .where("points >= 3 AND typical > 0")
+        .selectExpr("*", f"{side} / power(2, least(greatest({filled_depth}, 3), {depth})) AS cell")
+        .selectExpr("*", *[f"ceil({scale}D * {vectors.extent(a)} / cell) + {2 * _MARGIN_CELLS} AS {shape[a]}" for a in AXES])
+        .selectExpr("*", *[f"{vectors.centre(a)} - cell * ({shape[a]} - 1) / 2 AS {a}_origin" for a in AXES])
+    )
+
+
+def _patch(reach: str) -> str:
+    """The area that a point stands for: its share of the disc that holds its neighbours."""
+    return f"pi() * {reach} / {NORMAL_NEIGHBOURS}"
+
+
+def _spread_onto_nodes(points: DataFrame) -> DataFrame:
+    """Sum each point's area and outward flux on the 27 nodes around it, weighted by a quadratic B-spline."""
+    area = f"{_patch(f'least(reach, {LARGEST_PATCH} * typical)')} / (cell * cell) AS area"
+    nodes = points.selectExpr("cloud_id", *poisson.SHAPE, *NORMAL, area, *[f"({a} - {a}_origin) / cell AS {a}" for a in AXES])
+    for axis, index in zip(AXES, INDEXES):
+        gap = f"abs({axis} - {index})"
+        nodes = nodes.selectExpr("*", f"explode(sequence(floor({axis} - 0.5D), floor({axis} + 1.5D))) AS {index}")
+        nodes = nodes.selectExpr(
+            "*",
+            f"IF({gap} < 0.5D, 0.75D - {gap} * {gap}, (1.5D - {gap}) * (1.5D - {gap}) / 2) AS w{axis}",
+            f"sign({axis} - {index}) * IF({gap} < 0.5D, 2 * {gap}, 1.5D - {gap}) AS d{axis}",
+        )
+    return nodes.groupBy("cloud_id", *poisson.SHAPE, *INDEXES).agg(
+        F.expr("sum(area * (nx * dx * wy * wz + ny * wx * dy * wz + nz * wx * wy * dz)) AS flux"),
+        F.expr("sum(area * wx * wy * wz) AS mass"),
+    )
+
+
+def _cells_around_edge() -> str:
+    """The ids of the four cells that share an edge, counter-clockwise around its axis."""
+    i, j, k = (1 << _INDEX_BITS * place for place in range(3))
+    own = f"i * {i} + j * {j} + k * {k}"
+    first, second = f"array({j}, {k}, {i})[int(axis)]", f"array({k}, {i}, {j})[int(axis)]"
+    return f"array({own}, {own} - {first}, {own} - {first} - {second}, {own} - {second})"
+
+
+def _cell_vertices(crossings: DataFrame, grids: DataFrame) -> DataFrame:
+    """One vertex per crossed cell, at the mean of the crossings on its edges (Gibson's surface nets, 1998)."""
+    means = [F.expr(f"avg({index} + IF(axis = {n}, share, 0)) AS {index}") for n, index in enumerate(INDEXES)]
+    cells = crossings.selectExpr("*", f"explode({_cells_around_edge()}) AS vertex_id")
+    return lookup_join(cells.groupBy("cloud_id", "vertex_id").agg(*means), grids, ["cloud_id"], key_source=crossings).selectExpr(
+        "cloud_id AS mesh_id",
+        "vertex_id",
+        *[f"{axis}_origin + cell * {index} AS {axis}" for axis, index in zip(AXES, INDEXES)],
+        *[f"double(NULL) AS {column}" for column in (*NORMAL, *COLOUR)],
+    )
+
+
+def _edge_faces(crossings: DataFrame) -> DataFrame:
+    """Two triangles across each crossed edge, facing the way in which the field falls."""
+    ring = _cells_around_edge()
+    halves = crossings.selectExpr("cloud_id", "axis", "falling", f"{ring} AS ring", "explode(array(0, 1)) AS half")
+    return halves.selectExpr(
+        "cloud_id AS mesh_id",
+        "ring[0] * 6 + axis * 2 + half AS triangle_id",
+        "ring[0] AS v0",
+        "ring[half + IF(falling, 1, 2)] AS v1",
+        "ring[half + IF(falling, 2, 1)] AS v2",
+    )
