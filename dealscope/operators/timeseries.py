@@ -61,11 +61,6 @@ def label(name: str) -> Column:
     return F.col(name) if name in ("job", "instance") else F.nullif(F.col("labels")[name], F.lit(""))
 
 
-def label_entries() -> Column:
-    """A raw sample's non-empty labels in name order. Unlike a map, this can be compared and grouped by."""
-    return F.expr("filter(sort_array(map_entries(labels)), entry -> entry.value <> '')")
-
-
 def selector(metrics: Collection[str] | None = None, pattern: str | None = None, **labels: str | None) -> Column:
     """A condition on raw samples: one of ``metrics``, a name that fits ``pattern`` whole, and equal labels.
 
@@ -96,10 +91,11 @@ def to_series(samples: DataFrame, *extra: Column | str) -> DataFrame:
     ``labels`` becomes text: the non-empty labels as name=value, in name order, joined by commas. As a
     value may itself hold commas, ``label_set`` keeps apart label sets that read the same.
     """
-    text = "array_join(transform(_entries, entry -> entry.key || '=' || entry.value), ',') AS labels"
-    label_set = F.expr("xxhash64(job, instance, _entries) AS label_set")
-    usable = samples.where(is_usable()).withColumn("_entries", label_entries())
-    return usable.select(label_set, "metric", "job", "instance", F.expr(text), *extra, "ts", "value")
+    # An empty label gives a null pair, which both the text and the hash skip.
+    pairs = "transform(sort_array(map_keys(labels)), name -> name || '=' || nullif(labels[name], '')) AS pairs"
+    label_set, text = F.expr("xxhash64(job, instance, pairs) AS label_set"), F.expr("array_join(pairs, ',') AS labels")
+    usable = samples.where(is_usable()).selectExpr("*", pairs)
+    return usable.select(label_set, "metric", "job", "instance", text, *extra, "ts", "value")
 
 
 def resample_last(

@@ -18,8 +18,8 @@ from dealscope.operators import records
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.operators.matching import Match
 from dealscope.operators.skew import sized
-from dealscope.runtime import map_concurrently
-from dealscope.schemas import FUNDING_ROUNDS, LAYOUTS, LOAD_TIERS, OBJECTS, Layout
+from dealscope.runtime import checkpoint, map_concurrently, scratch_path
+from dealscope.schemas import FILE_NAMES, FUNDING_ROUNDS, LAYOUTS, LOAD_TIERS, OBJECTS, REPORTED_LAYOUTS, Layout
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
 from dealscope.sources.tables import VentureTables
@@ -34,7 +34,7 @@ def load_folder(
     spark: SparkSession, folder: str, schema: str, delivery: str, strict: bool = False, location: str | None = None
 ) -> DataFrame:
     """Load a folder of the eleven CSV files into a catalog schema, which is created if absent."""
-    files = CsvFiles.from_folder(spark, folder, [layout.file_name for layout in LAYOUTS])
+    files = CsvFiles.from_folder(spark, folder)
     load = load_delivery_strict if strict else load_delivery
     return load(files, Warehouse.for_schema(spark, schema, location), delivery)
 
@@ -49,7 +49,7 @@ def load_delivery_strict(
     files: CsvFiles, warehouse: Warehouse, delivery: str, match: Match = Match.EITHER
 ) -> DataFrame:
     """Load tables in order up to the first file with a malformed record, and report each table's status."""
-    delivered = files.records.where(F.col("file_name").isin([layout.file_name for layout in LAYOUTS]))
+    delivered = files.records.where(F.col("file_name").isin(*FILE_NAMES))
     first_bad = dict(records.malformed_records(delivered).groupBy("file_name").min("record_no").collect())
     clean = list(takewhile(lambda layout: layout.file_name not in first_bad, LAYOUTS))
     load_tables(files, warehouse, delivery, clean, match)
@@ -100,14 +100,11 @@ def merge_records(
     delivered: DataFrame, layout: Layout, table: BatchTable, batch: str, known: Mapping[str, DataFrame]
 ) -> None:
     """Commit one batch that holds the acceptable records as rows, and all others with their reasons."""
-    parsed = records.parse_records(delivered, layout).persist()
-    try:
-        with table.new_batch(batch) as draft:
-            refused = draft.set_aside(records.refused_records(parsed, layout, table.read(), known))
-            added = parsed.join(refused.select("record_no"), "record_no", "left_anti")
-            draft.write(added.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in layout.stored_types.items()]))
-    finally:
-        parsed.unpersist()
+    parsed = checkpoint(records.parse_records(delivered, layout))
+    with table.new_batch(batch) as draft:
+        refused = draft.set_aside(records.refused_records(parsed, layout, table.read(), known))
+        added = parsed.join(refused.select("record_no"), "record_no", "left_anti")
+        draft.write(added.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in layout.stored_types.items()]))
 
 
 def adopt_tables(db: VentureTables, warehouse: Warehouse, layouts: Collection[Layout]) -> None:
@@ -117,6 +114,13 @@ def adopt_tables(db: VentureTables, warehouse: Warehouse, layouts: Collection[La
     )
 
 
+def trial_warehouse(db: VentureTables, layouts: Collection[Layout] = LAYOUTS) -> Warehouse:
+    """A scratch warehouse to try a load on. Of the given tables, the reported ones start as copies."""
+    warehouse = Warehouse(db.spark, scratch_path(db.spark, "warehouse"))
+    adopt_tables(db, warehouse, [layout for layout in layouts if layout in REPORTED_LAYOUTS])
+    return warehouse
+
+
 def added_rows(warehouse: Warehouse, delivery: str, layout: Layout) -> DataFrame:
     """The rows that a delivery added to a table, typed as in its file."""
     rows = warehouse.table(layout).read_batches(delivery)

@@ -13,7 +13,7 @@ from dealscope.functions.text import quote_name
 from dealscope.functions.values import DECIMAL, parse_sql, spelled_sql
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.runtime import map_concurrently
-from dealscope.schemas import LAYOUTS
+from dealscope.schemas import FILE_NAMES
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
 
@@ -39,7 +39,7 @@ def import_csv_folder(
     spark: SparkSession, folder: str, output: str, file_names: Iterable[str] | None = None
 ) -> DataFrame:
     """Import the named files of a folder (by default the eleven venture files), skipping missing ones."""
-    file_names = list(file_names or (layout.file_name for layout in LAYOUTS))
+    file_names = list(file_names or FILE_NAMES)
     files = CsvFiles.from_folder(spark, folder, file_names)
     for missing in sorted(set(file_names) - set(files.headers)):
         log.warning("skipping %s: no such file in %s", missing, folder)

@@ -82,7 +82,7 @@ def run_analytics(db: VentureTables, export_folder: str) -> DataFrame:
     A failed check is logged and does not stop the run. Returns the exported rows as read back from their
     files, under common column names.
     """
-    spark = db.objects.sparkSession
+    spark = db.spark
     views.publish(db)
 
     def run(analysis: _Analysis) -> DataFrame | None:
@@ -108,7 +108,7 @@ def export_company_funding(db: VentureTables, export_folder: str) -> DataFrame:
 
 def run_chart_report(db: VentureTables, output: str) -> DataFrame:
     """Write the six sheets, the data of the remaining charts and a manifest; describe the sheets' columns."""
-    spark = db.objects.sparkSession
+    spark = db.spark
 
     def write(builders: Mapping[str, Callable[[VentureTables], DataFrame]]) -> dict[str, DataFrame]:
         done = map_concurrently(spark, lambda name: exports.write_dataset(builders[name](db), output, name), builders)

@@ -80,6 +80,6 @@ def publish(db: VentureTables) -> None:
     """Offer the four views and the function ``norm_id(text)`` to the session's SQL users."""
     for view in (objects_with_derived_founded, company_funding, investor_deals, raised_by_year):
         view(db).createOrReplaceTempView(view.__name__)
-    db.objects.sparkSession.sql(
+    db.spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION norm_id(id STRING) RETURNS STRING RETURN {NORM_ID_SQL.format('id')}"
     )

@@ -6,16 +6,38 @@ folder under ``spark.checkpoint.dir``; call them through ``dealscope.plans`` to
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
+from dealscope.queries import geometry, loading, monitoring, venture
+
+_SQL = files(__name__) / "sql"
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of this package, by name."""
+    return {
+        name: function
+        for module in (loading, venture, monitoring, geometry)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_defining_sql(name: str) -> bool:
+    return (_SQL / f"{name}.sql").is_file()
+
 
 def defining_sql(name: str) -> str:
     """A query's result stated plainly in DuckDB SQL, over views named after the tables.
 
     These statements, in the ``sql`` folder, are the specification that the tests hold the Spark plans to.
     """
-    return expand_sql(files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8"))
+    return expand_sql((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
 
 
 def expand_sql(text: str) -> str:

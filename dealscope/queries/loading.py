@@ -20,44 +20,40 @@ from dealscope.sources.warehouse import Warehouse
 DELIVERY = "trial"
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> CsvFiles:
+def _files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return CsvFiles.from_records(read_table(spark, data_dir, "csv_records"))
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, layouts: Collection[Layout] = schemas.LAYOUTS) -> Warehouse:
-    """A new warehouse in which the given tables start as the data folder has them."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    stored = [layout for layout in layouts if layout in schemas.REPORTED_LAYOUTS]
-    loading.adopt_tables(VentureTables.from_folder(spark, data_dir), warehouse, stored)
-    return warehouse
+def _warehouse(spark: SparkSession, data_dir: str, layouts: Collection[Layout] = schemas.LAYOUTS) -> Warehouse:
+    return loading.trial_warehouse(VentureTables.from_folder(spark, data_dir), layouts)
 
 
 def _trial_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Load one table after those that it refers to, and return the rows that it gained."""
     needed = [*layout.parents, layout]
-    warehouse = trial_warehouse(spark, data_dir, needed)
-    loading.load_tables(delivered_files(spark, data_dir), warehouse, DELIVERY, needed)
+    warehouse = _warehouse(spark, data_dir, needed)
+    loading.load_tables(_files(spark, data_dir), warehouse, DELIVERY, needed)
     return loading.added_rows(warehouse, DELIVERY, layout)
 
 
 def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eleven files, and account for every record."""
-    return loading.load_delivery(delivered_files(spark, data_dir), trial_warehouse(spark, data_dir), DELIVERY)
+    return loading.load_delivery(_files(spark, data_dir), _warehouse(spark, data_dir), DELIVERY)
 
 
 def load_delivery_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files up to the first one with a malformed record, and give each table's status."""
-    return loading.load_delivery_strict(delivered_files(spark, data_dir), trial_warehouse(spark, data_dir), DELIVERY)
+    return loading.load_delivery_strict(_files(spark, data_dir), _warehouse(spark, data_dir), DELIVERY)
 
 
 def validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that a strict load would fail on, with the reason."""
-    return loading.validate_delivery(delivered_files(spark, data_dir), scratch_path(spark, "validation"))
+    return loading.validate_delivery(_files(spark, data_dir), scratch_path(spark, "validation"))
 
 
 def import_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import each file unchecked, with inferred types, and describe the columns."""
-    return quick_import.import_files(delivered_files(spark, data_dir), scratch_path(spark, "import"))
+    return quick_import.import_files(_files(spark, data_dir), scratch_path(spark, "import"))
 
 
 def load_objects(spark: SparkSession, data_dir: str) -> DataFrame:

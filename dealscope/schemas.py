@@ -153,6 +153,8 @@ LOAD_TIERS = (
     (INVESTMENTS, ACQUISITIONS, IPOS, RELATIONSHIPS),
 )
 LAYOUTS = tuple(layout for tier in LOAD_TIERS for layout in tier)
+FILE_NAMES = tuple(layout.file_name for layout in LAYOUTS)
+# The tables that reports read.
 REPORTED_LAYOUTS = (OBJECTS, FUNDING_ROUNDS, INVESTMENTS, ACQUISITIONS, IPOS)
 
 INVESTOR_ALIAS = "investor_id string, investor_name string"

@@ -39,7 +39,7 @@ def write_clustered(rows: DataFrame, columns: Sequence[str], path: str) -> None:
 
 def cluster_tables(db: VentureTables, folder: str) -> DataFrame:
     """Write a clustered copy of each reported table, as a data folder, and profile its lookup columns."""
-    spark = db.objects.sparkSession
+    spark = db.spark
 
     def copy(layout: schemas.Layout) -> None:
         write_clustered(db.read(layout), LOOKUP_COLUMNS[layout], f"{folder}/{layout.dataset_name}.parquet")

@@ -17,7 +17,7 @@ from dealscope.functions.csv_text import FIELD, OPEN_FIELD, RECORD, split_record
 from dealscope.operators.frames import literal_frame
 from dealscope.operators.ordering import with_position
 from dealscope.runtime import scratch_path
-from dealscope.schemas import CSV_RECORDS, LAYOUTS
+from dealscope.schemas import CSV_RECORDS, FILE_NAMES, LAYOUTS
 from dealscope.sources.files import Folder
 from dealscope.sources.lines import read_lines
 
@@ -46,7 +46,7 @@ class CsvFiles:
         return cls(records, {layout.file_name: list(layout.types) for layout in LAYOUTS})
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, file_names: Iterable[str]) -> CsvFiles:
+    def from_folder(cls, spark: SparkSession, folder: str, file_names: Iterable[str] = FILE_NAMES) -> CsvFiles:
         """Those of the named UTF-8 files that exist. A record's number is that of its first line, from 1."""
         source = Folder(spark, folder)
         present = [name for name in file_names if source.contains(name)]

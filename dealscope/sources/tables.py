@@ -11,7 +11,7 @@ from dealscope import schemas
 from dealscope.operators.geometry.meshes import Meshes
 from dealscope.schemas import Layout
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     **{layout.dataset_name: layout.stored_schema for layout in schemas.LAYOUTS},
     "investor_alias": schemas.INVESTOR_ALIAS,
     "csv_records": schemas.CSV_RECORDS,
@@ -25,7 +25,7 @@ _SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder. The schema is given, so no job runs to infer it."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_meshes(spark: SparkSession, data_dir: str) -> Meshes:
@@ -35,21 +35,22 @@ def read_meshes(spark: SparkSession, data_dir: str) -> Meshes:
 class VentureTables:
     """The venture tables that reports work on. Each is opened when first used."""
 
-    def __init__(self, read: Callable[[Layout], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[Layout], DataFrame]):
+        self.spark = spark
         self.read = read
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> VentureTables:
-        return cls(lambda layout: read_table(spark, data_dir, layout.dataset_name))
+        return cls(spark, lambda layout: read_table(spark, data_dir, layout.dataset_name))
 
     @classmethod
     def from_schema(cls, spark: SparkSession, schema: str) -> VentureTables:
         """Tables in a schema of any catalog: one that a load filled, or a database behind a JDBC catalog."""
-        return cls(lambda layout: spark.table(f"{schema}.{layout.name}"))
+        return cls(spark, lambda layout: spark.table(f"{schema}.{layout.name}"))
 
     @classmethod
-    def from_frames(cls, **frames: DataFrame) -> VentureTables:
-        return cls(lambda layout: frames[layout.name])
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> VentureTables:
+        return cls(spark, lambda layout: frames[layout.name])
 
     @cached_property
     def objects(self) -> DataFrame:

@@ -31,8 +31,10 @@ def ingest_samples(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
 
     def store(batch: DataFrame, name: str) -> None:
         unusable_samples(spark, table).append(batch.where(~F.coalesce(timeseries.is_usable(), F.lit(False))), name)
+        # Maps cannot be compared, so the labels travel as a sorted array of their non-empty entries.
+        entries = F.expr("filter(sort_array(map_entries(labels)), entry -> entry.value <> '')")
         usable = batch.where(timeseries.is_usable()).withColumns(
-            {"labels": timeseries.label_entries(), "hour": F.expr("floor(unix_seconds(ts) / 3600)")}
+            {"labels": entries, "hour": F.expr("floor(unix_seconds(ts) / 3600)")}
         )
         hours = [hour for (hour,) in usable.select("hour").distinct().collect()]
         scrapes = usable.select("instance", "ts").distinct()

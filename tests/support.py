@@ -11,16 +11,34 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dealscope.operators.frames import literal_frame
+from dealscope.sources.tables import TABLE_SCHEMAS
 
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def write_rows(path: Path, schema: str, rows: Iterable[Mapping]) -> None:
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    """Make a data folder from rows given as dictionaries."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", TABLE_SCHEMAS[name], rows)
+    return str(folder)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows given by the columns that matter to a test; all others are null."""
     names = StructType.fromDDL(schema).names
