@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 AXES = ("x", "y", "z")
 NORMAL = ("nx", "ny", "nz")
 COLOUR = ("r", "g", "b")
+CROSS = ("cross_x", "cross_y", "cross_z")
 
 
 def length(components: Iterable[str]) -> str:
@@ -24,13 +25,14 @@ def unit(components: Sequence[str]) -> list[str]:
     return [f"coalesce(try_divide({part}, {length(components)}), 0)" for part in components]
 
 
-def face_cross() -> list[str]:
-    """The cross product of a face's edges from its first corner. Its length is twice the face's area."""
-    return [f"({a}1 - {a}0) * ({b}2 - {b}0) - ({b}1 - {b}0) * ({a}2 - {a}0)" for a, b in ("yz", "zx", "xy")]
+def face_cross() -> dict[str, Column]:
+    """The ``CROSS`` columns of a face: the cross product of its two edges from the first corner."""
+    parts = [f"({a}1 - {a}0) * ({b}2 - {b}0) - ({b}1 - {b}0) * ({a}2 - {a}0)" for a, b in ("yz", "zx", "xy")]
+    return dict(zip(CROSS, map(F.expr, parts)))
 
 
 def face_area() -> str:
-    return f"{length(face_cross())} / 2"
+    return f"{length(CROSS)} / 2"
 
 
 def all_present(columns: Iterable[str]) -> str:

@@ -68,7 +68,9 @@ def _transform_slab(nodes: pa.Table) -> pa.Table:
 
 def _solve_band(pieces: pa.Table) -> pa.Table:
     ni, nj, nk, band = group_values(pieces, [*SHAPE, "band"])
-    spectrum = _cosines(nk) @ np.concatenate(_numbers(pieces, "slab")).reshape(nk, -1)
+    # Slabs that no point comes near send no piece.
+    filled = np.isin(np.arange(nk) // THICKNESS, pieces["slab"].to_numpy())
+    spectrum = _cosines(nk)[:, filled] @ np.concatenate(_numbers(pieces, "slab")).reshape(filled.sum(), -1)
     in_band = slice(band * THICKNESS, (band + 1) * THICKNESS)
     stiffness = (_stiffness(nk)[:, None, None] + _stiffness(nj)[in_band, None] + _stiffness(ni)).reshape(nk, -1)
     gain = np.exp(-(BLUR**2) * stiffness / 2) / np.where(stiffness > 0, stiffness, np.inf)

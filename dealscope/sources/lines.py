@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.operators.frames import literal_frame
 from dealscope.operators.ordering import number_slices
 from dealscope.runtime import checkpoint
 
@@ -13,9 +14,20 @@ from dealscope.runtime import checkpoint
 def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
     """Rows of ``path``, ``line_no`` (from 0) and ``line``. Lines end at LF; a CR before it is kept."""
     lines = spark.read.text(list(paths), lineSep="\n", **options).selectExpr(
-        "_metadata.file_path AS path",
+        _path("_metadata.file_path"),
         "value AS line",
         "_metadata.file_block_start AS _slice",
         "monotonically_increasing_id() AS _row",
     )
     return number_slices(checkpoint(lines), ["path"], "line_no")
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """The ``path`` of every file that :func:`read_lines` reads, including empty ones, which give it no row."""
+    found = spark.read.text(list(paths), **options).inputFiles()
+    return literal_frame(spark, [(uri,) for uri in found], "uri string").selectExpr(_path("uri"))
+
+
+def _path(uri: str) -> str:
+    """Spark spells a URI that has no host in two ways."""
+    return f"replace({uri}, ':///', ':/') AS path"
