@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators.geometry.surfaces import DEPTH
-from dealscope.plans import acquisitions, loading, mesh_jobs, quick_import, runs
+from dealscope.plans import acquisitions, loading, mesh_jobs, quality, quick_import, runs, views
 from dealscope.plans.monitoring import databases, exchange_rates, hosts
 from dealscope.queries import all_queries
 from dealscope.schemas import METRIC_SAMPLES
@@ -69,6 +69,19 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return quick_import.import_csv_folder(spark, args.folder, args.output, args.files)
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a few rows of each reported table."""
+    for name, rows in quality.preview_tables(_tables(spark, args), args.rows).items():
+        print(name)
+        rows.show(args.rows)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement on the tables and their views."""
+    views.publish(_tables(spark, args))
+    return spark.sql(args.statement)
+
+
 def _analytics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the quality checks and analyses, and export three CSV reports."""
     return runs.run_analytics(_tables(spark, args), args.output)
@@ -116,7 +129,9 @@ def _import_ply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export_ply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write each mesh of a data folder as a PLY file."""
+    """Write each mesh or point cloud of a data folder as a PLY file."""
+    if args.clouds:
+        return mesh_jobs.export_clouds(spark.read.parquet(f"{args.data}/cloud_points.parquet"), args.output)
     return mesh_jobs.export_ply(read_meshes(spark, args.data), args.output)
 
 
@@ -168,8 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "folder", "output")
     command(_import_csv, "folder", "output").add_argument("--files", nargs="+", help="default: the venture files")
 
-    reporting = [command(job, "output") for job in (_analytics, _charts, _cluster, _odds)]
-    reporting[-1].add_argument("--train", action="store_true", help="fit and save the model first")
+    odds = command(_odds, "output")
+    odds.add_argument("--train", action="store_true", help="fit and save the model first")
+    reporting = [odds, command(_preview), command(_sql, "statement")]
+    reporting += [command(job, "output") for job in (_analytics, _charts, _cluster)]
     for options in reporting:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="a folder of <table>.parquet data sets")
@@ -189,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--location", help="the schema's folder, if the catalog does not know it")
 
     command(_import_ply, "folder", "output")
-    command(_export_ply, "data", "output")
+    command(_export_ply, "data", "output").add_argument("--clouds", action="store_true", help="instead of the meshes")
     meshes = command(_meshes, "data", "output")
     meshes.add_argument("--axis", choices=["x", "y", "z"], default="y")
     meshes.add_argument("--keep", choices=["left", "right"], default="left")

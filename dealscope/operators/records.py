@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from dealscope.functions.csv_text import split_record
 from dealscope.functions.dates import UNKNOWN_DATE
 from dealscope.functions.values import parse_sql
+from dealscope.operators.matching import Match
 from dealscope.operators.ordering import top_k_per_group
 from dealscope.operators.skew import lookup_join
-from dealscope.schemas import LAYOUTS, Layout
+from dealscope.schemas import LAYOUTS, OBJECTS, Layout
 
 # Why a record is refused. It is given the first reason that applies.
 MALFORMED_REASONS = ("unknown_file", "quoting", "field_count", "bad_value")
 ORPHANED = "orphaned"
 DUPLICATE = "duplicate"
 
-REFUSAL_SCHEMA = "record_no bigint, file_name string, reason string, column_name string, bad_value string, csv_text string"
+KnownKeys = Mapping[Layout, DataFrame]
+
+REFUSAL_SCHEMA = (
+    "record_no bigint, file_name string, reason string, column_name string, bad_value string, csv_text string"
+)
 _REFUSAL_COLUMNS = [column.split()[0] for column in REFUSAL_SCHEMA.split(", ")]
 
 
@@ -28,7 +33,8 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     values = []
     for position, (name, kind) in enumerate(layout.types.items()):
         text = f"get(fields, {position})"
-        values.append(f"{f'btrim({text})' if name in layout.object_references else parse_sql(text, kind)} AS {name}")
+        value = f"btrim({text})" if name in layout.object_references else parse_sql(text, kind)
+        values.append(f"{value} AS {name}")
     failures = [
         f"WHEN {name} IS NULL AND get(fields, {position}) <> '' THEN {position}"
         for position, (name, kind) in enumerate(layout.types.items())
@@ -36,7 +42,7 @@ def parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     ]
     typed = records.withColumn("fields", split_record("csv_text")).selectExpr("*", *values)
     located = typed.selectExpr("*", f"{_array(layout.types)} AS names", f"CASE {' '.join(failures)} END AS failure")
-    return _with_reason(located).select(*_REFUSAL_COLUMNS, *layout.types)
+    return _with_reason(located).selectExpr(*_REFUSAL_COLUMNS, *layout.types)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -54,28 +60,40 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return _with_reason(located).selectExpr(f"inline({refusal})")
 
 
-def refused_records(parsed: DataFrame, layout: Layout, stored: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+def refused_records(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> DataFrame:
     """The parsed records that a table does not take, each with its reason.
 
     Args:
         stored: the table's rows so far. They win over any record with the same key.
-        known: for each reference column to check, the distinct values that it may hold.
+        known: the :func:`referable_keys` of each of the table's parents.
 
     Only keys and record numbers pass through the checks; the wide rows are joined to the outcome once.
     """
-    well_formed = parsed.where("reason IS NULL")
-    linked = well_formed
-    for column, values in known.items():
-        linked = lookup_join(linked, values.toDF(column), [column], "left_semi", key_source=well_formed)
-
-    outcome = parsed
-    if known:
-        outcome = _refuse_others(outcome, linked, ORPHANED)
-    if layout.key:
-        stored_keys = stored.select(layout.key).distinct()
-        new = lookup_join(_winners(linked, layout), stored_keys, [layout.key], "left_anti", key_source=well_formed)
-        outcome = _refuse_others(outcome, new, DUPLICATE)
-    return outcome.where("reason IS NOT NULL").select(*_REFUSAL_COLUMNS)
+    linked, accepted = _checks(parsed, layout, stored, known)
+    outcome = _refuse_others(parsed, linked, ORPHANED) if layout.parents else parsed
+    outcome = _refuse_others(outcome, accepted, DUPLICATE) if layout.key else outcome
+    return outcome.where("reason IS NOT NULL").selectExpr(*_REFUSAL_COLUMNS)
+
+
+def accepted_records(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> DataFrame:
+    """The parsed records that :func:`refused_records` does not list."""
+    return _checks(parsed, layout, stored, known)[1]
+
+
+def referable_keys(rows: DataFrame, layout: Layout, match: Match = Match.EITHER) -> DataFrame:
+    """The distinct values by which a record can refer to one of a parent table's rows."""
+    return (match.keyed(rows) if layout == OBJECTS else rows.select(layout.key)).distinct()
+
+
+def _checks(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> tuple[DataFrame, DataFrame]:
+    """The well-formed records whose references are known, and those of them that also bring a new key."""
+    linked = well_formed = parsed.where("reason IS NULL")
+    for column, parent in layout.checked_references.items():
+        linked = lookup_join(linked, known[parent].toDF(column), [column], "left_semi", key_source=well_formed)
+    if not layout.key:
+        return linked, linked
+    stored_keys = stored.select(layout.key).distinct()
+    return linked, lookup_join(_winners(linked, layout), stored_keys, [layout.key], "left_anti", key_source=well_formed)
 
 
 def _winners(records: DataFrame, layout: Layout) -> DataFrame:

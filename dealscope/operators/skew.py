@@ -26,20 +26,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    A table that passes the size check is broadcast. Otherwise each hot key is split over salts in
-    proportion to its rows, and only the table's rows for those keys are copied.
+    A side that passes the size check is broadcast. If both are large, each hot key is split over salts
+    in proportion to its rows, and only the table's rows for those keys are copied.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
-        key_source: a frame with the same keys as ``rows`` that is cheaper to count them in.
+        key_source: a frame that holds every key of ``rows`` and is cheaper to count them in.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     counted = (rows if key_source is None else key_source).select(*keys)
-    if fits_broadcast(counted):
-        return rows.join(table, keys, how)
+    if not fits_broadcast(counted):
+        return _salted_join(rows, table, counted, how)
+    # Only an inner join can broadcast its left side. The others would shuffle the whole table for a few rows.
+    return rows.join(table if how == "inner" else table.join(F.broadcast(counted), keys, "left_semi"), keys, how)
 
+
+def _salted_join(rows: DataFrame, table: DataFrame, counted: DataFrame, how: str) -> DataFrame:
+    keys = counted.columns
     hot = F.broadcast(_hot_keys(counted))
     salts = F.coalesce("_salts", F.lit(1))
     unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))

@@ -8,7 +8,7 @@ load resumes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from dealscope.operators import records
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.operators.matching import Match
+from dealscope.operators.records import KnownKeys
 from dealscope.operators.skew import sized
-from dealscope.runtime import checkpoint, map_concurrently, scratch_path
+from dealscope.runtime import map_concurrently, materialize, scratch_path
 from dealscope.schemas import FILE_NAMES, FUNDING_ROUNDS, LAYOUTS, LOAD_TIERS, OBJECTS, REPORTED_LAYOUTS, Layout
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
@@ -28,6 +29,7 @@ from dealscope.sources.warehouse import BatchTable, Warehouse
 log = logging.getLogger(__name__)
 
 INITIAL_BATCH = "_initial"
+TRIAL_BATCH = "trial"
 
 
 def load_folder(
@@ -82,13 +84,10 @@ def load_tables(
 
 
 def _load_tier(files: CsvFiles, warehouse: Warehouse, delivery: str, layouts: list[Layout], match: Match) -> None:
-    checks_objects = any(OBJECTS in layout.parents for layout in layouts)
-    object_keys = sized(match.keyed(warehouse.table(OBJECTS).read()).distinct()) if checks_objects else None
+    parents = {parent for layout in layouts for parent in layout.parents}
+    known = {parent: sized(records.referable_keys(warehouse.table(parent).read(), parent, match)) for parent in parents}
 
     def load(layout: Layout) -> None:
-        known = dict.fromkeys(layout.object_references, object_keys) if layout.checked else {}
-        if layout.round_reference:
-            known[layout.round_reference] = warehouse.table(FUNDING_ROUNDS).read().select(FUNDING_ROUNDS.key).distinct()
         merge_records(files.of(layout.file_name), layout, warehouse.table(layout), delivery, known)
         warehouse.refresh(layout)
         log.info("delivery %s: committed %s", delivery, layout.name)
@@ -96,11 +95,9 @@ def _load_tier(files: CsvFiles, warehouse: Warehouse, delivery: str, layouts: li
     map_concurrently(warehouse.spark, load, layouts)
 
 
-def merge_records(
-    delivered: DataFrame, layout: Layout, table: BatchTable, batch: str, known: Mapping[str, DataFrame]
-) -> None:
+def merge_records(delivered: DataFrame, layout: Layout, table: BatchTable, batch: str, known: KnownKeys) -> None:
     """Commit one batch that holds the acceptable records as rows, and all others with their reasons."""
-    parsed = checkpoint(records.parse_records(delivered, layout))
+    parsed = materialize(records.parse_records(delivered, layout))
     with table.new_batch(batch) as draft:
         refused = draft.set_aside(records.refused_records(parsed, layout, table.read(), known))
         added = parsed.join(refused.select("record_no"), "record_no", "left_anti")
@@ -121,6 +118,23 @@ def trial_warehouse(db: VentureTables, layouts: Collection[Layout] = LAYOUTS) ->
     return warehouse
 
 
+def trial_load(db: VentureTables, files: CsvFiles, layout: Layout) -> DataFrame:
+    """Load one file into a scratch copy of its table, and return the rows that the table gains.
+
+    The delivery's new parents count as known, but only their keys are worked out; they are not stored.
+    """
+    known = {}
+    for parent in layout.parents:
+        deciding = dict.fromkeys(["record_no", "reason", "id", parent.key, "updated_at", *parent.checked_references])
+        parsed = materialize(records.parse_records(files.of(parent.file_name), parent).select(*deciding))
+        stored = db.read(parent)
+        rows = union_all([stored, records.accepted_records(parsed, parent, stored, known)])
+        known[parent] = records.referable_keys(rows, parent)
+    warehouse = trial_warehouse(db, [layout])
+    merge_records(files.of(layout.file_name), layout, warehouse.table(layout), TRIAL_BATCH, known)
+    return added_rows(warehouse, TRIAL_BATCH, layout)
+
+
 def added_rows(warehouse: Warehouse, delivery: str, layout: Layout) -> DataFrame:
     """The rows that a delivery added to a table, typed as in its file."""
     rows = warehouse.table(layout).read_batches(delivery)

@@ -62,9 +62,9 @@ def is_idle_time() -> Column:
     return timeseries.selector(["node_cpu_seconds_total"], mode="idle")
 
 
-def busy_pct(idle_rates: DataFrame) -> DataFrame:
-    """Processor use per instance and step, from the idle rates of its cores."""
-    return idle_rates.groupBy("instance", "t").agg((100 - 100 * F.avg("value")).alias("value"))
+def busy_pct() -> Column:
+    """The aggregate that turns the idle rates of a host's cores into its processor use."""
+    return (100 - 100 * F.avg("value")).alias("value")
 
 
 def cpu_band() -> Column:
@@ -74,7 +74,8 @@ def cpu_band() -> Column:
 
 def cpu_pct(samples: DataFrame) -> DataFrame:
     """Processor use of every host over a sliding minute."""
-    return busy_pct(timeseries.counter_rate(timeseries.to_series(samples.where(is_idle_time()))))
+    idle = timeseries.counter_rate(timeseries.to_series(samples.where(is_idle_time())))
+    return idle.groupBy("instance", "t").agg(busy_pct())
 
 
 def cpu_episodes(samples: DataFrame) -> DataFrame:

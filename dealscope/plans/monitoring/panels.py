@@ -108,7 +108,7 @@ class Dashboard:
     def refresh(self, panels: Iterable[DataFrame], span: Span, output: str) -> DataFrame:
         """Write the panels' series over the span and their current values with bands; return the latter."""
         series = union_all(panels).where(span.covers("t")).fillna("", self.keys).select(*self.keys, "t", "value")
-        series = write_dataset(series, output, f"{self.name}_series", partition_by=["panel"])
+        series = write_dataset(series, output, f"{self.name}_series")
 
         panel = F.col("panel")
         shown = F.coalesce("value", *[F.when(panel == name, value) for name, value in self.no_value.items()])

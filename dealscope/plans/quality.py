@@ -32,6 +32,11 @@ def table_row_counts(db: VentureTables, layouts: Sequence[Layout] = REPORTED_LAY
     )
 
 
+def preview_tables(db: VentureTables, rows: int = 10) -> dict[str, DataFrame]:
+    """Any few rows of each reported table, for a first look."""
+    return {layout.name: db.read(layout).limit(rows) for layout in REPORTED_LAYOUTS}
+
+
 def quality_checks(db: VentureTables) -> DataFrame:
     """One count per check. ``passed`` judges the two that are invariants and is null for the others."""
     sizes = table_row_counts(db).selectExpr("'rows_' || table_name AS check_name", "row_count AS value")

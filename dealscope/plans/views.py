@@ -10,6 +10,7 @@ from dealscope.functions.identifiers import NORM_ID_SQL, fallback_label, id_numb
 from dealscope.functions.text import first_non_blank
 from dealscope.operators.matching import OBJECT_KEY, Match
 from dealscope.operators.skew import lookup_join
+from dealscope.schemas import REPORTED_LAYOUTS
 from dealscope.sources.tables import VentureTables
 
 # Where an investor's display name comes from, best first.
@@ -77,7 +78,9 @@ def raised_by_year(db: VentureTables) -> DataFrame:
 
 
 def publish(db: VentureTables) -> None:
-    """Offer the four views and the function ``norm_id(text)`` to the session's SQL users."""
+    """Offer the reported tables, the four views and the function ``norm_id(text)`` to the session's SQL users."""
+    for layout in REPORTED_LAYOUTS:
+        db.read(layout).createOrReplaceTempView(layout.name)
     for view in (objects_with_derived_founded, company_funding, investor_deals, raised_by_year):
         view(db).createOrReplaceTempView(view.__name__)
     db.spark.sql(

@@ -33,6 +33,11 @@ def export_ply_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return mesh_jobs.export_ply(read_meshes(spark, data_dir), scratch_path(spark, "exported"))
 
 
+def export_cloud_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every point cloud as a PLY file, and describe each as it reads back."""
+    return mesh_jobs.export_clouds(read_table(spark, data_dir, "cloud_points"), scratch_path(spark, "exported"))
+
+
 def mesh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, attribute flags and bounding box of every mesh."""
     return meshes.summarize(read_meshes(spark, data_dir))
@@ -73,11 +78,21 @@ def axis_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     return editing.axis_gradient(read_table(spark, data_dir, "mesh_vertices")).drop(*AXES, *NORMAL)
 
 
+def axis_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position of every mesh's lowest and highest vertex."""
+    return editing.axis_extrema(read_table(spark, data_dir, "mesh_vertices"))
+
+
 def sample_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """50,000 points drawn evenly from the surface of every mesh."""
     return sampling.sample_surface(read_meshes(spark, data_dir))
 
 
+def cloud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points, colour flag, size and voxel count of every point cloud."""
+    return voxels.summarize_clouds(read_table(spark, data_dir, "cloud_points"))
+
+
 def point_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A surface normal for every scanned point, from its 30 nearest neighbours."""
     points = neighbours.point_normals(read_table(spark, data_dir, "cloud_points"))

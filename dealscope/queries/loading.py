@@ -5,8 +5,6 @@ Each runs the real load against a copy of the stored tables, and so shows what t
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope import schemas
@@ -17,33 +15,27 @@ from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.tables import VentureTables, read_table
 from dealscope.sources.warehouse import Warehouse
 
-DELIVERY = "trial"
-
 
 def _files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return CsvFiles.from_records(read_table(spark, data_dir, "csv_records"))
 
 
-def _warehouse(spark: SparkSession, data_dir: str, layouts: Collection[Layout] = schemas.LAYOUTS) -> Warehouse:
-    return loading.trial_warehouse(VentureTables.from_folder(spark, data_dir), layouts)
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return loading.trial_warehouse(VentureTables.from_folder(spark, data_dir))
 
 
 def _trial_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Load one table after those that it refers to, and return the rows that it gained."""
-    needed = [*layout.parents, layout]
-    warehouse = _warehouse(spark, data_dir, needed)
-    loading.load_tables(_files(spark, data_dir), warehouse, DELIVERY, needed)
-    return loading.added_rows(warehouse, DELIVERY, layout)
+    return loading.trial_load(VentureTables.from_folder(spark, data_dir), _files(spark, data_dir), layout)
 
 
 def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eleven files, and account for every record."""
-    return loading.load_delivery(_files(spark, data_dir), _warehouse(spark, data_dir), DELIVERY)
+    return loading.load_delivery(_files(spark, data_dir), _warehouse(spark, data_dir), loading.TRIAL_BATCH)
 
 
 def load_delivery_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files up to the first one with a malformed record, and give each table's status."""
-    return loading.load_delivery_strict(_files(spark, data_dir), _warehouse(spark, data_dir), DELIVERY)
+    return loading.load_delivery_strict(_files(spark, data_dir), _warehouse(spark, data_dir), loading.TRIAL_BATCH)
 
 
 def validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

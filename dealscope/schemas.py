@@ -42,11 +42,16 @@ class Layout:
         """The table's name in a data folder, which also holds tables of other domains."""
         return "venture_objects" if self.name == "objects" else self.name
 
+    @property
+    def checked_references(self) -> dict[str, Layout]:
+        """For each column that a load checks, the table in which its value must be found."""
+        rounds = {self.round_reference: FUNDING_ROUNDS} if self.round_reference else {}
+        return dict.fromkeys(self.object_references, OBJECTS) | rounds if self.checked else {}
+
     @property
     def parents(self) -> list[Layout]:
-        """The tables that this one's references are checked against."""
-        objects = [OBJECTS] if self.checked and self.object_references else []
-        return [*objects, FUNDING_ROUNDS] if self.round_reference else objects
+        """The tables that must be loaded before this one, in load order."""
+        return list(dict.fromkeys(self.checked_references.values()))
 
     @property
     def types(self) -> dict[str, str]:

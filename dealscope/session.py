@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -51,10 +51,10 @@ def read_csv(spark: SparkSession, schema: StructType, folder: str, name: str) ->
     return rows.select("position", *[F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
-def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a Parquet data set and return it as written, so that later steps do not compute it again."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -47,6 +47,12 @@ class Feed:
         return writer.start(checkpointLocation=self.checkpoint)
 
 
+def batch_before(batch: str) -> list[str]:
+    """The name of the micro-batch before this one, if there is one."""
+    number = int(batch[:_NUMBER_DIGITS])
+    return [f"{number - 1:0{_NUMBER_DIGITS}d}{batch[_NUMBER_DIGITS:]}"] if number else []
+
+
 def commit_changes(table: BatchTable, changes: DataFrame, batch: str) -> None:
     """Store a stateful micro-batch once. One that is run again is still computed, to advance its state."""
     if table.holds(batch):

@@ -14,7 +14,7 @@ from dealscope.operators.timeseries import MICROS, RATE_WINDOW, SERIES, STEP
 from dealscope.plans.monitoring import hosts
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.warehouse import BatchTable
-from dealscope.streaming.feeds import Feed, commit_changes, newest_versions
+from dealscope.streaming.feeds import Feed, batch_before, commit_changes, newest_versions
 
 # A sample that arrives more than this many seconds after it was taken is left out.
 MAX_DELAY = 300
@@ -26,7 +26,7 @@ _HOST_MINUTES = "instance string, t timestamp, value double, band int"
 
 def track_counter_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the rates of all counters over a sliding minute. Read them with :func:`counter_rates`."""
-    rates = window_rates(feed.read(spark, METRIC_SAMPLES), timeseries.is_counter())
+    rates = window_rates(feed.read(spark, METRIC_SAMPLES), timeseries.is_counter()).drop("received_at")
     changes = BatchTable(spark, table, _RATES)
     return feed.start(rates, lambda rows, name: commit_changes(changes, rows, name), "update")
 
@@ -38,18 +38,22 @@ def counter_rates(spark: SparkSession, table: str) -> DataFrame:
 def track_host_cpu(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each host's processor use per whole minute. Read it with :func:`host_cpu`.
 
-    The state is per core, so a host with very many cores is spread over tasks. Each batch stores the
-    cores' new rates, and then averages again the minutes of the hosts that they belong to.
+    The state is per core, so a host with very many cores is spread over tasks. Each batch merges the
+    cores' new rates into those of the minutes that were still open, and averages again what has changed.
     """
-    cores = BatchTable(spark, f"{table}/cores", _RATES)
+    cores = BatchTable(spark, f"{table}/cores", f"{_RATES}, received_at timestamp, changed boolean")
     minutes = BatchTable(spark, f"{table}/hosts", _HOST_MINUTES)
 
     def store(rates: DataFrame, name: str) -> None:
-        commit_changes(cores, rates, name)
-        changed = cores.read_batches(name).select("instance", "t")
-        recent = cores.read().where(F.col("t") >= changed.agg(F.min("t")).scalar())
-        idle = newest_versions(recent.join(changed.distinct(), changed.columns, "left_semi"), [*_KEYS, "t"])
-        minutes.append(hosts.busy_pct(idle).withColumn("band", hosts.cpu_band()), name)
+        earlier = cores.read_batches(*batch_before(name))
+        horizon = earlier.selectExpr(f"max(received_at) - INTERVAL {MAX_DELAY} SECONDS").scalar()
+        still_open = earlier.where(F.col("t") >= horizon).withColumn("changed", F.lit(False))
+        merged = rates.withColumn("changed", F.lit(True)).unionByName(still_open).groupBy(*_KEYS, "t")
+        newest = [F.max_by(column, "changed").alias(column) for column in ("value", "received_at", "changed")]
+        commit_changes(cores, merged.agg(*newest), name)
+
+        used = cores.read_batches(name).groupBy("instance", "t").agg(hosts.busy_pct(), F.expr("any(changed) AS changed"))
+        minutes.append(used.where("changed").drop("changed").withColumn("band", hosts.cpu_band()), name)
 
     return feed.start(window_rates(feed.read(spark, METRIC_SAMPLES), hosts.is_idle_time(), step=60), store, "update")
 
@@ -60,7 +64,7 @@ def host_cpu(spark: SparkSession, table: str) -> DataFrame:
 
 
 def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW, step: int = STEP) -> DataFrame:
-    """The streaming form of :func:`timeseries.counter_rate`, for update mode.
+    """The streaming form of :func:`timeseries.counter_rate`, for update mode, with each window's last arrival.
 
     Whether a sample is late depends on its own two timestamps, not on how the stream is cut into
     batches. The watermark only lets go of windows that no punctual sample can reach any more.
@@ -69,7 +73,7 @@ def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW
     punctual = samples.where(counters & F.expr(f"unix_micros(received_at) - unix_micros(ts) <= {MAX_DELAY * MICROS}"))
     # Spark's windows are [start, end). One microsecond less makes them (start, end].
     moment = F.expr("timestamp_micros(unix_micros(ts) - 1)")
-    series = timeseries.to_series(punctual).withColumn("moment", moment).withWatermark("moment", delay)
+    series = timeseries.to_series(punctual, "received_at").withColumn("moment", moment).withWatermark("moment", delay)
     # This branch has no rows, but the slower of two watermarks counts. So a sample that is dated in the
     # future cannot close the windows of all other series.
     arrivals = samples.selectExpr("received_at AS moment").withWatermark("moment", delay).where("moment IS NULL")
@@ -77,11 +81,16 @@ def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW
     windows = series.unionByName(arrivals, allowMissingColumns=True).groupBy(
         *_KEYS, F.window("moment", f"{window} seconds", f"{step} seconds")
     )
-    gathered = windows.agg(F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS seen"))
+    # A group is one series in one window: a handful of scrapes, whose copies collapse before the shuffle.
+    gathered = windows.agg(
+        F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS seen"),
+        F.expr("max(received_at) AS received_at"),
+    )
     largest_per_time = "filter(seen, (sample, i) -> NOT sample.at <=> get(seen, i + 1).at)"
     falls = "transform(kept, (sample, i) -> IF(get(kept, i + 1).value < sample.value, sample.value, 0))"
     summaries = gathered.withColumn("kept", F.expr(largest_per_time)).selectExpr(
         *_KEYS,
+        "received_at",
         "unix_micros(window.end) AS step",
         "size(kept) AS samples",
         "kept[0].at AS first_at",
@@ -90,4 +99,4 @@ def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW
         "element_at(kept, -1).value AS last",
         f"aggregate({falls}, 0D, (lost, fall) -> lost + fall) AS lost",
     )
-    return timeseries.extrapolate_rate(summaries, _KEYS, window)
+    return timeseries.extrapolate_rate(summaries, [*_KEYS, "received_at"], window)

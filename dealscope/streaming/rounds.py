@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.operators.matching import Match
+from dealscope.operators.records import referable_keys
 from dealscope.plans.loading import merge_records
 from dealscope.schemas import CSV_RECORDS, FUNDING_ROUNDS, OBJECTS
 from dealscope.sources.warehouse import Warehouse
@@ -23,8 +23,8 @@ def load_rounds(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
 
     def merge(records: DataFrame, name: str) -> None:
         if not table.holds(name):
-            known = Match.EITHER.keyed(warehouse.table(OBJECTS).read()).distinct()
-            merge_records(records, FUNDING_ROUNDS, table, name, {"object_id": known})
+            known = {OBJECTS: referable_keys(warehouse.table(OBJECTS).read(), OBJECTS)}
+            merge_records(records, FUNDING_ROUNDS, table, name, known)
             warehouse.refresh(FUNDING_ROUNDS)
 
     arriving = feed.read(warehouse.spark, CSV_RECORDS).where(F.col("file_name") == FUNDING_ROUNDS.file_name)

@@ -13,6 +13,14 @@ def test_a_query_is_shown_and_saved(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/top_cities").count() == 10
 
 
+def test_sql_and_previews_see_the_tables(capsys):
+    source = ["--data", data_folder("sf0.001")]
+    cli.main(["sql", "SELECT count(*) > 0 AS funded FROM company_funding f JOIN objects ON id = f.entity_id", *source])
+    assert "true" in capsys.readouterr().out
+    cli.main(["preview", *source])
+    assert "stock_symbol" in capsys.readouterr().out
+
+
 def test_from_csv_files_to_an_exported_report(tmp_path):
     records = {
         "objects": {"id": "c:1", "entity_id": "1", "name": '"Alder, Inc."'},
@@ -41,4 +49,4 @@ def test_from_a_ply_file_to_voxels_of_a_given_size(spark, tmp_path):
     (tmp_path / "square.ply").write_text(SQUARE)
     cli.main(["import-ply", str(tmp_path), f"{tmp_path}/meshes"])
     cli.main(["voxels", f"{tmp_path}/meshes", f"{tmp_path}/out", "--voxel-size", "0.45"])
-    assert spark.read.parquet(f"{tmp_path}/out/voxels").count() == 5 * 3
+    assert spark.read.parquet(f"{tmp_path}/out/voxels.parquet").count() == 5 * 3
