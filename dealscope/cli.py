@@ -168,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Job, *positionals: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        options = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        word = job.__name__.strip("_").replace("_", "-")
+        options = commands.add_parser(word, help=job.__doc__, description=job.__doc__)
         options.set_defaults(job=job)
         if names:
             options.add_argument("name", choices=names, metavar="name", help=", ".join(names))

@@ -40,21 +40,24 @@ def reconstruct_surfaces(points: DataFrame, depth: int = DEPTH, scale: float = B
     crossings = materialize(poisson.level_crossings(_spread_onto_nodes(placed)))
     whole = Meshes(materialize(_cell_vertices(crossings, grids)), _edge_faces(crossings))
     cropped = editing.crop(whole, scale, grids.withColumnRenamed("cloud_id", "mesh_id"))
-    return Meshes(compute_normals(cropped), cropped.triangles)
+    faces = materialize(cropped.triangles)
+    return Meshes(compute_normals(Meshes(cropped.vertices, faces)), faces)
 
 
 def _grids(points: DataFrame, depth: int, scale: float) -> DataFrame:
     """Per cloud: its box, the ``typical`` reach of its points, and its grid's ``cell`` size, shape and origin."""
     side = f"{scale}D * {vectors.longest_side()}"
     filled_depth = f"floor(log2({side} / sqrt({_patch('typical')})))"
-    shape = dict(zip(AXES, poisson.SHAPE))
+    sizes = dict(zip(AXES, poisson.SHAPE))
+    shape = [f"ceil({scale}D * {vectors.extent(a)} / cell) + {2 * _MARGIN_CELLS} AS {n}" for a, n in sizes.items()]
+    origin = [f"{vectors.centre(a)} - cell * ({n} - 1) / 2 AS {a}_origin" for a, n in sizes.items()]
     return (
         points.groupBy("cloud_id")
         .agg(*vectors.bounding_box(), F.expr("exp(avg(ln(reach))) AS typical"), F.expr("count(*) AS points"))
         .where("points >= 3 AND typical > 0")
         .selectExpr("*", f"{side} / power(2, least(greatest({filled_depth}, 3), {depth})) AS cell")
-        .selectExpr("*", *[f"ceil({scale}D * {vectors.extent(a)} / cell) + {2 * _MARGIN_CELLS} AS {shape[a]}" for a in AXES])
-        .selectExpr("*", *[f"{vectors.centre(a)} - cell * ({shape[a]} - 1) / 2 AS {a}_origin" for a in AXES])
+        .selectExpr("*", *shape)
+        .selectExpr("*", *origin)
     )
 
 
@@ -66,7 +69,8 @@ def _patch(reach: str) -> str:
 def _spread_onto_nodes(points: DataFrame) -> DataFrame:
     """Sum each point's area and outward flux on the 27 nodes around it, weighted by a quadratic B-spline."""
     area = f"{_patch(f'least(reach, {LARGEST_PATCH} * typical)')} / (cell * cell) AS area"
-    nodes = points.selectExpr("cloud_id", *poisson.SHAPE, *NORMAL, area, *[f"({a} - {a}_origin) / cell AS {a}" for a in AXES])
+    in_cells = [f"({axis} - {axis}_origin) / cell AS {axis}" for axis in AXES]
+    nodes = points.selectExpr("cloud_id", *poisson.SHAPE, *NORMAL, area, *in_cells)
     for axis, index in zip(AXES, INDEXES):
         gap = f"abs({axis} - {index})"
         nodes = nodes.selectExpr("*", f"explode(sequence(floor({axis} - 0.5D), floor({axis} + 1.5D))) AS {index}")
@@ -93,12 +97,11 @@ def _cell_vertices(crossings: DataFrame, grids: DataFrame) -> DataFrame:
     """One vertex per crossed cell, at the mean of the crossings on its edges (Gibson's surface nets, 1998)."""
     means = [F.expr(f"avg({index} + IF(axis = {n}, share, 0)) AS {index}") for n, index in enumerate(INDEXES)]
     cells = crossings.selectExpr("*", f"explode({_cells_around_edge()}) AS vertex_id")
-    return lookup_join(cells.groupBy("cloud_id", "vertex_id").agg(*means), grids, ["cloud_id"], key_source=crossings).selectExpr(
-        "cloud_id AS mesh_id",
-        "vertex_id",
-        *[f"{axis}_origin + cell * {index} AS {axis}" for axis, index in zip(AXES, INDEXES)],
-        *[f"double(NULL) AS {column}" for column in (*NORMAL, *COLOUR)],
-    )
+    placed = lookup_join(cells.groupBy("cloud_id", "vertex_id").agg(*means), grids, ["cloud_id"], key_source=crossings)
+    # A flat cloud's box has no thickness, so its surface must lie exactly in it to survive the crop.
+    position = [f"IF({a}_min = {a}_max, {a}_min, {a}_origin + cell * {i}) AS {a}" for a, i in zip(AXES, INDEXES)]
+    blank = [f"double(NULL) AS {column}" for column in (*NORMAL, *COLOUR)]
+    return placed.selectExpr("cloud_id AS mesh_id", "vertex_id", *position, *blank)
 
 
 def _edge_faces(crossings: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def counter_rate(
     A fall is a restart from zero. ``together`` is as for :func:`resample_last`.
     """
     blocks, keys, in_time = _blocks(series, step, window, together)
-    paired = blocks.withColumns({"last_at": F.lag("at").over(in_time), "last": F.lag("value").over(in_time)})
+    paired = blocks.withColumns({"prior_at": F.lag("at").over(in_time), "prior": F.lag("value").over(in_time)})
     # Samples fan out to their windows only here, after the last shuffle.
     windows = _at_steps(paired, f"at + {window * MICROS}", step).groupBy(*keys, "step")
     summaries = windows.agg(
@@ -128,7 +128,7 @@ def counter_rate(
         F.expr("max(at) AS last_at"),
         F.expr("min_by(value, at) AS first"),
         F.expr("max_by(value, at) AS last"),
-        F.expr(f"sum(IF(value < last AND last_at > step - {window * MICROS}, last, 0)) AS lost"),
+        F.expr(f"sum(IF(value < prior AND prior_at > step - {window * MICROS}, prior, 0)) AS lost"),
     )
     return extrapolate_rate(summaries, keys, window)
 
@@ -145,13 +145,14 @@ def extrapolate_rate(summaries: DataFrame, keys: Sequence[str], window: int) ->
         # distance >= 1.1 * gap, in whole numbers so that the boundary is exact
         return f"IF(10 * ({distance}) * (samples - 1) >= 11 * span, span / (samples - 1) / 2, {distance})"
 
+    head, tail = margin(f"first_at - step + {window * MICROS}"), margin("step - last_at")
     measured = (
         summaries.where("samples >= 2")
         .selectExpr("*", "last - first + lost AS rise", "last_at - first_at AS span")
-        .selectExpr("*", f"{margin(f'first_at - step + {window * MICROS}')} AS head", f"{margin('step - last_at')} AS tail")
+        .selectExpr("*", f"{head} AS head", f"{tail} AS tail")
     )
-    head = "IF(rise > 0 AND first >= 0, least(head, span * first / rise), head)"
-    rate = f"rise * (span + {head} + tail) / span / {window} AS value"
+    capped_head = "IF(rise > 0 AND first >= 0, least(head, span * first / rise), head)"
+    rate = f"rise * (span + {capped_head} + tail) / span / {window} AS value"
     return measured.selectExpr(*keys, "timestamp_micros(step) AS t", rate)
 
 
@@ -204,13 +205,12 @@ def episodes(vector: DataFrame, step: int = STEP) -> DataFrame:
 
 def label_values(samples: DataFrame) -> DataFrame:
     """Every value of every label of every metric, with the times of its first and last sample."""
-    seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     labels = "concat(map_entries(labels), map_entries(map('job', job, 'instance', instance)))"
     return (
-        samples.selectExpr("metric", f"inline({labels}) AS (label, label_value)", "ts AS first_seen", "ts AS last_seen")
+        samples.selectExpr("metric", f"inline({labels}) AS (label, label_value)", "ts")
         .where("label_value <> ''")
         .groupBy("metric", "label", "label_value")
-        .agg(*seen)
+        .agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
     )
 
 

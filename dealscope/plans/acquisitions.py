@@ -12,8 +12,11 @@ from dealscope.operators.chains import find_roots
 from dealscope.operators.ordering import top_k_per_group
 from dealscope.plans import charts
 from dealscope.runtime import checkpoint
+from dealscope.sources.files import Folder
 from dealscope.sources.tables import VentureTables
 
+ODDS_MODEL = "acquisition_odds"
+
 
 def ultimate_acquirer(db: VentureTables) -> DataFrame:
     """Each target's owner (its latest buyer) and the owner at the top of that chain.
@@ -27,10 +30,10 @@ def ultimate_acquirer(db: VentureTables) -> DataFrame:
     return find_roots(owners).toDF("target", "owner", "ultimate_owner", "hops")
 
 
-def train_acquisition_odds(db: VentureTables, model_path: str) -> DataFrame:
+def train_acquisition_odds(db: VentureTables, models: str) -> DataFrame:
     """Fit the chance of having been acquired to the logarithm of total funding, and score every company.
 
-    The model is saved for :func:`score_acquisition_odds`. With no funded company there is none to save.
+    The model is saved in the folder ``models``, for :func:`score_acquisition_odds`, unless no company is funded.
     """
     companies = checkpoint(_companies(db))
     if companies.isEmpty():
@@ -39,13 +42,14 @@ def train_acquisition_odds(db: VentureTables, model_path: str) -> DataFrame:
         array_to_vector(F.array(F.log10("total_raised"))).alias("features"), F.expr("double(acquired) AS label")
     )
     model = LogisticRegression(family="binomial", regParam=0.0, tol=1e-9).fit(examples)
-    model.write().overwrite().save(f"{model_path}/acquisition_odds")
+    with Folder(db.spark, models).publishing(ODDS_MODEL, replace=True) as path:
+        model.save(path)
     return _score(companies, model)
 
 
-def score_acquisition_odds(db: VentureTables, model_path: str) -> DataFrame:
+def score_acquisition_odds(db: VentureTables, models: str) -> DataFrame:
     """Score every funded company with a saved model, without training."""
-    return _score(_companies(db), LogisticRegressionModel.load(f"{model_path}/acquisition_odds"))
+    return _score(_companies(db), LogisticRegressionModel.load(f"{models}/{ODDS_MODEL}"))
 
 
 def _companies(db: VentureTables) -> DataFrame:

@@ -20,7 +20,7 @@ from dealscope.operators.matching import Match
 from dealscope.operators.records import KnownKeys
 from dealscope.operators.skew import sized
 from dealscope.runtime import map_concurrently, materialize, scratch_path
-from dealscope.schemas import FILE_NAMES, FUNDING_ROUNDS, LAYOUTS, LOAD_TIERS, OBJECTS, REPORTED_LAYOUTS, Layout
+from dealscope.schemas import FILE_NAMES, LAYOUTS, LOAD_TIERS, REPORTED_LAYOUTS, Layout
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
 from dealscope.sources.tables import VentureTables
@@ -57,8 +57,10 @@ def load_delivery_strict(
     load_tables(files, warehouse, delivery, clean, match)
 
     statuses = [(layout.name, "loaded", None) for layout in clean]
-    statuses += [(layout.name, "failed", first_bad[layout.file_name]) for layout in LAYOUTS[len(statuses) :][:1]]
-    statuses += [(layout.name, "not_run", None) for layout in LAYOUTS[len(statuses) :]]
+    if first_bad:
+        failed, *later = LAYOUTS[len(clean) :]
+        statuses.append((failed.name, "failed", first_bad[failed.file_name]))
+        statuses += [(layout.name, "not_run", None) for layout in later]
     report = literal_frame(warehouse.spark, statuses, "table_name string, status string, first_bad_record bigint")
     return report.join(table_sizes(warehouse), "table_name")
 

@@ -19,7 +19,7 @@ from dealscope.sources.exports import write_dataset
 
 log = logging.getLogger(__name__)
 
-_PROFILE = "table_name string, column_name string, position int, row_count bigint, null_count bigint, is_numeric boolean"
+_PROFILE = "table_name string, column_name string, position int, row_count long, null_count long, is_numeric boolean"
 
 # A column gets the first type that can hold every kind of value in it, and is text if none can.
 _TYPE_HOLDS = {
@@ -60,6 +60,7 @@ def import_files(files: CsvFiles, output: str) -> DataFrame:
             f"{_convert(position, kinds.get((file_name, position), set()))} AS {quote_name(name)}"
             for position, name in enumerate(names)
         ]
+        # Behind a generator, the split is not repeated in the filter.
         split = files.of(file_name).select(F.explode(F.array(split_record("csv_text"))).alias("fields"))
         table = file_name.removesuffix(".csv")
         rows = split.where(F.size("fields") == len(names)).selectExpr(*values)

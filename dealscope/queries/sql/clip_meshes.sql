@@ -1,5 +1,6 @@
 SELECT mesh_id, triangle_id,
-       max(number) FILTER (corner = 0) AS v0, max(number) FILTER (corner = 1) AS v1, max(number) FILTER (corner = 2) AS v2
+       max(number) FILTER (corner = 0) AS v0, max(number) FILTER (corner = 1) AS v1,
+       max(number) FILTER (corner = 2) AS v2
 FROM (
     SELECT *, dense_rank() OVER (PARTITION BY mesh_id ORDER BY vertex_id) - 1 AS number
     FROM (

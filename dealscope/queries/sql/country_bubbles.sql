@@ -4,6 +4,7 @@ SELECT year, country, deals, avg_raised,
        log10(quantile_cont(deals, 0.05) OVER ()) AS x_lo, log10(quantile_cont(deals, 0.98) OVER ()) AS x_hi,
        log10(quantile_cont(avg_raised, 0.05) OVER ()) AS y_lo, log10(quantile_cont(avg_raised, 0.98) OVER ()) AS y_hi
 FROM (
-    SELECT year, country, greatest(deals, 1) AS deals, greatest(avg_raised, 1) AS avg_raised, raised_usd::DOUBLE AS raised
+    SELECT year, country, greatest(deals, 1) AS deals, greatest(avg_raised, 1) AS avg_raised,
+           raised_usd::DOUBLE AS raised
     FROM $top_countries_per_year
 )

@@ -1,6 +1,7 @@
 SELECT *,
        len([1 FOR threshold IN CASE
-           WHEN panel = 'procs_running' THEN [1] WHEN panel = 'swap_pct' THEN [10, 50] WHEN panel = 'disk_pct' THEN [50, 85]
+           WHEN panel = 'procs_running' THEN [1] WHEN panel = 'swap_pct' THEN [10, 50]
+           WHEN panel = 'disk_pct' THEN [50, 85]
            WHEN panel IN ('load1', 'uptime_hours', 'memory_pct', 'cpu_pct') THEN [80] ELSE []
        END IF threshold <= round(value, 6)])::INT AS band
 FROM (

@@ -7,6 +7,7 @@ pairs (panel, first_metric, second_metric) AS (
 SELECT replace(metric, 'node_', '') AS panel, job, instance, labels, t, value
 FROM carried WHERE metric IN ('node_procs_running', 'node_load1')
 UNION ALL
-SELECT panel, job, instance, labels, t, if(panel = 'uptime_hours', (a.value - b.value) / 3600, 100 * (1 - a.value / b.value))
+SELECT panel, job, instance, labels, t,
+       if(panel = 'uptime_hours', (a.value - b.value) / 3600, 100 * (1 - a.value / b.value))
 FROM (SELECT * FROM carried JOIN pairs ON metric = first_metric) a
 JOIN (SELECT * FROM carried JOIN pairs ON metric = second_metric) b USING (panel, job, instance, labels, t)

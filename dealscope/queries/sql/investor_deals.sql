@@ -1,7 +1,8 @@
 WITH labelled AS (
     SELECT lower(regexp_replace(replace(trim(id, ' '), chr(160), ''), '[\x00-\x1F\x7F]', '', 'g')) AS full_id,
            trim(entity_id, ' ') AS bare_id,
-           [trim(choice, ' ') FOR choice IN [name, permalink, normalized_name, domain] IF trim(choice, ' ') <> ''][1] AS label
+           [trim(choice, ' ') FOR choice IN [name, permalink, normalized_name, domain]
+            IF trim(choice, ' ') <> ''][1] AS label
     FROM venture_objects
 ), investors AS (
     SELECT investor_id, split_part(investor_id, ':', 2) AS digits, count(*) AS deals

@@ -7,7 +7,8 @@ WITH cells (sheet, column_name, number, text) AS (
     SELECT 'countries_2005_2015', unnest(['country', 'raised_usd']), unnest([NULL, raised_usd]), unnest([country])
     FROM $top_countries_raised
     UNION ALL
-    SELECT 'top_inv_by_year', unnest(['investor', 'year', 'raised_usd']), unnest([NULL, year, raised_usd]), unnest([investor])
+    SELECT 'top_inv_by_year', unnest(['investor', 'year', 'raised_usd']),
+           unnest([NULL, year, raised_usd]), unnest([investor])
     FROM $top_investors_by_year
     UNION ALL
     SELECT 'seriesA_USA', 'raised_amount_usd', raised_amount_usd, NULL FROM $series_a_amounts

@@ -1,6 +1,8 @@
 WITH RECURSIVE owners AS (
-    SELECT lower(regexp_replace(replace(trim(acquired_object_id, ' '), chr(160), ''), '[\x00-\x1F\x7F]', '', 'g')) AS target,
-           lower(regexp_replace(replace(trim(acquiring_object_id, ' '), chr(160), ''), '[\x00-\x1F\x7F]', '', 'g')) AS owner
+    SELECT lower(regexp_replace(replace(trim(acquired_object_id, ' '), chr(160), ''), '[\x00-\x1F\x7F]', '', 'g'))
+               AS target,
+           lower(regexp_replace(replace(trim(acquiring_object_id, ' '), chr(160), ''), '[\x00-\x1F\x7F]', '', 'g'))
+               AS owner
     FROM acquisitions
     WHERE target <> '' AND owner <> '' AND target <> owner
     QUALIFY row_number() OVER (PARTITION BY target ORDER BY acquired_at DESC NULLS LAST, id DESC) = 1

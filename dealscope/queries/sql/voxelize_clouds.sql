@@ -8,7 +8,8 @@ WITH grids AS (
 SELECT cloud_id, i, j, k, x0 + (i + 0.5) * size AS cx, y0 + (j + 0.5) * size AS cy, z0 + (k + 0.5) * size AS cz,
        count(*) AS n_points
 FROM (
-    SELECT *, floor((x - x0) / size)::BIGINT AS i, floor((y - y0) / size)::BIGINT AS j, floor((z - z0) / size)::BIGINT AS k
+    SELECT *, floor((x - x0) / size)::BIGINT AS i, floor((y - y0) / size)::BIGINT AS j,
+           floor((z - z0) / size)::BIGINT AS k
     FROM cloud_points JOIN grids USING (cloud_id)
 )
 GROUP BY ALL

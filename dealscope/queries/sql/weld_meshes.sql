@@ -6,4 +6,5 @@ FROM mesh_triangles face
 JOIN merged a ON a.mesh_id = face.mesh_id AND a.vertex_id = face.v0
 JOIN merged b ON b.mesh_id = face.mesh_id AND b.vertex_id = face.v1
 JOIN merged c ON c.mesh_id = face.mesh_id AND c.vertex_id = face.v2
-QUALIFY triangle_id = min(triangle_id) OVER (PARTITION BY face.mesh_id, list_sort([[a.id, b.id], [b.id, c.id], [c.id, a.id]]))
+QUALIFY triangle_id = min(triangle_id)
+    OVER (PARTITION BY face.mesh_id, list_sort([[a.id, b.id], [b.id, c.id], [c.id, a.id]]))

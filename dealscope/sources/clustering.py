@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealscope import schemas
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.runtime import map_concurrently
+from dealscope.sources.exports import write_dataset
 from dealscope.sources.tables import VentureTables
 
 # The columns that queries filter or join on.
@@ -23,7 +24,7 @@ LOOKUP_COLUMNS = {
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
-def write_clustered(rows: DataFrame, columns: Sequence[str], path: str) -> None:
+def write_clustered(rows: DataFrame, columns: Sequence[str], folder: str, name: str) -> DataFrame:
     """Write ``rows`` so that a filter on the first or the last of ``columns`` reads little.
 
     Each file covers a narrow range of the first column and is sorted by the last, so min/max statistics
@@ -34,18 +35,17 @@ def write_clustered(rows: DataFrame, columns: Sequence[str], path: str) -> None:
     ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*columns, "_origin")
     options = {f"parquet.bloom.filter.enabled#{column}": True for column in columns}
     options |= {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.size": ROW_GROUP_BYTES}
-    ranged.drop("_origin").sortWithinPartitions(*reversed(columns)).write.options(**options).parquet(path, "overwrite")
+    return write_dataset(ranged.drop("_origin").sortWithinPartitions(*reversed(columns)), folder, name, **options)
 
 
 def cluster_tables(db: VentureTables, folder: str) -> DataFrame:
     """Write a clustered copy of each reported table, as a data folder, and profile its lookup columns."""
-    spark = db.spark
 
     def copy(layout: schemas.Layout) -> None:
-        write_clustered(db.read(layout), LOOKUP_COLUMNS[layout], f"{folder}/{layout.dataset_name}.parquet")
+        write_clustered(db.read(layout), LOOKUP_COLUMNS[layout], folder, f"{layout.dataset_name}.parquet")
 
-    map_concurrently(spark, copy, LOOKUP_COLUMNS)
-    return profile_lookup_columns(VentureTables.from_folder(spark, folder))
+    map_concurrently(db.spark, copy, LOOKUP_COLUMNS)
+    return profile_lookup_columns(VentureTables.from_folder(db.spark, folder))
 
 
 def profile_lookup_columns(db: VentureTables) -> DataFrame:

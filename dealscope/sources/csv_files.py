@@ -85,9 +85,12 @@ def join_lines(lines: DataFrame) -> DataFrame:
 def _multi_line_records(lines: DataFrame) -> DataFrame:
     """For each line of a record that has several, the record's ``first_line``."""
     continued = F.concat(F.lit('"'), "line")
-    opens, stays_open = F.col("line").rlike(_ENDS_INSIDE_QUOTES), continued.rlike(_ENDS_INSIDE_QUOTES)
     quoted = lines.where(F.col("line").contains('"')).select(
-        "path", "line_no", opens.alias("opens"), stays_open.alias("stays"), continued.rlike(_ENDS_RECORD).alias("closes")
+        "path",
+        "line_no",
+        F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        continued.rlike(_ENDS_INSIDE_QUOTES).alias("stays"),
+        continued.rlike(_ENDS_RECORD).alias("closes"),
     )
     # A line that can neither continue nor close an open field starts afresh.
     effects = {"from_outside": F.col("opens"), "from_inside": F.expr("stays OR (opens AND NOT closes)")}
@@ -111,9 +114,8 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
     in_file = Window.partitionBy("path").orderBy("block")
     lines = _accumulate(lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}")), in_block)
-    blocks = lines.groupBy("path", "block").agg(
-        F.max_by("from_outside", "line_no").alias("from_outside"), F.max_by("from_inside", "line_no").alias("from_inside")
-    )
+    at_end = [F.max_by(effect, "line_no").alias(effect) for effect in ("from_outside", "from_inside")]
+    blocks = lines.groupBy("path", "block").agg(*at_end)
     entries = _accumulate(blocks, in_file).select(
         "path", "block", F.lag("from_outside", default=False).over(in_file).alias("entered_inside")
     )

@@ -1,6 +1,6 @@
 """Results for people and other tools: ordered CSV, and named Parquet data sets.
 
-Each export owns one named folder inside the output folder and replaces only that.
+Each export is one named folder inside the output folder. Once complete, it takes the place of the last one.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ def write_csv(rows: DataFrame, columns: Sequence[str], order: Order, folder: str
     body = rows.withColumns({"_section": F.lit(1), "line": format_record(map(F.col, columns))})
     lines = sorted_slices(union_all([header, body]), ["_section", *order])
 
-    export = Folder(spark, f"{folder}/{name}")
-    lines.select("line").write.mode("overwrite").text(export.path, lineSep=RECORD_END)
-    for part in export.names():
-        if part.startswith("part-"):
-            export.rename(part, part.removesuffix(".txt") + ".csv")
+    with Folder(spark, folder).publishing(name, replace=True) as path:
+        lines.select("line").write.text(path, lineSep=RECORD_END)
+        export = Folder(spark, path)
+        for part in export.names():
+            if part.startswith("part-"):
+                export.rename(part, part.removesuffix(".txt") + ".csv")
     return number_slices(lines, [], "line_no").select("line_no", "line")
 
 
@@ -51,11 +52,12 @@ def read_csv(spark: SparkSession, schema: StructType, folder: str, name: str) ->
     return rows.select("position", *[F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
-def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_dataset(rows: DataFrame, folder: str, name: str, **options: bool | int | str) -> DataFrame:
     """Write a Parquet data set and return it as written, so that later steps do not compute it again."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    output = Folder(rows.sparkSession, folder)
+    with output.publishing(name, replace=True) as path:
+        rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(output / name)
 
 
 def write_manifest(datasets: Mapping[str, DataFrame], folder: str) -> DataFrame:

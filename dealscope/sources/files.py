@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Readers skip names that start with an underscore.
+REPLACED = "_replaced"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -16,8 +23,8 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create(self) -> None:
-        self._system.mkdirs(self._hadoop_path(self.path))
+    def create(self, name: str = "") -> None:
+        self._system.mkdirs(self._hadoop_path(self / name))
 
     def contains(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
@@ -33,3 +40,17 @@ class Folder:
         source, target = self._hadoop_path(self / old), self._hadoop_path(self / new)
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"cannot move {self / old} to {self / new}")
+
+    @contextmanager
+    def publishing(self, name: str, replace: bool = False) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes the entry ``name`` if the block ends without an error.
+
+        With ``replace``, an entry of that name makes way and is kept under ``_replaced``. So a failed write
+        leaves the last result in place, and a mistaken output path destroys nothing.
+        """
+        token = uuid.uuid4().hex
+        yield self / f"_draft-{token}"
+        if replace and self.contains(name):
+            self.create(f"{REPLACED}/{token}")
+            self.rename(name, f"{REPLACED}/{token}/{name}")
+        self.rename(f"_draft-{token}", name)

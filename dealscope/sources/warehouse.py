@@ -8,7 +8,6 @@ time, on a file system that renames folders atomically.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -58,9 +57,8 @@ class BatchTable:
         """Give a draft to write to, and publish it if the block ends without an error."""
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-', not {batch!r}")
-        hidden = f"_draft-{uuid.uuid4().hex}"
-        yield Draft(self.folder / hidden)
-        self.folder.rename(hidden, _PREFIX + batch)
+        with self.folder.publishing(_PREFIX + batch) as path:
+            yield Draft(path)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` as a batch, unless the table holds that batch already."""

@@ -52,7 +52,8 @@ def track_host_cpu(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
         newest = [F.max_by(column, "changed").alias(column) for column in ("value", "received_at", "changed")]
         commit_changes(cores, merged.agg(*newest), name)
 
-        used = cores.read_batches(name).groupBy("instance", "t").agg(hosts.busy_pct(), F.expr("any(changed) AS changed"))
+        per_host = cores.read_batches(name).groupBy("instance", "t")
+        used = per_host.agg(hosts.busy_pct(), F.bool_or("changed").alias("changed"))
         minutes.append(used.where("changed").drop("changed").withColumn("band", hosts.cpu_band()), name)
 
     return feed.start(window_rates(feed.read(spark, METRIC_SAMPLES), hosts.is_idle_time(), step=60), store, "update")

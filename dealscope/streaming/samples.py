@@ -53,7 +53,8 @@ def ingest_samples(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
 def stored_samples(spark: SparkSession, table: str, hours: list[int] | None = None) -> DataFrame:
     """The samples that :func:`ingest_samples` has stored, as the dashboards take them; or only some hours."""
     folder = Folder(spark, table)
-    paths = [folder / name for name in ([""] if hours is None else [f"hour={h}" for h in hours]) if folder.contains(name)]
+    names = [""] if hours is None else [f"hour={hour}" for hour in hours]
+    paths = [folder / name for name in names if folder.contains(name)]
     if not paths:
         return literal_frame(spark, [], METRIC_SAMPLES)
     return spark.read.schema(_STORED).option("basePath", table).parquet(*paths).drop("hour")

@@ -17,10 +17,11 @@ MIDNIGHT = datetime(2024, 3, 10, tzinfo=timezone.utc)
 IDS = ["c:1", "C:1", " c:1", "c:1\u00a0", "c:2", "c:3", "f:2", "f:4", "f:5\t", "p:6", "7", "c:7", "c:8", "", "é:9"]
 NUMBERS = ["1", "2", "2", "3", "4", " 4", "7", "7", "9", "", None]
 REFERENCES = [*IDS, *NUMBERS, *["c:2"] * 8, "\u00a0 c:2", " 2 ", "F:4", "f:\x7f5", "f:9", "p:77", "x:3:1", "c", "É:9"]
-NAMES = ["Alder", "Alder", "alder", " Alder ", 'Birch, "B"', "Ce\r\ndar\\", "#1,200", "Ünal", "\U0001f333", " ", "", None]
+BLANKS = [" ", "", None]
+NAMES = ["Alder", "Alder", "alder", " Alder ", 'Birch, "B"', "Ce\r\ndar\\", "#1,200", "Ünal", "\U0001f333", *BLANKS]
 AMOUNTS = [None, None, *map(Decimal, ["0", "-5", "0.0001", "0.3", "100", "100", "250.5", "12345678901234.5678"])]
 DATES = [None, date(1900, 1, 1), date(2004, 12, 31), date(2005, 1, 1), date(2015, 12, 31), date(2016, 1, 1)]
-TIMES = [None, datetime(1900, 1, 1, 8), datetime(2013, 3, 10, 2, 30), datetime(2013, 3, 10, 2, 30), datetime(2020, 1, 1)]
+TIMES = [None, datetime(1900, 1, 1, 8), *[datetime(2013, 3, 10, 2, 30)] * 2, datetime(2020, 1, 1)]
 KEYS = [*"1112345678", " 1", "", None]
 
 GOOD_TEXTS = {

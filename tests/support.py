@@ -6,7 +6,6 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -102,5 +101,6 @@ def _same(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [str(value) if isinstance(value, datetime) else repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else round(value, 6)) for value in row if isinstance(value, float)]
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [(1, 0) if math.isnan(value) else (0, round(value, 6)) for value in doubles]

@@ -28,8 +28,10 @@ def test_from_csv_files_to_an_exported_report(tmp_path):
         "ipos": {"id": "not a number"},
     }
     for layout in schemas.LAYOUTS:
-        record = [",".join(records[layout.name].get(name, "") for name in layout.types)] if layout.name in records else []
-        (tmp_path / layout.file_name).write_text("\n".join([",".join(layout.types), *record]))
+        lines = [",".join(layout.types)]
+        if layout.name in records:
+            lines.append(",".join(records[layout.name].get(name, "") for name in layout.types))
+        (tmp_path / layout.file_name).write_text("\n".join(lines))
 
     with pytest.raises(SystemExit, match="ipos.csv: the record at line 2"):
         cli.main(["load", str(tmp_path), "deals", "monday", "--strict"])
@@ -41,7 +43,8 @@ def test_from_csv_files_to_an_exported_report(tmp_path):
 def test_from_arriving_samples_to_a_dashboard(spark, tmp_path):
     spark.read.parquet(f"{data_folder('sf0.001')}/metric_samples.parquet").write.parquet(f"{tmp_path}/arrivals")
     cli.main(["stream-samples", "ingest", f"{tmp_path}/arrivals", f"{tmp_path}/samples", f"{tmp_path}/checkpoint"])
-    cli.main(["dashboard", "fx", f"{tmp_path}/samples", str(tmp_path), "--currencies", "kzt", "--end", "2024-03-10T00:00"])
+    options = ["--currencies", "kzt", "--end", "2024-03-10T00:00"]
+    cli.main(["dashboard", "fx", f"{tmp_path}/samples", str(tmp_path), *options])
     assert {row.currency for row in spark.read.parquet(f"{tmp_path}/fx_current").collect()} == {"", "kzt"}
 
 

@@ -3,6 +3,7 @@ import io
 from pathlib import Path
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealscope.functions.csv_text import split_record
@@ -26,12 +27,13 @@ def test_records_are_found_across_file_splits_and_blocks(spark, tmp_path, monkey
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         files = CsvFiles.from_folder(spark, str(tmp_path), ["a.csv", "absent.csv"])
     assert files.headers == {"a.csv": ["one", "t\nwo", "three"]}
-    assert [fields for (fields,) in rows_of(files.records.orderBy("record_no").select(split_record("csv_text")))] == rows
+    split = files.records.orderBy("record_no").select(split_record("csv_text"))
+    assert [fields for (fields,) in rows_of(split)] == rows
 
 
 def test_a_broken_quote_spoils_only_its_own_line(spark, tmp_path):
     # Made-up records with broken quoting among good ones.
-    records = ['1,5" disk', "2,plain", '3,"never closed', "4,plain", '5,"two\nlines"', "", '6,"x"y', '7,"open at the end']
+    records = ['1,5" disk', "2,plain", '3,"never closed', "4,plain", '5,"two\nlines"', "", '6,"x"y', '7,"left open']
     (tmp_path / "a.csv").write_text("\n".join(["id,text", *records]))
     found = CsvFiles.from_folder(spark, str(tmp_path), ["a.csv"]).records.orderBy("record_no")
     assert rows_of(found.select("record_no", "csv_text")) == list(zip([2, 3, 4, 5, 6, 8, 9, 10], records))
@@ -51,3 +53,13 @@ def test_an_export_is_ordered_across_files_and_replaces_the_last(spark, tmp_path
     assert "".join(f"{line}\r\n" for _, line in sorted(rows_of(lines))) == expected.getvalue()
     read_back = exports.read_csv(spark, table.schema, str(tmp_path), "report")
     assert sorted(rows_of(read_back)) == [(position, *row) for position, row in enumerate(reversed(rows), start=1)]
+
+
+def test_replacing_a_data_set_is_safe_against_failure_and_in_place(spark, tmp_path):
+    first = exports.write_dataset(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        exports.write_dataset(first.where("raise_error('made-up failure') IS NULL"), str(tmp_path), "numbers")
+    second = exports.write_dataset(first.where("id > 0"), str(tmp_path), "numbers")
+    assert sorted(rows_of(second)) == [(1,), (2,)]
+    (kept,) = tmp_path.glob("_replaced/*/numbers")
+    assert spark.read.parquet(str(kept)).count() == 3

@@ -134,8 +134,9 @@ def test_quick_import_infers_types_from_all_values(spark, odd_folder, tmp_path):
         expected = []
         plain = PlainLoad.of_folder(folder)
         unusable = {row[0] for row in plain.malformed() if row[2] != "bad_value"}
+        usable = [record for record in plain.records if record["record_no"] not in unusable]
         for layout in schemas.LAYOUTS:
-            records = [r for r in plain.records if r["file_name"] == layout.file_name and r["record_no"] not in unusable]
+            records = [record for record in usable if record["file_name"] == layout.file_name]
             columns = zip(*[plain_load.split(record["csv_text"]) for record in records])
             for position, (name, texts) in enumerate(zip(layout.types, columns), start=1):
                 filled = [text for text in texts if text]
@@ -146,7 +147,8 @@ def test_quick_import_infers_types_from_all_values(spark, odd_folder, tmp_path):
 
 
 def test_quick_import_of_a_folder_skips_missing_and_empty_files(spark, tmp_path):
-    (tmp_path / "my deals+.csv").write_text("n,Size (m.),on,at,,N\n1,1e3,2020-01-02,01/02/2020,NA,\n+2, .5,,2020-01-02 03:04:05,7,\n")
+    text = "n,Size (m.),on,at,,N\n1,1e3,2020-01-02,01/02/2020,NA,\n+2, .5,,2020-01-02 03:04:05,7,\n"
+    (tmp_path / "my deals+.csv").write_text(text)
     (tmp_path / "header.csv").write_text("a,b\n")
     (tmp_path / "nothing.csv").write_text("")
     names = ["absent.csv", "header.csv", "nothing.csv", "my deals+.csv"]

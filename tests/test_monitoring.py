@@ -15,8 +15,9 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, physical_
 
 
 def series(spark, points, labels=None):
+    source = {"metric": "m", "job": "j", "instance": "i"}
     rows = [
-        {"metric": "m", "job": "j", "instance": "i", "labels": each, "ts": MIDNIGHT + timedelta(seconds=at), "value": value}
+        {**source, "labels": each, "ts": MIDNIGHT + timedelta(seconds=at), "value": value}
         for each in labels or [{}]
         for at, value in points
     ]
@@ -55,7 +56,7 @@ def test_label_sets_that_read_the_same_stay_apart(spark):
 
 def test_a_pattern_must_fit_the_whole_metric_name(samples):
     chosen = samples.where(timeseries.selector(pattern="pg_u|fx_rate_usd_[a-j].*", instance="a", job=None))
-    assert_same_rows(chosen.select("metric", "instance").distinct(), [("fx_rate_usd_eur", "a"), ("fx_rate_usd_jpy", "a")])
+    assert set(rows_of(chosen.select("metric", "instance"))) == {("fx_rate_usd_eur", "a"), ("fx_rate_usd_jpy", "a")}
 
 
 @pytest.mark.parametrize("name", ["resample_last", "db_cache_hit_pct", "host_cpu_episodes"])

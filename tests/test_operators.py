@@ -17,8 +17,9 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, as_if_large, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(0, 600, 1, 12).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id % 40 END AS key")
-    table = literal_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (5, None), (None, "d"), (99, "e")], "key long, tag string")
+    key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 7 > 0 THEN id % 40 END AS key"
+    tags = [(1, "a"), (1, "b"), (2, "c"), (5, None), (None, "d"), (99, "e")]
+    rows, table = spark.range(0, 600, 1, 12).selectExpr("id", key), literal_frame(spark, tags, "key long, tag string")
     assert_same_rows(skew.lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
@@ -48,7 +49,8 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark):
 
 def test_positions_and_running_totals_cross_partitions(spark, as_if_large):
     random = Random(2)
-    groups = {name: sorted(random.sample(range(-500, 500), size)) for name, size in [("a", 1), ("hot", 400), (None, 60)]}
+    sizes = {"a": 1, "hot": 400, None: 60}
+    groups = {name: sorted(random.sample(range(-500, 500), size)) for name, size in sizes.items()}
     rows = [(name, value) for name, values in groups.items() for value in values]
     table = literal_frame(spark, random.sample(rows, len(rows)), "name string, value long")
     assert_same_rows(
@@ -67,7 +69,8 @@ def test_positions_and_running_totals_cross_partitions(spark, as_if_large):
 
 def test_exact_quantiles_agree_with_numpy(spark, as_if_large):
     random = Random(3)
-    groups = {"one": [4], "few": [1, 2, 10], "tied": [random.choice([0, 0, 0, random.randrange(99)]) for _ in range(300)]}
+    tied = [random.choice([0, 0, 0, random.randrange(99)]) for _ in range(300)]
+    groups = {"one": [4], "few": [1, 2, 10], "tied": tied}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     levels = {"lo": 0, "p5": 0.05, "mid": 0.5, "p98": 0.98, "hi": 1}
     assert_same_rows(
@@ -100,4 +103,5 @@ def test_roots_of_a_long_chain_a_star_and_a_cycle(spark):
     star = [(node, 7, 0, 8) for node in range(1000, 1100)]
     cycle_with_tail = [(2000 + n, 2000 + (n + 1 if n < 20 else 14), None, None) for n in range(21)]
     expected = chain + star + cycle_with_tail
-    assert_same_rows(find_roots(literal_frame(spark, [row[:2] for row in expected], "node long, parent long")), expected)
+    links = literal_frame(spark, [row[:2] for row in expected], "node long, parent long")
+    assert_same_rows(find_roots(links), expected)

@@ -53,8 +53,8 @@ def run_with_crash(tmp_path, schema, rows, start):
 @pytest.fixture
 def run_on_samples(spark, odd_folder, tmp_path):
     def run(job):
-        arrivals = read_rows(odd_folder, "metric_samples")
-        return run_with_crash(tmp_path, schemas.METRIC_SAMPLES, arrivals, lambda feed: job(spark, feed, f"{tmp_path}/table"))
+        arrivals, table = read_rows(odd_folder, "metric_samples"), f"{tmp_path}/table"
+        return run_with_crash(tmp_path, schemas.METRIC_SAMPLES, arrivals, lambda feed: job(spark, feed, table))
 
     return run
 
