@@ -65,39 +65,48 @@ def host_cpu(spark: SparkSession, table: str) -> DataFrame:
 
 
 def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW, step: int = STEP) -> DataFrame:
-    """The streaming form of :func:`timeseries.counter_rate`, for update mode, with each window's last arrival.
+    """The streaming form of :func:`timeseries.counter_rate`, for update mode, with the last arrival seen.
 
-    Whether a sample is late depends on its own two timestamps, not on how the stream is cut into
-    batches. The watermark only lets go of windows that no punctual sample can reach any more.
+    Windows that overlap share one row of state, so a sample is kept in at most two rows, not one per window.
     """
-    delay = f"{MAX_DELAY + step} seconds"
-    punctual = samples.where(counters & F.expr(f"unix_micros(received_at) - unix_micros(ts) <= {MAX_DELAY * MICROS}"))
-    # Spark's windows are [start, end). One microsecond less makes them (start, end].
-    moment = F.expr("timestamp_micros(unix_micros(ts) - 1)")
-    series = timeseries.to_series(punctual, "received_at").withColumn("moment", moment).withWatermark("moment", delay)
-    # This branch has no rows, but the slower of two watermarks counts. So a sample that is dated in the
-    # future cannot close the windows of all other series.
-    arrivals = samples.selectExpr("received_at AS moment").withWatermark("moment", delay).where("moment IS NULL")
-
-    windows = series.unionByName(arrivals, allowMissingColumns=True).groupBy(
-        *_KEYS, F.window("moment", f"{window} seconds", f"{step} seconds")
-    )
-    # A group is one series in one window: a handful of scrapes, whose copies collapse before the shuffle.
-    gathered = windows.agg(
+    slide = max(window // step, 1) * step
+    stretch = F.window("moment", *[f"{seconds} seconds" for seconds in (window + slide - step, slide, -window % step)])
+    # A group is under two windows of one series: a handful of scrapes, whose copies collapse before the shuffle.
+    state = _punctual_series(samples, counters).groupBy(*_KEYS, stretch).agg(
         F.expr("sort_array(collect_set(struct(unix_micros(ts) AS at, value))) AS seen"),
         F.expr("max(received_at) AS received_at"),
     )
-    largest_per_time = "filter(seen, (sample, i) -> NOT sample.at <=> get(seen, i + 1).at)"
+    steps = f"sequence(unix_micros(window.start) + {window * MICROS}, unix_micros(window.end), {step * MICROS})"
+    in_window = f"sample.at <= step AND sample.at > step - {window * MICROS}"
+    largest_of_its_time = "NOT sample.at <=> get(seen, i + 1).at"
+    windows = state.selectExpr("*", f"explode({steps}) AS step").selectExpr(
+        "*", f"filter(seen, (sample, i) -> {in_window} AND {largest_of_its_time}) AS kept"
+    )
     falls = "transform(kept, (sample, i) -> IF(get(kept, i + 1).value < sample.value, sample.value, 0))"
-    summaries = gathered.withColumn("kept", F.expr(largest_per_time)).selectExpr(
-        *_KEYS,
-        "received_at",
-        "unix_micros(window.end) AS step",
+    summaries = windows.selectExpr(
+        "*",
         "size(kept) AS samples",
-        "kept[0].at AS first_at",
-        "kept[0].value AS first",
-        "element_at(kept, -1).at AS last_at",
-        "element_at(kept, -1).value AS last",
+        "get(kept, 0).at AS first_at",
+        "get(kept, 0).value AS first",
+        "try_element_at(kept, -1).at AS last_at",
+        "try_element_at(kept, -1).value AS last",
         f"aggregate({falls}, 0D, (lost, fall) -> lost + fall) AS lost",
     )
     return timeseries.extrapolate_rate(summaries, [*_KEYS, "received_at"], window)
+
+
+def _punctual_series(samples: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted samples that are not late, with a watermark on their ``moment``.
+
+    Whether a sample is late depends on its own two timestamps, not on how the stream is cut into
+    batches. The watermark only lets go of state that no punctual sample can reach any more.
+    """
+    delay = f"{MAX_DELAY + 1} seconds"
+    punctual = samples.where(wanted & F.expr(f"unix_micros(received_at) - unix_micros(ts) <= {MAX_DELAY * MICROS}"))
+    # Spark's windows are [start, end). One microsecond less makes them (start, end].
+    moment = F.expr("timestamp_micros(unix_micros(ts) - 1)")
+    series = timeseries.to_series(punctual, "received_at").withColumn("moment", moment).withWatermark("moment", delay)
+    # This branch has no rows, but the slower of two watermarks counts. So a sample that is dated in the
+    # future cannot close the windows of all other series.
+    arrivals = samples.selectExpr("received_at AS moment").withWatermark("moment", delay).where("moment IS NULL")
+    return series.unionByName(arrivals, allowMissingColumns=True)
