@@ -1,0 +1,94 @@
+"""Giving the estimated normals of a point cloud a common side."""
+
+from __future__ import annotations
+
+import heapq
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealscope.functions import vectors
+from dealscope.functions.point_arrays import nearest
+from dealscope.functions.vectors import AXES, NORMAL
+from dealscope.operators.arrow_groups import spread_groups, to_matrix, with_columns
+from dealscope.operators.ordering import top_k_per_group
+from dealscope.operators.skew import lookup_join, with_group_values
+from dealscope.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Cells along a cloud's longest side. This bounds the points that settle its orientation, whatever its size.
+ORIENTATION_GRID = 48
+
+
+def orient_normals(points: DataFrame) -> DataFrame:
+    """Flip each cloud's normals so that they all face the same side, outwards if there is one.
+
+    The side is settled on a coarse grid, among the points with the least ``reach`` of their cells, which
+    are the least likely to be strays. All other points follow the one of their cell.
+    """
+    side = vectors.longest_side()
+    indexes = [f"floor(coalesce(try_divide({axis} - {axis}_min, {side}), 0) * {ORIENTATION_GRID})" for axis in AXES]
+    cell = reduce(lambda number, index: f"({number}) * {ORIENTATION_GRID + 1} + {index}", indexes)
+    boxed = with_group_values(points, ["cloud_id"], *vectors.bounding_box())
+    placed = boxed.selectExpr(*points.columns, f"{cell} AS coarse_cell")
+    leaders = top_k_per_group(placed, ["coarse_cell", "cloud_id"], ["reach", "point_id"], 1)
+    guides = spread_groups(leaders, ["cloud_id"]).applyInArrow(
+        _orient_leaders, "cloud_id long, coarse_cell long, gx double, gy double, gz double"
+    )
+    guided = lookup_join(placed, materialize(guides), ["cloud_id", "coarse_cell"])
+    flipped = {part: F.expr(f"IF(nx * gx + ny * gy + nz * gz < 0, -{part}, {part})") for part in NORMAL}
+    return guided.withColumns(flipped).select(*points.columns)
+
+
+def _orient_leaders(leaders: pa.Table) -> pa.Table:
+    leaders = leaders.sort_by("coarse_cell")
+    normals = to_matrix(leaders, NORMAL)
+    gx, gy, gz = _consistent_signs(to_matrix(leaders, AXES), normals) * normals.T
+    return with_columns(leaders.select(["cloud_id", "coarse_cell"]), gx=gx, gy=gy, gz=gz)
+
+
+def _consistent_signs(points: np.ndarray, normals: np.ndarray, k: int = 10) -> np.ndarray:
+    """Signs that make neighbouring normals agree, and each connected piece face outwards.
+
+    The sign spreads along the surest links first (Hoppe et al., 1992).
+    """
+    links, signs = _sign_links(points, normals, k), np.zeros(len(points))
+    outwardness = ((points - points.mean(axis=0)) * normals).sum(axis=1)
+    for start in range(len(points)):
+        piece, frontier = [], [(0.0, start, 1)]
+        while frontier:
+            _, row, sign = heapq.heappop(frontier)
+            if signs[row]:
+                continue
+            signs[row] = sign
+            piece.append(row)
+            for doubt, other, factor in links[row]:
+                if not signs[other]:
+                    heapq.heappush(frontier, (doubt, other, sign * factor))
+        if piece and signs[piece] @ outwardness[piece] < 0:
+            signs[piece] *= -1
+    return signs
+
+
+def _sign_links(points: np.ndarray, normals: np.ndarray, k: int) -> list[list[tuple[float, int, int]]]:
+    """Each point's links to its neighbours, as (doubt, neighbour, -1 if their normals disagree else 1).
+
+    A normal is compared with the other's mirror image, which also holds around tight bends (Xie et al., 2003).
+    """
+    others = nearest(points, points, k)[0]
+    steps = points[others] - points[:, None]
+    steps /= np.maximum(np.linalg.norm(steps, axis=2, keepdims=True), np.finfo(float).tiny)
+    rise, other_rise = (steps * normals[:, None]).sum(axis=2), (steps * normals[others]).sum(axis=2)
+    agreement = (normals[:, None] * normals[others]).sum(axis=2) - 2 * rise * other_rise
+    doubts, factors = 1 - np.abs(agreement) + np.abs(rise) + np.abs(other_rise), np.where(agreement < 0, -1, 1)
+
+    links = [[] for _ in points]
+    for row, neighbours in enumerate(zip(doubts.tolist(), others.tolist(), factors.tolist())):
+        for doubt, other, factor in zip(*neighbours):
+            links[row].append((doubt, other, factor))
+            links[other].append((doubt, row, factor))
+    return links

@@ -23,7 +23,7 @@ SHAPE = ("ni", "nj", "nk")
 # Planes per slab or band. One of a 512-node grid is 16 MB.
 THICKNESS = 16
 # The standard deviation of a Gaussian blur, in cells, that evens out the gaps between samples.
-BLUR = 0.6
+BLUR = 0.3
 
 _GRID = ["cloud_id", *SHAPE]
 _GRID_SCHEMA = "cloud_id long, ni long, nj long, nk long"

@@ -14,13 +14,15 @@ from dealscope.functions import vectors
 from dealscope.functions.vectors import AXES, COLOUR, NORMAL
 from dealscope.operators.geometry import editing, neighbours, poisson
 from dealscope.operators.geometry.meshes import Meshes, compute_normals
+from dealscope.operators.geometry.orientation import orient_normals
 from dealscope.operators.geometry.voxels import INDEXES
 from dealscope.operators.skew import lookup_join
 from dealscope.runtime import materialize
 
 DEPTH = 9
 BOX_SCALE = 1.1
-NORMAL_NEIGHBOURS = 16
+# Fewer than usual, so that normals follow the thin parts of a sparse scan.
+NORMAL_NEIGHBOURS = 12
 # A stray point seems to stand for a huge patch of surface. None counts for more than this many typical ones.
 LARGEST_PATCH = 6
 
@@ -36,7 +38,7 @@ def reconstruct_surfaces(points: DataFrame, depth: int = DEPTH, scale: float = B
     """
     points = materialize(neighbours.point_normals(points.select("cloud_id", "point_id", *AXES), NORMAL_NEIGHBOURS))
     grids = materialize(_grids(points, depth, scale))
-    placed = lookup_join(neighbours.orient_normals(points), grids, ["cloud_id"], key_source=points)
+    placed = lookup_join(orient_normals(points), grids, ["cloud_id"], key_source=points)
     crossings = materialize(poisson.level_crossings(_spread_onto_nodes(placed)))
     whole = Meshes(materialize(_cell_vertices(crossings, grids)), _edge_faces(crossings))
     cropped = editing.crop(whole, scale, grids.withColumnRenamed("cloud_id", "mesh_id"))

@@ -78,9 +78,11 @@ def load_tables(
     """
     wanted = [layout for layout in LAYOUTS if layout in layouts]
     ready = list(takewhile(lambda layout: layout.file_name in files.headers, wanted))
+    pending = [layout for layout in ready if not warehouse.table(layout).holds(delivery)]
+    if len(pending) < len(ready):
+        log.warning("delivery %s: skipping %d tables that hold it already", delivery, len(ready) - len(pending))
     for tier in LOAD_TIERS:
-        pending = [layout for layout in tier if layout in ready and not warehouse.table(layout).holds(delivery)]
-        _load_tier(files, warehouse, delivery, pending, match)
+        _load_tier(files, warehouse, delivery, [layout for layout in tier if layout in pending], match)
     if len(ready) < len(wanted):
         raise FileNotFoundError(f"delivery {delivery} has no {wanted[len(ready)].file_name}; load it again to resume")
 
