@@ -1,7 +1,7 @@
 """Strict reading of typed values from text.
 
 Spark's casts are too forgiving for a load: they accept '2011' as a date, '1d' as a double and 'y' as
-true. Here a pattern fixes the shape first and the cast only judges the range.
+true. Here a pattern fixes the shape first and the cast only checks the range.
 
 The builders return SQL text, because a wide table needs hundreds of these expressions and one parsed
 string is far cheaper to hand to the JVM than a tree of Column objects.
@@ -39,7 +39,7 @@ def _calendar_sql(text: str, iso_pattern: str, kind: str) -> str:
 
 
 def _money_sql(text: str) -> str:
-    # The magnitude is judged as a double first: rescaling '1e-999999999' as a decimal would stall a task.
+    # The magnitude is checked as a double first: rescaling '1e-999999999' as a decimal would stall a task.
     magnitude = f"abs(try_cast({text} AS double))"
     return f"""CASE
         WHEN NOT {spelled_sql(text, DECIMAL)} THEN NULL

@@ -43,7 +43,8 @@ def reconstruct_surfaces(points: DataFrame, depth: int = DEPTH, scale: float = B
     whole = Meshes(materialize(_cell_vertices(crossings, grids)), _edge_faces(crossings))
     cropped = editing.crop(whole, scale, grids.withColumnRenamed("cloud_id", "mesh_id"))
     faces = materialize(cropped.triangles)
-    return Meshes(compute_normals(Meshes(cropped.vertices, faces)), faces)
+    # A vertex that the crop left without a face gets no normal, and goes too.
+    return Meshes(compute_normals(Meshes(cropped.vertices, faces)).where("nx IS NOT NULL"), faces)
 
 
 def _grids(points: DataFrame, depth: int, scale: float) -> DataFrame:

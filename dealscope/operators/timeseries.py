@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 STEP = 15
 LOOKBACK = 300
 RATE_WINDOW = 60
-BLOCK = 6 * 3600
+BLOCK = 3600
 
 MICROS = 1_000_000
 SERIES = ("metric", "job", "instance", "labels")
+SERIES_SCHEMA = "label_set bigint, metric string, job string, instance string, labels string"
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def preview_tables(db: VentureTables, rows: int = 10) -> dict[str, DataFrame]:
 
 
 def quality_checks(db: VentureTables) -> DataFrame:
-    """One count per check. ``passed`` judges the two that are invariants and is null for the others."""
+    """One count per check. ``passed`` is set for the two that are invariants and is null for the others."""
     sizes = table_row_counts(db).selectExpr("'rows_' || table_name AS check_name", "row_count AS value")
     gaps = _as_checks(
         db.objects,

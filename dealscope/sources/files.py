@@ -23,6 +23,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same from any working directory."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self, name: str = "") -> None:
         self._system.mkdirs(self._hadoop_path(self / name))
 

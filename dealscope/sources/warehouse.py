@@ -92,11 +92,13 @@ class Warehouse:
     @classmethod
     def for_schema(cls, spark: SparkSession, schema: str, location: str | None = None) -> Warehouse:
         """The warehouse behind a catalog schema. The schema and its tables are created if absent."""
-        at_location = "" if location is None else f" LOCATION r'{location}'"
+        at_location = "" if location is None else f" LOCATION r'{Folder(spark, location).uri}'"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{at_location}")
         warehouse = cls(spark, spark.catalog.getDatabase(schema).locationUri, schema)
         for layout in LAYOUTS:
             folder = warehouse.table(layout).folder
+            if not all(name.startswith((_PREFIX, "_", ".")) for name in folder.names()):
+                raise ValueError(f"{folder.path} holds data that is not in batches; adopt it into a new schema first")
             folder.create()
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {schema}.{layout.name} ({layout.stored_schema}) "

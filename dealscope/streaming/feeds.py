@@ -18,6 +18,8 @@ _NUMBER_DIGITS = 12
 class Feed:
     """Parquet files that arrive in ``folder``, and the ``checkpoint`` folder of the one job that reads them.
 
+    A table of rates or current values belongs with its job's checkpoint: start the two afresh together.
+
     Attributes:
         every_seconds: how often to look for files. Without it, the job stops once it has read all there are.
         files_per_batch: the most files that one micro-batch takes, oldest first.
@@ -47,10 +49,14 @@ class Feed:
         return writer.start(checkpointLocation=self.checkpoint)
 
 
-def batch_before(batch: str) -> list[str]:
-    """The name of the micro-batch before this one, if there is one."""
-    number = int(batch[:_NUMBER_DIGITS])
-    return [f"{number - 1:0{_NUMBER_DIGITS}d}{batch[_NUMBER_DIGITS:]}"] if number else []
+def batch_number(batch: str) -> int:
+    return int(batch[:_NUMBER_DIGITS])
+
+
+def batches_before(batch: str, count: int = 1) -> list[str]:
+    """The names of up to ``count`` micro-batches just before this one."""
+    end = batch_number(batch)
+    return [f"{number:0{_NUMBER_DIGITS}d}{batch[_NUMBER_DIGITS:]}" for number in range(max(end - count, 0), end)]
 
 
 def commit_changes(table: BatchTable, changes: DataFrame, batch: str) -> None:

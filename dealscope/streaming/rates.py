@@ -14,13 +14,13 @@ from dealscope.operators.timeseries import MICROS, RATE_WINDOW, SERIES, STEP
 from dealscope.plans.monitoring import hosts
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.warehouse import BatchTable
-from dealscope.streaming.feeds import Feed, batch_before, commit_changes, newest_versions
+from dealscope.streaming.feeds import Feed, batches_before, commit_changes, newest_versions
 
 # A sample that arrives more than this many seconds after it was taken is left out.
 MAX_DELAY = 300
 
 _KEYS = ("label_set", *SERIES)
-_RATES = "label_set bigint, metric string, job string, instance string, labels string, t timestamp, value double"
+_RATES = f"{timeseries.SERIES_SCHEMA}, t timestamp, value double"
 _HOST_MINUTES = "instance string, t timestamp, value double, band int"
 
 
@@ -45,7 +45,7 @@ def track_host_cpu(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
     minutes = BatchTable(spark, f"{table}/hosts", _HOST_MINUTES)
 
     def store(rates: DataFrame, name: str) -> None:
-        earlier = cores.read_batches(*batch_before(name))
+        earlier = cores.read_batches(*batches_before(name))
         horizon = earlier.selectExpr(f"max(received_at) - INTERVAL {MAX_DELAY} SECONDS").scalar()
         still_open = earlier.where(F.col("t") >= horizon).withColumn("changed", F.lit(False))
         merged = rates.withColumn("changed", F.lit(True)).unionByName(still_open).groupBy(*_KEYS, "t")

@@ -14,10 +14,12 @@ from dealscope.plans.monitoring.panels import megabytes
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.files import Folder
 from dealscope.sources.warehouse import BatchTable
-from dealscope.streaming.feeds import Feed, commit_changes
+from dealscope.streaming.feeds import Feed, batch_number, batches_before, commit_changes
+
+BATCHES_PER_SNAPSHOT = 20
 
 _STORED = f"{METRIC_SAMPLES}, hour bigint"
-_CURRENT = "metric string, job string, instance string, labels string, ts timestamp, value double, band int"
+_CURRENT = f"{timeseries.SERIES_SCHEMA}, ts timestamp, value double, band int"
 _SAMPLE_KEY = ["ts", "value", "metric", "job", "instance", "labels"]
 
 
@@ -66,22 +68,35 @@ def unusable_samples(spark: SparkSession, table: str) -> BatchTable:
 
 
 def track_current_values(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep every series' newest sample and its band. Series never expire; the state is one row for each.
+    """Upsert every series' newest sample and its band. Series never expire; the state is one row for each.
 
-    Nearly all series change with every scrape, so each batch publishes the table anew, and readers of
-    :func:`current_values` have no history to merge.
+    A batch stores only the series that it touched. Every so often one also takes in the batches before it
+    and so holds all series, which bounds what :func:`current_values` has to merge.
     """
-    series = timeseries.to_series(feed.read(spark, METRIC_SAMPLES))
-    newest = series.groupBy("label_set", *timeseries.SERIES).agg(F.max(F.struct("ts", "value")).alias("newest"))
-    current = newest.select(*timeseries.SERIES, "newest.*").withColumn("band", _metric_band())
-    snapshots = BatchTable(spark, table, _CURRENT)
-    return feed.start(current, lambda rows, name: commit_changes(snapshots, rows, name), "complete")
+    changes = BatchTable(spark, table, _CURRENT)
+
+    def upsert(rows: DataFrame, name: str) -> None:
+        if batch_number(name) % BATCHES_PER_SNAPSHOT == 0 and (earlier := batches_before(name, BATCHES_PER_SNAPSHOT)):
+            rows = _newest(rows.unionByName(changes.read_batches(*earlier)))
+        commit_changes(changes, rows, name)
+
+    return feed.start(_newest(timeseries.to_series(feed.read(spark, METRIC_SAMPLES))), upsert, "update")
 
 
 def current_values(spark: SparkSession, table: str) -> DataFrame:
     """The table that :func:`track_current_values` keeps."""
-    snapshots = BatchTable(spark, table, _CURRENT)
-    return snapshots.read_batches(*snapshots.batches()[-1:])
+    changes = BatchTable(spark, table, _CURRENT)
+    batches = changes.batches()[-1:]
+    if batches:
+        batches += batches_before(batches[0], batch_number(batches[0]) % BATCHES_PER_SNAPSHOT)
+    return _newest(changes.read_batches(*batches)).drop("label_set")
+
+
+def _newest(series: DataFrame) -> DataFrame:
+    """Each series' newest sample and its band. Of two values for one time, the larger counts."""
+    keys = ["label_set", *timeseries.SERIES]
+    newest = series.groupBy(*keys).agg(F.max(F.struct("ts", "value")).alias("newest"))
+    return newest.select(*keys, "newest.*").withColumn("band", _metric_band())
 
 
 def _metric_band() -> Column:

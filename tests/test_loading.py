@@ -104,6 +104,12 @@ def test_folder_load_stops_at_a_missing_file_and_resumes(spark, tmp_path):
         assert_same_rows(spark.table(f"resumed.{table}"), values(expected.tables[table]))
 
 
+def test_a_schema_with_foreign_tables_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/objects")
+    with pytest.raises(ValueError, match="not in batches"):
+        Warehouse.for_schema(spark, "foreign", str(tmp_path))
+
+
 def test_references_can_be_held_to_bare_numbers(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     stored = frame(spark, schemas.OBJECTS.stored_schema, [{"id": "p:7", "entity_id": "7"}])

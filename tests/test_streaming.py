@@ -91,7 +91,9 @@ def test_host_minutes_equal_the_batch_ones(spark, run_on_samples, punctual, tmp_
     assert_same_rows(rates.host_cpu(spark, f"{tmp_path}/table"), expected)
 
 
-def test_current_values_ignore_older_samples_that_arrive_later(spark, run_on_samples, all_samples, tmp_path):
+@pytest.mark.parametrize("batches", [2, samples.BATCHES_PER_SNAPSHOT])
+def test_current_values_ignore_late_older_samples(spark, run_on_samples, all_samples, tmp_path, monkeypatch, batches):
+    monkeypatch.setattr(samples, "BATCHES_PER_SNAPSHOT", batches)
     run_on_samples(samples.track_current_values)
     current = samples.current_values(spark, f"{tmp_path}/table")
     newest = top_k_per_group(timeseries.to_series(all_samples), timeseries.SERIES, [F.desc("ts"), F.desc("value")], 1)
