@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.csv_text import FIELD, OPEN_FIELD, RECORD, split_record
 from dealscope.operators.frames import literal_frame
 from dealscope.operators.ordering import with_position
-from dealscope.runtime import scratch_path
+from dealscope.runtime import checkpoint, materialize, scratch_path
 from dealscope.schemas import CSV_RECORDS, FILE_NAMES, LAYOUTS
 from dealscope.sources.files import Folder
 from dealscope.sources.lines import read_lines
@@ -72,11 +72,11 @@ def join_lines(lines: DataFrame) -> DataFrame:
     Lines are joined only if together they are a well-quoted record. A stray or unclosed quote therefore
     spoils its own line and not the rest of the file.
     """
-    marked = lines.join(_multi_line_records(lines), ["path", "line_no"], "left")
-    single = marked.where("first_line IS NULL").select("path", "line_no", "line")
+    marked = lines.join(materialize(_multi_line_records(lines)), ["line_no", "path"], "left")
+    single = marked.where("first_line IS NULL").select("line_no", "path", "line")
     joined = (
         marked.where("first_line IS NOT NULL")
-        .groupBy("path", "first_line")
+        .groupBy("first_line", "path")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n"))
     )
     return single.union(joined).select("path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("csv_text"))
@@ -99,9 +99,10 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
         .withColumn("is_end", F.expr("inside AND closes"))
         .where("is_end OR (opens AND NOT (inside AND stays))")
     )
-    borders = with_position(borders.select("path", "line_no", "is_end"), ["line_no"], ["path"])
-    starts = borders.selectExpr("path", "position + 1 AS position", "line_no AS first_line")
-    spans = borders.where("is_end").join(starts, ["path", "position"])
+    # Each end belongs to the border just before it, which is always a start.
+    borders = with_position(checkpoint(borders.select("path", "line_no", "is_end")), ["path", "line_no"])
+    starts = borders.selectExpr("position + 1 AS position", "line_no AS first_line")
+    spans = borders.where("is_end").join(starts, "position")
     return spans.selectExpr("path", "explode(sequence(first_line, line_no)) AS line_no", "first_line")
 
 
@@ -111,9 +112,9 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     That depends on all earlier lines, so their effects are accumulated within blocks of lines, and then
     over one row per block.
     """
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
+    in_block = Window.partitionBy("block", "path").orderBy("line_no")
     in_file = Window.partitionBy("path").orderBy("block")
-    lines = _accumulate(lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}")), in_block)
+    lines = checkpoint(_accumulate(lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}")), in_block))
     at_end = [F.max_by(effect, "line_no").alias(effect) for effect in ("from_outside", "from_inside")]
     blocks = lines.groupBy("path", "block").agg(*at_end)
     entries = _accumulate(blocks, in_file).select(
@@ -121,7 +122,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     )
     after = F.expr("IF(entered_inside, from_inside, from_outside)")
     inside = F.coalesce(F.lag(after).over(in_block), "entered_inside")
-    return lines.join(entries, ["path", "block"]).withColumn("inside", inside)
+    return lines.join(entries, ["block", "path"]).withColumn("inside", inside)
 
 
 def _accumulate(rows: DataFrame, window: WindowSpec) -> DataFrame:
