@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.functions.vectors import AXES, COLOUR, CROSS, NORMAL
+from dealscope.functions.vectors import AXES, COLOUR, NORMAL
 from dealscope.operators.geometry import editing, meshes, neighbours, repair, sampling, voxels
 from dealscope.plans import mesh_jobs
 from dealscope.runtime import scratch_path
@@ -45,12 +45,12 @@ def mesh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weld_meshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faces that remain once coincident vertices are merged and repeats dropped."""
-    return repair.weld(read_meshes(spark, data_dir)).triangles.drop(*CROSS)
+    return repair.weld(read_meshes(spark, data_dir)).triangles
 
 
 def drop_non_manifold_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The welded faces that remain once no edge has more than two."""
-    return repair.clean(read_meshes(spark, data_dir)).triangles.drop(*CROSS)
+    return repair.drop_non_manifold_faces(read_meshes(spark, data_dir)).triangles
 
 
 def vertex_normals(spark: SparkSession, data_dir: str) -> DataFrame:
