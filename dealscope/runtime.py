@@ -1,43 +1,79 @@
 """Intermediate results on shared storage, and Spark actions that run side by side.
 
 Everything that cuts a lineage goes to the folder named by ``spark.checkpoint.dir``, so a lost
-executor never takes the only copy of a result with it.
+executor never takes the only copy of a result with it. Scratch data lives in subfolders that this module
+names at random and makes itself. One is removed when its :func:`scratch_scope` ends, or else with the JVM.
 """
 
 from __future__ import annotations
 
 import sys
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.sources.files import OwnFolder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_local_folder: str | None = None
+
+
+def name_local_folder(path: str) -> None:
+    """Choose the shared folder of local sessions that were started without ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for checkpoints and scratch tables. Only a local session may leave it unset."""
+    """The folder for checkpoints and scratch tables.
+
+    Only a local session may leave it unset. It then uses the folder given to :func:`name_local_folder`,
+    or a hidden one in its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="dealscope-")
+        folder = _local_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the current scope."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables of a block when it ends, and each action's shuffle files when the action does.
+
+    Yields ``keep``, which computes a frame into a scratch table that outlives the block.
+    """
+    outer = _current_folder(spark)
+    folder = OwnFolder(spark, outer, "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        with _switched_on(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: _save(rows, f"{outer}/table-{uuid.uuid4().hex}")
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,14 +83,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a scratch table.
-
-    Unlike a checkpoint, the table tells the optimizer its true size and lets readers prune columns.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, as a scratch table. Unlike a checkpoint, it lets readers prune columns."""
+    return _save(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -65,10 +95,37 @@ def task_count(spark: SparkSession) -> int:
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item at the same time, so small jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need not install it."""
+    """Send a module's or package's functions along with their tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+
+
+@cache
+def _application_folder(context: SparkContext, parent: str) -> str:
+    folder = OwnFolder(context, parent, context.applicationId)
+    folder.remove_at_exit()
+    return folder.path
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    was_off = spark.conf.get(setting) == "false"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Readers skip names that start with an underscore.
@@ -15,7 +16,7 @@ REPLACED = "_replaced"
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -59,3 +60,17 @@ class Folder:
             self.create(f"{REPLACED}/{token}")
             self.rename(name, f"{REPLACED}/{token}/{name}")
         self.rename(f"_draft-{token}", name)
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._hadoop_path(self.path))
