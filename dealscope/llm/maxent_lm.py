@@ -42,7 +42,7 @@ class MaxentSettings:
 
     Attributes:
         templates: for each feature, how far back its words lie. ``(1, 2)`` is a trigram, ``(3,)`` skips two words.
-        width: the number of classes, and of columns per class.
+        width: the number of classes, and of columns per class. It must be even.
         table_bits: the weight table has 2 to this power rows.
         frequent_words: at most so many words are broadcast. The others share one column.
         smoothing: what is added to every word's count, and to that of one unknown word.
@@ -277,7 +277,7 @@ def _step(
     np.add.at(uses, rows.ravel(), 1)
     after = uses.take(rows)
     # However often a minibatch uses a row, it moves no weight by more than 1.
-    rates = np.minimum(settings.learning_rate / (after + settings.inertia), 1 / (after - before)).astype(np.float32)
-    for feature_rows, rate in zip(rows, rates):
-        places = (feature_rows * settings.width)[:, None] + np.arange(settings.width)
-        np.subtract.at(weights.ravel(), places.ravel(), (gradient * rate[:, None]).ravel())
+    rates = np.minimum(settings.learning_rate / (after + settings.inertia), 1 / (after - before)).astype(np.complex64)
+    # Scattering is the costly part, and seen as complex numbers two columns are scattered at once.
+    for columns, slopes in zip(weights.view(np.complex64).T, gradient.view(np.complex64).T.copy()):
+        np.subtract.at(columns, rows.ravel(), (rates * slopes).ravel())
