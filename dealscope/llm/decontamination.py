@@ -25,7 +25,7 @@ from dealscope.runtime import materialize, scratch_scope
 
 BLOCKS, BLOCK_BITS = 4, 16
 # The window sizes in words, each with the step between windows in a document. Sizes are odd, so no vote is tied.
-WINDOW_STEPS = {size: max(1, size // 4) for size in (1, 3, 5, 7, 9, 15, 23, 31, 47)}
+WINDOW_STEPS = {size: max(1, size // 4) for size in (1, 3, 5, 7, 9, 15, 23, 31, 39)}
 # The most index rows that are broadcast at once. A larger benchmark is searched in several passes.
 MAX_INDEX_ROWS = 2_000_000
 
@@ -114,16 +114,19 @@ def fingerprint_windows(texts: DataFrame) -> DataFrame:
     votes at once, in generated code. It is built for the largest window; a smaller one is filled up with equally
     many words of zeros and of ones, which leaves every majority as it is.
     """
-    carried = [column for column in texts.columns if column not in ("hashes", "step")] + ["start"]
-    starts = F.expr("IF(size(hashes) >= size, sequence(0, size(hashes) - size, step), NULL)")
     voters = max(WINDOW_STEPS)
     wires = {
         f"vote_{place}": (0, f"coalesce(IF({place} < size, get(hashes, start + {place}), NULL), {-(place % 2)}L)")
         for place in range(voters)
     }
-    rows = texts.withColumn("start", F.explode(starts))
+    carried = F.when(F.col("size") > 0, F.struct(*texts.drop("hashes", "step").columns))
+    starts = F.expr("IF(size(hashes) >= size, sequence(0, size(hashes) - size, step), NULL)")
+    rows = texts.select(carried.alias("carried"), "hashes", "size", F.explode(starts).alias("start"))
+    # Spark gives a projection a Java method of its own only if it reads each input twice. As one method, the
+    # circuit would be too long for the JVM to compile, and run many times slower.
+    passed_on = ["coalesce(carried, carried) AS carried", "start | start AS start"]
     while True:
-        rows = rows.selectExpr(*carried, *(f"{formula} AS {name}" for name, (_, formula) in wires.items()))
+        rows = rows.selectExpr(*passed_on, *(f"{formula} AS {name}" for name, (_, formula) in wires.items()))
         digits = defaultdict(list)
         for name, (digit, _) in wires.items():
             digits[digit].append(name)
@@ -135,7 +138,7 @@ def fingerprint_windows(texts: DataFrame) -> DataFrame:
     enough = "-1L"
     for digit, (name,) in sorted(digits.items()):
         enough = f"({name} {'&' if (voters // 2 + 1) >> digit & 1 else '|'} {enough})"
-    return rows.selectExpr(*carried, f"{enough} AS fingerprint")
+    return rows.selectExpr("carried.*", "start", f"{enough} AS fingerprint")
 
 
 def join_within_radius(windows: DataFrame, known: DataFrame, settings: MatchSettings) -> DataFrame:
@@ -167,7 +170,7 @@ def _adder_layer(digits: dict[int, list[str]]) -> dict[str, tuple[int, str]]:
         if len(digits[digit]) == 2 and all(len(digits[lower]) == 1 for lower in range(digit)):
             outputs += [(digit, " ^ ".join(names)), (digit + 1, " & ".join(names))]
         else:
-            outputs += [(digit, name) for name in names]
+            outputs += [(digit, f"{name} | {name}") for name in names]
     return {f"wire_{number}": output for number, output in enumerate(outputs)}
 
 
