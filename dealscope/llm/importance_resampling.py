@@ -1,9 +1,9 @@
 """Selecting documents that resemble a target corpus.
 
-Two bags of hashed word unigrams and bigrams model the target and the raw text. A document's importance weight
-is the ratio of its probabilities under them, and the k largest log weights plus Gumbel noise are a sample
-without replacement in proportion to the weights (Xie et al., "Data Selection for Language Models via
-Importance Resampling", 2023).
+Two bags of hashed n-grams (words, pairs of words and word endings) model the target and the raw text. A
+document's importance weight is the ratio of its probabilities under them, and the k largest log weights plus
+Gumbel noise are a sample without replacement in proportion to the weights (Xie et al., "Data Selection for
+Language Models via Importance Resampling", 2023).
 """
 
 from __future__ import annotations
@@ -18,20 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, hash_sample, pieces, sum_over_tasks, text_function
-from dealscope.llm.text_arrays import Words, combine, split_words, sum_per_text
+from dealscope.llm.text_arrays import Words, combine, split_words, sum_per_text, text_bytes
 from dealscope.operators.ordering import with_position
 from dealscope.runtime import materialize, scratch_scope
 
-# This share of the target model is the raw model, which bounds what one unseen n-gram can cost a document.
-RAW_SHARE = 0.01
+# A bucket's ratio is trusted by half once the target is expected to hold it this often.
+SMOOTHING = 20
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """The log ratio of target to raw probability per bucket, and the share of the corpus that is like the target."""
+    """What it takes to weigh documents, and to decide how many to draw.
+
+    Attributes:
+        log_ratios: per bucket, the log of its target probability over its raw probability.
+        bad_share: the share of the labels that are bad.
+        bad_examples: the ``doc_id`` of a bounded sample of them.
+    """
 
     log_ratios: Broadcast
-    target_share: float
+    bad_share: float
+    bad_examples: DataFrame
 
     def log_weight(self, text: Column) -> Column:
         """The natural logarithm of a whole text's importance weight; 0 if it is null or has no words."""
@@ -46,13 +53,12 @@ class ImportanceModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 18, max_target_documents: int = 200_000
+    docs: DataFrame, labels: DataFrame, buckets: int = 1 << 18, max_examples: int = 200_000
 ) -> ImportanceModel:
     """Model all ``docs`` as the raw text, and those that ``labels`` gives ``quality`` 1 as the target.
 
-    The target is a sample of at most ``max_target_documents`` labelled ids. The share to keep is that of
-    quality 1 among all labels. Labels with a null id or quality are ignored, and an id with several counts
-    once, with its lowest. Without labels the share is 1; without target text all weights are 1.
+    At most ``max_examples`` good and as many bad ids are sampled. Labels with a null id or quality are ignored,
+    and an id with several counts once, with its lowest. Without target text all weights are 1.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     is_good = F.col("quality") == 1
@@ -65,17 +71,21 @@ def fit_quality_model(
             np.add.at(totals[0], places.ravel(), 1)
             np.add.at(totals[1], places[:, in_target].ravel(), 1)
 
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession) as keep:
         verdicts = materialize(verdicts)
-        share = verdicts.agg(F.coalesce(F.avg(is_good.cast("double")), F.lit(1.0))).first()[0]
-        targets = hash_sample(verdicts.where(is_good), "doc_id", max_target_documents)
+        bad_share = verdicts.agg(F.zeroifnull(F.avg((~is_good).cast("double")))).first()[0]
+        bad_examples = keep(hash_sample(verdicts.where(~is_good), "doc_id", max_examples).select("doc_id"))
+        targets = hash_sample(verdicts.where(is_good), "doc_id", max_examples)
         targets = F.broadcast(targets.select("doc_id", F.lit(True).alias("is_target")))
         raw, target = sum_over_tasks(docs.select("doc_id", "text").join(targets, "doc_id", "left"), count, (2, buckets))
-    return ImportanceModel(docs.sparkSession.sparkContext.broadcast(_log_ratios(raw, target)), share)
+    return ImportanceModel(docs.sparkSession.sparkContext.broadcast(_log_ratios(raw, target)), bad_share, bad_examples)
 
 
 def weigh_and_select(docs: DataFrame, model: ImportanceModel, k: int | None = None, seed: int = 0) -> DataFrame:
-    """Draw ``k`` documents by importance; by default, the model's target share of them.
+    """Draw ``k`` documents by importance.
+
+    By default ``k`` is the number that gets the fewest documents wrong, going by where the model's bad examples
+    rank among them. If none of those is among them, all are drawn.
 
     Returns for every row ``doc_id``, ``log_weight``, ``gumbel_key`` and ``kept``. The noise is a hash of seed,
     id and text, so any partitioning gives the same draw. A null id is drawn like any other. Repeated rows
@@ -96,23 +106,26 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int | None = None, seed
 
 
 def _ngram_buckets(words: Words, buckets: int) -> np.ndarray:
-    """Two rows of buckets: of every word, and of the bigram that it ends.
+    """Three rows of buckets: of every word, of the bigram that it ends, and of its last two bytes.
 
-    All bigrams of a word with itself share a bucket, so stuttering shows whichever word it repeats.
+    All bigrams of a word with itself share a bucket, so stuttering shows whichever word it repeats. Endings
+    show case and punctuation also on words that are too rare to tell anything themselves.
     """
     hashes = words.hashes()
     previous = np.roll(hashes, 1)
     previous[words.offsets[:-1][words.counts > 0]] = 0
     bigrams = np.where(previous == hashes, 0, combine(previous, hashes))
-    return (np.stack([hashes, bigrams]) % buckets).view(np.int64)
+    data, offsets = text_bytes(words.vocabulary)
+    data, ends = np.append(data, np.uint8(0)), offsets[1:]
+    endings = combine(data[ends - 1].astype(np.uint64), data[np.maximum(ends - 2, offsets[:-1])])
+    return (np.stack([hashes, bigrams, endings[words.codes]]) % buckets).view(np.int64)
 
 
 def _log_ratios(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
     """The target's counts are smoothed towards the raw model, so a bucket without evidence is neutral."""
-    raw_model = (raw + 1) / (raw.sum() + len(raw))
-    expected = target.sum() * raw / max(raw.sum(), 1)
-    target_model = raw_model * (target + 1) / (expected + 1)
-    return np.log((1 - RAW_SHARE) * target_model / target_model.sum() / raw_model + RAW_SHARE)
+    raw_model = (raw + 1 / len(raw)) / (raw.sum() + 1)
+    target_model = raw_model * (target + SMOOTHING) / (target.sum() * raw_model + SMOOTHING)
+    return np.log(target_model / target_model.sum() / raw_model).round(9)
 
 
 def _gumbel_noise(seed: int) -> Column:
@@ -128,9 +141,17 @@ def _weigh(docs: DataFrame, model: ImportanceModel, seed: int) -> DataFrame:
 
 def _kth_key(weighed: DataFrame, model: ImportanceModel, k: int | None) -> float:
     """The k-th largest key. It is found by a distributed sort, since k may be most of the corpus."""
-    rows = weighed.count()
-    k = round(model.target_share * rows) if k is None else min(k, rows)
-    if k <= 0:
-        return inf
-    ranked = with_position(weighed.select("gumbel_key"), [F.desc("gumbel_key")])
-    return ranked.where(F.col("position") == k - 1).collect()[0].gumbel_key
+    ranked, rows = with_position(weighed.select("doc_id", "gumbel_key"), [F.desc("gumbel_key")]), weighed.count()
+    k = _best_count(ranked, rows, model) if k is None else min(k, rows)
+    return ranked.where(F.col("position") == k - 1).collect()[0].gumbel_key if k > 0 else inf
+
+
+def _best_count(ranked: DataFrame, rows: int, model: ImportanceModel) -> int:
+    """The cut that keeps the most good documents less bad ones. Each bad example stands for its part of all bad ones.
+
+    Good examples play no part: the target model has seen them, so they rank higher than their like.
+    """
+    examples = ranked.join(F.broadcast(model.bad_examples), "doc_id").groupBy("doc_id").agg(F.min("position"))
+    cuts = np.append(np.sort(examples.toArrow().column(1).to_numpy()), rows)
+    bad_before = np.linspace(0, model.bad_share * rows, len(cuts))
+    return int(cuts[np.argmax(cuts - 2 * bad_before)])
