@@ -9,7 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators.geometry.surfaces import DEPTH
 from dealscope.plans import acquisitions, loading, mesh_jobs, quality, quick_import, runs, views
 from dealscope.plans.monitoring import databases, exchange_rates, hosts
 from dealscope.queries import all_queries
@@ -19,7 +18,7 @@ from dealscope.sources.clustering import cluster_tables
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
 from dealscope.sources.ply import PlyModels
-from dealscope.sources.tables import VentureTables, read_meshes, read_table
+from dealscope.sources.tables import VentureTables, read_meshes
 from dealscope.sources.warehouse import Warehouse
 from dealscope.streaming import rates, rounds, samples
 from dealscope.streaming.feeds import Feed
@@ -145,11 +144,6 @@ def _voxels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return mesh_jobs.mesh_surface_voxels(read_meshes(spark, args.data), args.output, args.seed, args.voxel_size)
 
 
-def _surfaces(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild a triangle surface from every point cloud."""
-    return mesh_jobs.reconstruct_surfaces(read_table(spark, args.data, "cloud_points"), args.output, args.depth)
-
-
 def _tables(spark: SparkSession, args: argparse.Namespace) -> VentureTables:
     if args.data:
         return VentureTables.from_folder(spark, args.data)
@@ -214,5 +208,4 @@ def _parser() -> argparse.ArgumentParser:
     voxels = command(_voxels, "data", "output")
     voxels.add_argument("--seed", type=int, default=0)
     voxels.add_argument("--voxel-size", type=float, help="default: 1/120 of each mesh's diagonal")
-    command(_surfaces, "data", "output").add_argument("--depth", type=int, default=DEPTH)
     return parser

@@ -107,8 +107,3 @@ def voxelize_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_voxels(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 3,000 random cells of every voxel grid, for a light preview."""
     return voxels.sample_voxels(voxelize_clouds(spark, data_dir).drop("n_points"))
-
-
-def reconstruct_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A triangle surface for every point cloud, by Poisson reconstruction."""
-    return mesh_jobs.reconstruct_surfaces(read_table(spark, data_dir, "cloud_points"), scratch_path(spark, "surfaces"))
