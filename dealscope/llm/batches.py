@@ -18,9 +18,14 @@ PIECE_BYTES = 1 << 20
 BLOCK_VALUES = 1 << 14
 
 
-def valid_text(column: str = "text") -> Column:
-    """A text that Python can decode: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+def decodable(texts: pa.Array) -> pa.Array:
+    """Texts that Python can read. Spark lets bytes through that are not UTF-8; they become U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = to_objects(texts.cast(pa.binary()))
+        return pa.array([None if value is None else value.decode(errors="replace") for value in raw], pa.string())
+    return texts
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Batches:
@@ -31,10 +36,11 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
-    """Turn a function on arrays of texts into one on columns."""
+    """Turn a function on arrays of :func:`decodable` texts into one on columns."""
 
     def piece_by_piece(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in _piece_bounds(texts, PIECE_BYTES)])
+        bounds = _piece_bounds(texts, PIECE_BYTES)
+        return pa.concat_arrays([compute(decodable(texts[start:end])) for start, end in bounds])
 
     return F.arrow_udf(piece_by_piece, result_type)
 
@@ -60,7 +66,8 @@ def sum_over_tasks(
 
     schema = "start long, values binary"
     total = np.zeros(shape, dtype)
-    for start, values in rows.mapInArrow(blocks_of_task, schema).groupBy("start").applyInArrow(add_up, schema).collect():
+    blocks = rows.mapInArrow(blocks_of_task, schema).groupBy("start").applyInArrow(add_up, schema)
+    for start, values in blocks.collect():
         total.ravel()[start : start + BLOCK_VALUES] = np.frombuffer(values, dtype)
     return total
 

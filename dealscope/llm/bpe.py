@@ -9,9 +9,9 @@ the shared chunks.
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,15 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dealscope.llm.batches import Batches, pieces, to_objects, valid_text
+from dealscope.llm.batches import Batches, decodable, pieces, to_objects
 from dealscope.llm.text_arrays import offsets_of, text_bytes
 from dealscope.runtime import task_count
 
 ID_BYTES = 4
 MIN_CHUNK_BYTES = 64
 FIRST_REACH = 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD = 48
+WORDS_PER_CALL = 128
 
 # The characters with Unicode's White_Space property.
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -49,8 +50,9 @@ class ChunkSettings:
         mean_bytes: the mean distance between cuts.
         max_shared_chunks, max_shared_bytes: bounds on the chunks whose ids are broadcast, most frequent first.
             Any others are encoded wherever they occur, with the same result.
-        by_word: whether a task may encode new chunks word by word and remember the words. That is right for
-            tokenizers that always split where white space follows a word, and add nothing before a text.
+        by_word: whether workers may encode new chunks word by word and remember the words. That is right for
+            tokenizers that add nothing before a text, and always split where white space follows a word or
+            one of ``.,:;!?`` follows a letter.
     """
 
     mean_bytes: int = 512
@@ -75,14 +77,16 @@ def encode_documents(
     A null or empty text has no tokens. Null and repeated ids pass through. With ``decode``, the column
     ``decoded`` holds the text that the ids stand for.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(encode_shared_chunks(texts, tokenizer, settings))
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+    remembered = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Batches) -> Batches:
-        encoder = ChunkEncoder(tokenizer.value, shared.value, settings.by_word)
+        encoder = ChunkEncoder(tokenizer.value, shared.value, settings.by_word, remembered.value)
         decoder = _Decoder(tokenizer.value) if decode else None
         for batch in pieces(batches):
-            encoded = [encoder.encode_chunks(chunks) for chunks in cut_into_chunks(batch["text"], settings.mean_bytes)]
+            encoded = encoder.encode_texts(cut_into_chunks(batch["text"], settings.mean_bytes))
             offsets = offsets_of([len(ids) // ID_BYTES for ids in encoded]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
             result = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
@@ -134,9 +138,9 @@ def encode_shared_chunks(texts: DataFrame, tokenizer: Broadcast, settings: Chunk
 
     def encode(batches: Batches) -> Batches:
         encoder = ChunkEncoder(tokenizer.value, {}, settings.by_word)
-        for batch in batches:
+        for batch in pieces(batches, "chunk"):
             chunks = to_objects(batch["chunk"])
-            yield pa.record_batch({"digest": list(map(_digest, chunks)), "ids": list(map(encoder.encode, chunks))})
+            yield pa.record_batch({"digest": list(map(_digest, chunks)), "ids": encoder.encode_apart(chunks)})
 
     fetched = texts.select("text").mapInArrow(fetch, "chunk string")
     distinct = fetched.repartition(task_count(texts.sparkSession), "chunk").distinct()
@@ -146,7 +150,7 @@ def encode_shared_chunks(texts: DataFrame, tokenizer: Broadcast, settings: Chunk
 
 def cut_into_chunks(texts: pa.Array, mean_bytes: int) -> list[list[str]]:
     """Cut each text between characters, wherever a hash of the last 16 bytes is small."""
-    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(decodable(texts))
     rolling = _GEAR.take(data)
     for step in (1, 2, 4, 8):
         rolling[step:] += rolling[:-step] << step
@@ -155,31 +159,49 @@ def cut_into_chunks(texts: pa.Array, mean_bytes: int) -> list[list[str]]:
     # A cut too soon after another candidate is dropped, so that a short repeating pattern stays in one piece.
     candidates = np.union1d(cuts, offsets)
     bounds = np.union1d(candidates[1:][np.diff(candidates) >= min(MIN_CHUNK_BYTES, mean_bytes // 2)], offsets)
-    chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-    chunks = to_objects(chunks)
+    chunks = to_objects(_strings(data, bounds))
     return [_one_cut_per_word(chunks[first:last]) for first, last in pairwise(np.searchsorted(bounds, offsets))]
 
 
 class ChunkEncoder:
     """Encodes texts from their chunks. Ids are held as the bytes of 32-bit integers, which splice quickly."""
 
-    def __init__(self, tokenizer: Tokenizer, shared: Mapping[bytes, bytes], by_word: bool):
-        self._shared, self._by_word = shared, by_word
-        self._words = _WordCache(tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, _WORD.findall(text))) if self._by_word else self._words[text]
-
-    def encode_chunks(self, chunks: list[str]) -> bytearray:
-        text, ids, cut = "".join(chunks), bytearray(), 0
-        for chunk in chunks:
-            following = self._shared.get(_digest(chunk)) or self.encode(chunk)
-            if cut:
-                self._join(ids, following, text, cut, cut + len(chunk))
-            else:
-                ids += following
-            cut += len(chunk)
-        return ids
+    def __init__(self, tokenizer: Tokenizer, shared: Mapping[bytes, bytes], by_word: bool, words: dict | None = None):
+        added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
+        added_tokens_stay_whole = len(_word_bounds(*text_bytes(added))) == len(added) + 1
+        self._shared, self._by_word = shared, by_word and added_tokens_stay_whole
+        self._words = _WordCache(tokenizer, {} if words is None else words)
+
+    def encode_texts(self, texts: Sequence[Sequence[str]]) -> list[bytearray]:
+        """The ids of texts that are given as their chunks."""
+        known = {chunk: self._shared.get(_digest(chunk)) for chunks in texts for chunk in chunks}
+        new = [chunk for chunk, ids in known.items() if ids is None]
+        known.update(zip(new, self.encode_apart(new)))
+        encoded = []
+        for chunks in texts:
+            text, ids, cut = "".join(chunks), bytearray(), 0
+            for chunk in chunks:
+                if cut:
+                    self._join(ids, known[chunk], text, cut, cut + len(chunk))
+                else:
+                    ids += known[chunk]
+                cut += len(chunk)
+            encoded.append(ids)
+        return encoded
+
+    def encode_apart(self, chunks: Sequence[str]) -> list[bytes]:
+        """The ids that each chunk has on its own."""
+        if not self._by_word:
+            return self._words.all_of(chunks)
+        data, offsets = text_bytes(pa.array(chunks, pa.string()))
+        bounds = _word_bounds(data, offsets)
+        words = _strings(data, bounds).dictionary_encode()
+        distinct_ids = pa.array(self._words.all_of(to_objects(words.dictionary)), pa.binary())
+        ids, ends = text_bytes(distinct_ids.take(words.indices))
+        return [ids[start:end].tobytes() for start, end in pairwise(ends[np.searchsorted(bounds, offsets)].tolist())]
+
+    def _encode(self, text: str) -> bytes:
+        return b"".join(self._words.all_of(_WORD.findall(text) if self._by_word else [text]))
 
     def _join(self, ids: bytearray, following: bytes, text: str, cut: int, limit: int) -> None:
         """Extend the ``ids`` of ``text[:cut]``, given those of ``text[cut:limit]``, to the ids of ``text[:limit]``."""
@@ -187,7 +209,7 @@ class ChunkEncoder:
         while True:
             start = _next_word_end(text, cut - reach, cut) if reach < cut else 0
             end = _next_word_end(text, cut + reach // 2, limit)
-            tail, head, seam = self.encode(text[start:cut]), self.encode(text[cut:end]), self.encode(text[start:end])
+            tail, head, seam = map(self._encode, (text[start:cut], text[cut:end], text[start:end]))
             left_agrees = start == 0 or (tail and ids.endswith(tail) and seam.startswith(tail[:ID_BYTES]))
             right_agrees = end == limit or (head and following.startswith(head) and seam.endswith(head[-ID_BYTES:]))
             if left_agrees and right_agrees:
@@ -196,18 +218,53 @@ class ChunkEncoder:
             reach *= 2
 
 
-class _WordCache(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-
-    def __missing__(self, text: str) -> bytes:
-        ids = array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(text) <= MAX_CACHED_WORD:
-            self[text] = ids
-        return ids
+class _WordCache:
+    """The ids of any text. Those of short ones are remembered, up to a bounded number."""
+
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
+        # A task has one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._known = tokenizer, known
+        # The tokenizer encodes the texts between such tokens as if each stood alone.
+        self._separators = [
+            (number, token.content)
+            for number, token in tokenizer.get_added_tokens_decoder().items()
+            if not (token.lstrip or token.rstrip or token.single_word or (token.normalized and tokenizer.normalizer))
+        ]
+
+    def all_of(self, texts: Sequence[str]) -> list[bytes]:
+        found = list(map(self._known.get, texts))
+        if None in found:
+            missing = [place for place, ids in enumerate(found) if ids is None]
+            for start in range(0, len(missing), WORDS_PER_CALL):
+                places = missing[start : start + WORDS_PER_CALL]
+                for place, ids in zip(places, self._learn([texts[place] for place in places])):
+                    found[place] = ids
+        return found
+
+    def _learn(self, texts: list[str]) -> list[bytes]:
+        encoded = self._encode_together(texts) or [self._ids(text).tobytes() for text in texts]
+        if len(self._known) >= CACHED_WORDS:
+            # Frequent words tend to be met early, so the later half makes way.
+            for _ in range(CACHED_WORDS // 2):
+                self._known.popitem()
+        self._known.update({text: ids for text, ids in zip(texts, encoded) if len(text) <= MAX_CACHED_WORD})
+        return encoded
+
+    def _encode_together(self, texts: list[str]) -> list[bytes] | None:
+        """One call for many texts costs half as much as a call for each. It fails if one holds the separator."""
+        if len(texts) == 1 or not self._separators:
+            return None
+        separator_id, separator = self._separators[-1]
+        ids = self._ids(separator.join(texts))
+        borders = [-ID_BYTES, *(np.flatnonzero(ids == separator_id) * ID_BYTES).tolist(), ids.nbytes]
+        if len(borders) != len(texts) + 1:
+            return None
+        data = ids.tobytes()
+        return [data[start + ID_BYTES : end] for start, end in pairwise(borders)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
 
 class _Decoder:
@@ -226,6 +283,23 @@ def _digest(chunk: str) -> bytes:
     return xxhash.xxh3_128_digest(chunk.encode())
 
 
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``offsets``, and the places where punctuation follows a letter, or a space what surely is none."""
+    is_space = (data == 32) | (data - 9 < 5)
+    ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+    # All other white space is two bytes that start with C2, or three that start with E1 to E3.
+    doubtful = (data.take(ends - 2, mode="clip") == 0xC2) | (data.take(ends - 3, mode="clip") - 0xE1 < 3)
+    is_bound = np.zeros(len(data) + 1, bool)
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in b".,:;!?"])) + 1
+    is_bound[marks[(data[marks - 1] | 32) - ord("a") < 26]] = True
+    is_bound[ends[~doubtful]] = is_bound[offsets] = True
+    return np.flatnonzero(is_bound)
+
+
 def _next_word_end(text: str, start: int, limit: int) -> int:
     found = _WORD_END.search(text, start, limit)
     return found.start() if found else limit

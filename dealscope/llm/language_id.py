@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.llm.batches import Batches, pieces, sum_over_tasks, text_function, to_objects, valid_text
+from dealscope.llm.batches import Batches, decodable, pieces, sum_over_tasks, text_function, to_objects
 from dealscope.llm.text_arrays import owners, text_bytes, window_starts
 from dealscope.operators.skew import lookup_join
 from dealscope.runtime import materialize
@@ -59,7 +59,8 @@ class TextModel:
         table = self.log_probabilities
 
         def judge(texts: pa.Array) -> pa.Array:
-            buckets, text_of_gram = _trigrams(pa.array(map(html.unescape, to_objects(texts)), pa.string()))
+            plain = pa.array(map(html.unescape, to_objects(texts.fill_null(""))), pa.string())
+            buckets, text_of_gram = _trigrams(plain)
             scores = np.column_stack([np.bincount(text_of_gram, row[buckets], len(texts)) for row in table.value])
             # Every byte is in three trigrams, and must not count three times.
             shares = np.exp((scores - scores.max(axis=1, keepdims=True)) / GRAM)
@@ -73,7 +74,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
 
     Rows with a null or blank language are ignored. If none is left, the model's one language is ``und``.
     """
-    labelled = docs.select(F.lower(F.trim("lang")).alias("lang"), valid_text().alias("text")).where("lang != ''")
+    labelled = docs.select(F.lower(F.trim("lang")).alias("lang"), "text").where("lang != ''")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
@@ -81,7 +82,7 @@ def fit_text_model(docs: DataFrame) -> TextModel:
 
     def count(totals: np.ndarray, batches: Batches) -> None:
         for batch in pieces(batches):
-            buckets, text_of_gram = _trigrams(batch["text"])
+            buckets, text_of_gram = _trigrams(decodable(batch["text"]))
             first_place = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64) << BUCKET_BITS
             np.add.at(totals.ravel(), first_place[text_of_gram] + buckets, 1)
 
@@ -144,7 +145,7 @@ def _gather_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
         "page_id",
         found(F.lower("url"), _HOST).alias("host"),
         F.lower(F.coalesce(*(found(F.col("html"), pattern) for pattern in _DECLARATIONS))).alias("declared_lang"),
-        model.likelihoods(F.regexp_replace(valid_text("html"), _NOT_PROSE, " ")).alias("likelihoods"),
+        model.likelihoods(F.regexp_replace("html", _NOT_PROSE, " ")).alias("likelihoods"),
     )
     decided = F.array_max("likelihoods") > F.array_min("likelihoods")
     # 0 is no declaration, 1 is a language that the model lacks, and the model's own follow.
