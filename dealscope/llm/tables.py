@@ -11,10 +11,17 @@ CORPUS_SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table as it is stored. It may have wider types and more columns than ``CORPUS_SCHEMAS`` lists."""
+    """Scan a table as it is stored. It may have wider types and more columns than ``CORPUS_SCHEMAS`` lists.
+
+    Unless the session has chosen a size, texts go to Python workers in batches of 4 MB from here on. Spark's
+    64 MB, several times over per task, would take more memory outside the heap than the operators themselves.
+    """
     if name not in CORPUS_SCHEMAS:
         raise ValueError(f"{name!r} is none of the corpus tables {sorted(CORPUS_SCHEMAS)}")
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
