@@ -13,10 +13,9 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
 from typing import TypeVar
 
-from pyspark import SparkContext, cloudpickle, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.sources.files import OwnFolder
@@ -28,6 +27,7 @@ MAX_CONCURRENT_ACTIONS = 12
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 _local_folder: str | None = None
 
 
@@ -105,19 +105,19 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope_folder.get() or _application_folder(spark.sparkContext, shared_folder(spark))
-
-
-@cache
-def _application_folder(context: SparkContext, parent: str) -> str:
-    folder = OwnFolder(context, parent, context.applicationId)
-    folder.remove_at_exit()
-    return folder.path
+    if scope := _scope_folder.get():
+        return scope
+    place = shared_folder(spark), spark.sparkContext.applicationId
+    if place not in _application_folders:
+        folder = OwnFolder(spark, *place)
+        folder.remove_at_exit()
+        _application_folders[place] = folder.path
+    return _application_folders[place]
 
 
 @contextmanager

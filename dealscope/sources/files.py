@@ -1,23 +1,34 @@
-"""Folder operations on any file system that Spark can reach."""
+"""Folder operations on any file system that Spark can reach.
+
+The library removes only what the running process made itself: its scratch folders, and old copies of results
+that it published and that nobody has touched since.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Readers skip names that start with an underscore.
 REPLACED = "_replaced"
+KEEP_REPLACED_SETTING = "spark.dealscope.keepReplaced"
+DEFAULT_KEEP_REPLACED = 3
+
+# What this process has published, by address, with the state in which it left it.
+_published: dict[str, tuple[int, ...]] = {}
+_own_copies: dict[tuple[str, str], deque[OwnFolder]] = defaultdict(deque)
 
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
-    def __init__(self, spark: SparkSession | SparkContext, path: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,38 +46,75 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in order; none if the folder is not there."""
-        if not self.contains(""):
+    def names(self, within: str = "") -> list[str]:
+        """The names of the folder's entries, or a subfolder's, in order; none if it is not there."""
+        if not self.contains(within):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path(self.path)))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path(self / within)))
+
+    def size(self, name: str) -> int:
+        """The bytes in all files of an entry."""
+        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def rename(self, old: str, new: str) -> None:
         """Move an entry to an unused name. This is atomic on HDFS, ADLS and POSIX file systems."""
         source, target = self._hadoop_path(self / old), self._hadoop_path(self / new)
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"cannot move {self / old} to {self / new}")
+        if state := _published.pop(f"{self.uri}/{old}", None):
+            _published[f"{self.uri}/{new}"] = state
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give its lasting name to an entry that this process has just written."""
+        self.rename(draft, name)
+        _published[f"{self.uri}/{name}"] = self._state(name)
 
     @contextmanager
     def publishing(self, name: str, replace: bool = False) -> Iterator[str]:
         """Give a hidden path to write to, which becomes the entry ``name`` if the block ends without an error.
 
-        With ``replace``, an entry of that name makes way and is kept under ``_replaced``. So a failed write
-        leaves the last result in place, and a mistaken output path destroys nothing.
+        With ``replace``, an entry of that name makes way, as in :meth:`retire`. So a failed write leaves the
+        last result in place, and a mistaken output path destroys nothing.
         """
-        token = uuid.uuid4().hex
-        yield self / f"_draft-{token}"
+        draft = f"_draft-{uuid.uuid4().hex}"
+        yield self / draft
         if replace and self.contains(name):
-            self.create(f"{REPLACED}/{token}")
-            self.rename(name, f"{REPLACED}/{token}/{name}")
-        self.rename(f"_draft-{token}", name)
+            self.retire([name], name)
+        self.publish(draft, name)
+
+    def retire(self, names: Sequence[str], series: str) -> None:
+        """Move entries out of their readers' sight, into a new folder under ``_replaced``.
+
+        Of a ``series`` of such folders that hold this process's own work, only as many are kept as the setting
+        ``spark.dealscope.keepReplaced`` says. Whatever anyone else or an earlier run wrote stays there.
+        """
+        own = [name for name in names if _published.pop(f"{self.uri}/{name}", None) == self._state(name)]
+        if foreign := [name for name in names if name not in own]:
+            self._set_aside(foreign)
+        if own:
+            copies = _own_copies[self.uri, series]
+            copies.append(self._set_aside(own))
+            while len(copies) > max(0, int(self._spark.conf.get(KEEP_REPLACED_SETTING, str(DEFAULT_KEEP_REPLACED)))):
+                copies.popleft().remove()
+
+    def _set_aside(self, names: Sequence[str]) -> OwnFolder:
+        copy = OwnFolder(self._spark, self / REPLACED, "copy")
+        for name in names:
+            self.rename(name, f"{REPLACED}/{copy.name}/{name}")
+        return copy
+
+    def _state(self, name: str) -> tuple[int, ...]:
+        path = self._hadoop_path(self / name)
+        content = self._system.getContentSummary(path)
+        return self._system.getFileStatus(path).getModificationTime(), content.getFileCount(), content.getLength()
 
 
 class OwnFolder(Folder):
     """A new folder with a random name. It is the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession | SparkContext, parent: str, purpose: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.create()
 
     def remove(self) -> None:

@@ -20,9 +20,16 @@ from dealscope.sources.tables import TABLE_SCHEMAS
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The Parquet files in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*.parquet"))
+
+
 def write_rows(path: Path, schema: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))), path)
 

@@ -1,8 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from dealscope import runtime
+from dealscope.sources.files import KEEP_REPLACED_SETTING, Folder
+from tests.support import scratch_tables
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -21,3 +24,33 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert runtime.map_concurrently(spark, lambda size: spark.range(size).count(), [30, 1, 2]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.map_concurrently(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
+    foreign = Path(runtime.shared_folder(spark), "notes.txt")
+    foreign.write_text("not the library's")
+    earlier, before = runtime.materialize(spark.range(2)), scratch_tables(spark)
+    with pytest.raises(ZeroDivisionError), runtime.scratch_scope(spark) as keep:
+        tables = runtime.map_concurrently(spark, runtime.materialize, [spark.range(3), spark.range(4)])
+        kept = keep(tables[0].union(tables[1]).coalesce(1))
+        raise ZeroDivisionError
+    assert len(scratch_tables(spark) - before) == 1
+    assert (earlier.count(), kept.count(), foreign.exists()) == (2, 7, True)
+
+
+def test_only_untouched_results_of_this_run_expire(spark, tmp_path):
+    def publish(text):
+        with Folder(session, tmp_path).publishing("report", replace=True) as path:
+            Path(path).mkdir()
+            Path(path, "rows.txt").write_text(text)
+
+    session = spark.newSession()
+    session.conf.set(KEEP_REPLACED_SETTING, "2")
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "rows.txt").write_text("there before")
+    publish("annotated")
+    (tmp_path / "report" / "remark.txt").write_text("remark")
+    for number in range(6):
+        publish(str(number))
+    replaced = {file.read_text() for file in tmp_path.glob("_replaced/*/report/*")}
+    assert replaced == {"there before", "annotated", "remark", "3", "4"}
