@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.operators.skew import sized
+from dealscope.operators.skew import fits_broadcast, sized
 from dealscope.runtime import checkpoint
 
 Order = Sequence[Column | str]
@@ -74,13 +74,14 @@ def number_slices(sliced: DataFrame, within: Sequence[str], name: str) -> DataFr
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
         .select(*within, "_slice", (earlier - F.col("_first")).alias("_offset"))
     )
-    # Without groups there is one offset per slice. With them, their number has to be checked.
-    offsets = sized(offsets) if within else F.broadcast(offsets)
     numbered = _join_slices(sliced, offsets, within).withColumn(name, F.col("_offset") + F.col("_row"))
     return numbered.drop("_slice", "_row", "_offset")
 
 
 def _join_slices(sliced: DataFrame, offsets: DataFrame, within: Sequence[str]) -> DataFrame:
+    # Without groups there is one offset per slice. With them, their number has to be checked.
+    offsets = sized(offsets) if within else offsets
+    offsets = offsets.hint("broadcast" if not within or fits_broadcast(offsets) else "merge")
     names = {key: f"_of_{key}" for key in (*within, "_slice")}
     same = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in names.items()])
     return sliced.join(offsets.withColumnsRenamed(names), same).drop(*names.values())

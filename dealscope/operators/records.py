@@ -12,7 +12,7 @@ from dealscope.functions.dates import UNKNOWN_DATE
 from dealscope.functions.values import parse_sql
 from dealscope.operators.matching import Match
 from dealscope.operators.ordering import top_k_per_group
-from dealscope.operators.skew import lookup_join
+from dealscope.operators.skew import HotKeys, Lookup, lookup_join, sized
 from dealscope.schemas import LAYOUTS, OBJECTS, Layout
 
 # Why a record is refused. It is given the first reason that applies.
@@ -20,7 +20,8 @@ MALFORMED_REASONS = ("unknown_file", "quoting", "field_count", "bad_value")
 ORPHANED = "orphaned"
 DUPLICATE = "duplicate"
 
-KnownKeys = Mapping[Layout, DataFrame]
+# For each parent table, the :func:`key_lookup` of its :func:`referable_keys`.
+KnownKeys = Mapping[Layout, Lookup]
 
 REFUSAL_SCHEMA = (
     "record_no bigint, file_name string, reason string, column_name string, bad_value string, csv_text string"
@@ -63,21 +64,25 @@ def malformed_records(records: DataFrame) -> DataFrame:
 def refused_records(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> DataFrame:
     """The parsed records that a table does not take, each with its reason.
 
-    Args:
-        stored: the table's rows so far. They win over any record with the same key.
-        known: the :func:`referable_keys` of each of the table's parents.
-
-    Only keys and record numbers pass through the checks; the wide rows are joined to the outcome once.
+    The rows in ``stored`` win over any record with the same key. Only keys and record numbers pass through
+    the checks, and each record once; the wide rows are joined to the outcome at the end.
     """
-    linked, accepted = _checks(parsed, layout, stored, known)
-    outcome = _refuse_others(parsed, linked, ORPHANED) if layout.parents else parsed
-    outcome = _refuse_others(outcome, accepted, DUPLICATE) if layout.key else outcome
-    return outcome.where("reason IS NOT NULL").selectExpr(*_REFUSAL_COLUMNS)
+    if layout.parents or layout.key:
+        outcome = _undisplaced(parsed, layout, stored, known).select("record_no", "orphaned")
+        verdict = f"CASE WHEN orphaned THEN '{ORPHANED}' WHEN orphaned IS NULL THEN '{DUPLICATE}' END"
+        parsed = parsed.join(outcome, "record_no", "left").withColumn("reason", F.expr(f"coalesce(reason, {verdict})"))
+    return parsed.where("reason IS NOT NULL").selectExpr(*_REFUSAL_COLUMNS)
 
 
 def accepted_records(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> DataFrame:
-    """The parsed records that :func:`refused_records` does not list."""
-    return _checks(parsed, layout, stored, known)[1]
+    """The :func:`deciding_columns` of the parsed records that :func:`refused_records` does not list."""
+    return _undisplaced(parsed, layout, stored, known).where("NOT orphaned").drop("orphaned")
+
+
+def deciding_columns(layout: Layout) -> list[str]:
+    """The columns of a parsed record on which its own fate, and that of the records referring to it, depend."""
+    wanted = ["record_no", "reason", "id", layout.key, layout.version, *layout.checked_references]
+    return [column for column in dict.fromkeys(wanted) if column]
 
 
 def referable_keys(rows: DataFrame, layout: Layout, match: Match = Match.EITHER) -> DataFrame:
@@ -85,30 +90,35 @@ def referable_keys(rows: DataFrame, layout: Layout, match: Match = Match.EITHER)
     return (match.keyed(rows) if layout == OBJECTS else rows.select(layout.key)).distinct()
 
 
-def _checks(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> tuple[DataFrame, DataFrame]:
-    """The well-formed records whose references are known, and those of them that also bring a new key."""
-    linked = well_formed = parsed.where("reason IS NULL")
+def key_lookup(keys: DataFrame) -> Lookup:
+    """Distinct keys, measured once for all the checks against them."""
+    return Lookup.of(sized(keys).withColumn("found", F.lit(True)))
+
+
+def _undisplaced(parsed: DataFrame, layout: Layout, stored: DataFrame, known: KnownKeys) -> DataFrame:
+    """The well-formed records that are no duplicates, each marked as ``orphaned`` or not."""
+    well_formed = parsed.select(*deciding_columns(layout)).where("reason IS NULL")
+
+    def with_found(rows: DataFrame, keys: Lookup, column: str) -> DataFrame:
+        return lookup_join(rows, keys.renamed(column, "found"), [column], "left", HotKeys(well_formed.select(column)))
+
+    marked = well_formed.withColumn("orphaned", F.lit(False))
     for column, parent in layout.checked_references.items():
-        linked = lookup_join(linked, known[parent].toDF(column), [column], "left_semi", key_source=well_formed)
+        marked = with_found(marked, known[parent], column)
+        marked = marked.withColumn("orphaned", F.expr("orphaned OR found IS NULL")).drop("found")
     if not layout.key:
-        return linked, linked
-    stored_keys = stored.select(layout.key).distinct()
-    return linked, lookup_join(_winners(linked, layout), stored_keys, [layout.key], "left_anti", key_source=well_formed)
+        return marked
+    winners = with_found(_winners(marked, layout), key_lookup(stored.select(layout.key).distinct()), layout.key)
+    return winners.where("orphaned OR found IS NULL").drop("found")
 
 
 def _winners(records: DataFrame, layout: Layout) -> DataFrame:
-    """The record that wins each key."""
+    """The record that wins each key. Orphans do not compete, and neither do null keys unless they have versions."""
     if layout.version:
-        version = F.coalesce(layout.version, F.lit(UNKNOWN_DATE).cast("timestamp_ntz"))
-        return top_k_per_group(records, [layout.key], [version.desc(), "record_no"], 1)
-    # Null keys never conflict, so each is a group of its own.
-    keyless = F.when(F.col(layout.key).isNull(), F.col("record_no"))
-    return top_k_per_group(records, [layout.key, keyless], ["record_no"], 1)
-
-
-def _refuse_others(records: DataFrame, passed: DataFrame, reason: str) -> DataFrame:
-    marked = records.join(passed.selectExpr("record_no", "true AS passed"), "record_no", "left")
-    return marked.withColumn("reason", F.expr(f"coalesce(reason, IF(passed, NULL, '{reason}'))")).drop("passed")
+        order, alone = [F.coalesce(layout.version, F.lit(UNKNOWN_DATE).cast("timestamp_ntz")).desc()], F.col("orphaned")
+    else:
+        order, alone = [], F.col("orphaned") | F.col(layout.key).isNull()
+    return top_k_per_group(records, [layout.key, F.when(alone, F.col("record_no"))], [*order, "record_no"], 1)
 
 
 def _with_reason(located: DataFrame) -> DataFrame:

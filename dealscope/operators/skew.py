@@ -1,11 +1,18 @@
-"""Joins and expansions that stay balanced when one key holds a large share of the rows."""
+"""Joins and expansions that stay balanced when one key holds a large share of the rows.
+
+Spark's size estimate scales compressed file bytes by nominal column widths and overlooks ``explode``, so it can
+be too low by any factor. Here it only decides what is worth measuring. Nothing is broadcast unmeasured.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from dealscope.runtime import materialize, task_count
 
@@ -13,62 +20,83 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
+# A frame whose estimate exceeds the broadcast threshold by more than this factor counts as large, unmeasured.
+MEASURED_UP_TO = 20
+
+
+class Lookup(NamedTuple):
+    """A table with few rows per key, and whether it was measured to be ``small`` enough to broadcast."""
+
+    table: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Lookup:
+        return cls(table, fits_broadcast(table))
+
+    def renamed(self, *names: str) -> Lookup:
+        return self._replace(table=self.table.toDF(*names))
+
+
+class HotKeys:
+    """The frequent rows of a frame of key columns. They are counted once, when a join first needs them."""
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+
+    @cached_property
+    def are_few(self) -> bool:
+        """Whether all the keys, hot or not, can be broadcast."""
+        return fits_broadcast(self.keys)
+
+    @cached_property
+    def salts(self) -> DataFrame | None:
+        """Each hot key, and into how many parts to split it; None if no key is hot."""
+        columns = self.keys.columns
+        frequent = self.keys.groupBy(*columns).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
+        parts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int").alias("_salts")
+        hottest = materialize(frequent.orderBy(F.desc("_rows"), *columns).limit(MAX_HOT_KEYS).select(*columns, parts))
+        return None if hottest.isEmpty() else hottest
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the rows, counted and measured, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(table) > MEASURED_UP_TO * limit:
+        return False
+    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+    rows: DataFrame, table: DataFrame | Lookup, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
-    A side that passes the size check is broadcast. If both are large, each hot key is split over salts
-    in proportion to its rows, and only the table's rows for those keys are copied.
+    A small table is broadcast, and a few keys first cut a large one down. If both sides are large, each hot
+    key is split over salts in proportion to its rows, and only the table's rows for those keys are copied.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
-        key_source: a frame that holds every key of ``rows`` and is cheaper to count them in.
+        hot: covers every key of ``rows``. Give it if several joins share it, or a cheaper frame has the keys.
     """
     keys = list(keys)
-    if fits_broadcast(table):
+    table, small = table if isinstance(table, Lookup) else Lookup.of(table)
+    if small:
         return rows.join(F.broadcast(table), keys, how)
-    counted = (rows if key_source is None else key_source).select(*keys)
-    if not fits_broadcast(counted):
-        return _salted_join(rows, table, counted, how)
-    # Only an inner join can broadcast its left side. The others would shuffle the whole table for a few rows.
-    return rows.join(table if how == "inner" else table.join(F.broadcast(counted), keys, "left_semi"), keys, how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, counted: DataFrame, how: str) -> DataFrame:
-    keys = counted.columns
-    hot = F.broadcast(_hot_keys(counted))
-    salts = F.coalesce("_salts", F.lit(1))
-    unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    # Salting by input partition also splits identical rows, and a retried task sends its rows the same way.
-    salt = F.spark_partition_id() % F.when(unmatchable, MAX_SALTS).otherwise(salts)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    frequent = keys.groupBy(*keys.columns).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hottest = frequent.orderBy(F.desc("_rows"), *keys.columns).limit(MAX_HOT_KEYS)
-    return hottest.select(*keys.columns, salts.alias("_salts"))
+    hot = hot or HotKeys(rows.select(*keys))
+    if hot.are_few:
+        table = table.join(F.broadcast(hot.keys.toDF(*keys)), keys, "left_semi")
+    elif hot.salts is not None:
+        return _salted_join(rows, table, hot.salts.toDF(*keys, "_salts"), how)
+    # The hint keeps the planner from broadcasting either side on its estimate.
+    return rows.join(table.hint("merge"), keys, how)
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """``table`` with a size that :func:`lookup_join` can trust.
-
-    The optimizer takes an aggregate to be about as large as its input, so one that seems too large
-    to broadcast is written out and measured.
-    """
-    return table if fits_broadcast(table) else materialize(table)
+    """``table`` in a form that is cheap to measure: an aggregate of a large input is written out first."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table if _estimated_bytes(table) <= limit else materialize(table)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -79,15 +107,44 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup_join(rows, sized(rows.groupBy(*keys).agg(*aggregates)), keys)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Emit each row as often as its ``times`` column says, sharing large counts among tasks."""
+def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Emit each row as often as its ``times`` column says, sharing large counts among tasks.
+
+    With ``number``, a column of that name counts each row's copies from 0.
+    """
     columns = [column for column in rows.columns if column != times]
     chunks = rows.where(F.col(times) > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(ROWS_PER_SALT)))
     )
-    chunk_size = F.least(F.col(times) - F.col("_done"), F.lit(ROWS_PER_SALT))
+    copies = F.sequence("_done", F.least(F.col("_done") + ROWS_PER_SALT, times) - 1)
     return (
         chunks.repartition(task_count(rows.sparkSession), *columns, "_done")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*columns)
+        .select(*columns, F.explode(copies).alias(number or "_copy"))
+        .drop("_copy")
     )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str) -> DataFrame:
+    keys, salts = hot.columns[:-1], F.coalesce("_salts", F.lit(1))
+    unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    # Rows take the salts in turn, which splits even identical rows that arrive in one partition. Sorting them
+    # by their content first makes a retried task deal them the same way.
+    content = [F.to_json(name) if "map<" in kind else F.col(name) for name, kind in rows.dtypes]
+    in_order = rows.join(F.broadcast(hot), keys, "left").sortWithinPartitions(F.xxhash64(*keys), *content)
+    turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 33)
+    salted = in_order.withColumn("_salt", (turn % F.when(unmatchable, MAX_SALTS).otherwise(salts)).cast("int"))
+    copies = table.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"8 + zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        # No nested value takes over 16 bytes for each character of its JSON.
+        return f"8 + 16L * zeroifnull(octet_length(to_json(`{field.name}`)))"
+    return "24" if field.dataType.typeName() == "decimal" else "8"

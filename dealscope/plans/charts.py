@@ -26,22 +26,22 @@ LARGEST_BUBBLE = 120
 CHART_PERCENTILES = (5, 50, 95, 98)
 
 
-def deals_by_investor_type(db: VentureTables) -> DataFrame:
+def deals_by_investor_type(db: VentureTables, match: Match = Match.ID) -> DataFrame:
     """Investments in known rounds per type of investor, and each type's share of them."""
-    deals = db.investments.select("funding_round_id", Match.ID.reference_key("investor_object_id"))
+    deals = db.investments.select("funding_round_id", match.reference_key("investor_object_id"))
     investor_type = first_non_blank("entity_type", otherwise=F.lit("Unknown")).alias("investor_type")
     types = (
         Tally.of(db.funding_rounds, "funding_round_id", amount="raised_amount_usd")
         .credit(deals, "funding_round_id")
-        .credit(Match.ID.keyed(db.objects, investor_type), OBJECT_KEY)
+        .credit(match.keyed(db.objects, investor_type), OBJECT_KEY)
         .by("investor_type")
     )
     return statistics.share_of_total(types.select("investor_type", deals="pairs"), "deals")
 
 
-def top_buyers(db: VentureTables, k: int = 10) -> DataFrame:
-    """The buyers with the most acquisitions, matching both parties on exact prefixed ids."""
-    return reports.rank_buyers(db, _display_name(), Match.ID, k).select("buyer", "deals")
+def top_buyers(db: VentureTables, k: int = 10, match: Match = Match.ID) -> DataFrame:
+    """The buyers with the most acquisitions, by default matching both parties on exact prefixed ids."""
+    return reports.rank_buyers(db, _display_name(), match, k).select("buyer", "deals")
 
 
 def top_countries_raised(
@@ -50,40 +50,48 @@ def top_countries_raised(
     end: date = date(2015, 12, 31),
     k: int = 10,
     per_investor: bool = True,
+    match: Match = Match.EITHER,
 ) -> DataFrame:
     """The countries that raised most in rounds with investors. A country with no known amount comes first.
 
     With ``per_investor``, a round counts once for each of its investments.
     """
     rounds = db.funding_rounds.where(F.col("funded_at").between(start, end))
-    countries = _backed(db, rounds, per_investor).credit(_countries(db), OBJECT_KEY).by("country")
+    countries = _backed(db, rounds, per_investor, match).credit(_countries(db, match), OBJECT_KEY).by("country")
     return top_k(countries.select("country", raised_usd="total"), [F.desc_nulls_first("raised_usd"), "country"], k)
 
 
-def top_investors_by_year(db: VentureTables, k: int = 5) -> DataFrame:
+def top_investors_by_year(db: VentureTables, k: int = 5, match: Match = Match.ID) -> DataFrame:
     """Yearly money raised in the rounds of the busiest investors.
 
     The ``k`` ids are picked before they are looked up, so fewer remain if some are not stored.
     """
-    years = checkpoint(reports.investor_years(db.funding_rounds, db.investments, F.col("investor_object_id")).frame)
+    investor = match.reference_key("investor_object_id")
+    years = checkpoint(reports.investor_years(db.funding_rounds, db.investments, investor).frame)
     deals = Tally(years).by("investor_id").frame
-    busiest = top_k(deals, [F.desc("pairs"), F.asc_nulls_last("investor_id")], k).select("investor_id")
-    # Both broadcasts hold at most k rows, since object ids are unique.
-    named = _investors(db).join(F.broadcast(busiest), "investor_id")
-    lines = Tally(years.join(F.broadcast(named), "investor_id")).by("year", "investor")
+    busiest = F.broadcast(top_k(deals, [F.desc("pairs"), F.asc_nulls_last("investor_id")], k).select("investor_id"))
+    named = match.keyed(db.objects, _display_name().alias("investor"), name="investor_id")
+    # The k investors have one row per calendar year.
+    lines = Tally(named.join(F.broadcast(years.join(busiest, "investor_id")), "investor_id")).by("year", "investor")
     return lines.select("year", "investor", raised_usd="total")
 
 
-def investor_raised_series(db: VentureTables) -> DataFrame:
+def investor_raised_series(db: VentureTables, match: Match = Match.ID) -> DataFrame:
     """For every stored investor, the years in which they invested and the money those rounds raised."""
     rounds = db.funding_rounds.where("funded_at IS NOT NULL AND raised_amount_usd IS NOT NULL")
-    yearly = reports.investor_years(rounds, db.investments, F.col("investor_object_id"))
-    points = yearly.select("investor_id", years="year", raised_usd="total")
-    return _investors(db).join(statistics.series_by_key(points, ["investor_id"], "years", "raised_usd"), "investor_id")
+    yearly = reports.investor_years(rounds, db.investments, match.reference_key("investor_object_id"))
+    investors = match.keyed(db.objects, "id", _display_name().alias("investor"), name="investor_id")
+    totals = Tally(investors.join(yearly.frame, "investor_id")).by("id", "investor", "year")
+    points = totals.select("investor", investor_id="id", years="year", raised_usd="total")
+    return statistics.series_by_key(points, ["investor_id", "investor"], "years", "raised_usd")
 
 
 def round_amount_counts(
-    db: VentureTables, type_pattern: str = "series_a", country: str = "USA", per_investor: bool = True
+    db: VentureTables,
+    type_pattern: str = "series_a",
+    country: str = "USA",
+    per_investor: bool = True,
+    match: Match = Match.EITHER,
 ) -> DataFrame:
     """How often (``rounds``) each positive amount occurs among one country's rounds with investors.
 
@@ -91,14 +99,14 @@ def round_amount_counts(
     With ``per_investor``, an amount counts once for each investment in its round.
     """
     rounds = db.funding_rounds.where(F.col("funding_round_type").ilike(type_pattern)).where("raised_amount_usd > 0")
-    companies = Match.EITHER.keyed(db.objects.where(F.col("country_code") == country))
-    amounts = _backed(db, rounds, per_investor, "raised_amount_usd").times(companies, OBJECT_KEY)
+    companies = match.keyed(db.objects.where(F.col("country_code") == country))
+    amounts = _backed(db, rounds, per_investor, match, "raised_amount_usd").times(companies, OBJECT_KEY)
     return amounts.by("raised_amount_usd").select("raised_amount_usd", rounds="pairs")
 
 
-def series_a_amounts(db: VentureTables) -> DataFrame:
+def series_a_amounts(db: VentureTables, match: Match = Match.EITHER) -> DataFrame:
     """The amounts of Series A rounds in the USA, one row per investment."""
-    return repeat_rows(round_amount_counts(db), "rounds")
+    return repeat_rows(round_amount_counts(db, match=match), "rounds")
 
 
 def amount_histogram(amounts: DataFrame, weight: str | None = None, bins: int = 30) -> DataFrame:
@@ -106,9 +114,9 @@ def amount_histogram(amounts: DataFrame, weight: str | None = None, bins: int =
     return statistics.histogram(amounts, "raised_amount_usd", bins, weight).withColumnRenamed("count", "rounds")
 
 
-def series_a_histogram(db: VentureTables) -> DataFrame:
+def series_a_histogram(db: VentureTables, match: Match = Match.EITHER) -> DataFrame:
     """A histogram of :func:`series_a_amounts`, made from their counts without listing them."""
-    return amount_histogram(checkpoint(round_amount_counts(db)), "rounds")
+    return amount_histogram(checkpoint(round_amount_counts(db, match=match)), "rounds")
 
 
 def round_amount_quantiles(db: VentureTables) -> DataFrame:
@@ -120,11 +128,14 @@ def round_amount_quantiles(db: VentureTables) -> DataFrame:
     return statistics.sketched_percentiles(amounts, ["scope", "funding_round_type"], "amount", CHART_PERCENTILES)
 
 
-def funding_vs_acquisitions(db: VentureTables) -> DataFrame:
-    """Each object with positive total funding, and how often a known buyer acquired it."""
-    companies = Match.EITHER.keyed(db.objects, F.col("id").alias("company_id"), _display_name().alias("company_name"))
+def funding_vs_acquisitions(db: VentureTables, match: Match = Match.EITHER) -> DataFrame:
+    """Each object with positive total funding, and how often a known buyer acquired it.
+
+    ``match`` applies to the rounds. Both parties of an acquisition go by their exact ids.
+    """
+    companies = match.keyed(db.objects, F.col("id").alias("company_id"), _display_name().alias("company_name"))
     funded = (
-        Tally.of(db.funding_rounds, Match.EITHER.reference_key("object_id"), amount="raised_amount_usd")
+        Tally.of(db.funding_rounds, match.reference_key("object_id"), amount="raised_amount_usd")
         .credit(companies, OBJECT_KEY)
         .by("company_id", "company_name")
         .select("company_id", "company_name", total_raised="total")
@@ -137,20 +148,20 @@ def funding_vs_acquisitions(db: VentureTables) -> DataFrame:
     )
 
 
-def funding_color_scale(db: VentureTables) -> DataFrame:
+def funding_color_scale(db: VentureTables, match: Match = Match.EITHER) -> DataFrame:
     """Where each number of :func:`funding_vs_acquisitions` lies between its column's extremes."""
-    sheet = checkpoint(funding_vs_acquisitions(db).drop("company_name"))
+    sheet = checkpoint(funding_vs_acquisitions(db, match).drop("company_name"))
     return statistics.colour_scale(sheet, ["company_id"], ["total_raised", "acquisitions_as_target"])
 
 
-def top_countries_per_year(db: VentureTables, since: int = 2005, k: int = 10) -> DataFrame:
+def top_countries_per_year(db: VentureTables, since: int = 2005, k: int = 10, match: Match = Match.EITHER) -> DataFrame:
     """Each year's countries with the most money raised, counting only rounds with a positive amount."""
     rounds = db.funding_rounds.where((F.col("funded_at") >= date(since, 1, 1)) & (F.col("raised_amount_usd") > 0))
-    groups = Match.EITHER.reference_key("object_id"), F.year("funded_at").alias("year")
+    groups = match.reference_key("object_id"), F.year("funded_at").alias("year")
     mean = mean_amount(F.col("total"), F.col("pairs"))
     countries = (
         Tally.of(rounds, *groups, amount="raised_amount_usd")
-        .credit(_countries(db), OBJECT_KEY, "year")
+        .credit(_countries(db, match), OBJECT_KEY, "year")
         .by("year", "country")
         .select("year", "country", deals="pairs", raised_usd="total", avg_raised=mean)
     )
@@ -189,17 +200,11 @@ def _display_name() -> Column:
     return first_non_blank("name", otherwise="id")
 
 
-def _investors(db: VentureTables) -> DataFrame:
-    return db.objects.select(F.col("id").alias("investor_id"), _display_name().alias("investor"))
+def _countries(db: VentureTables, match: Match) -> DataFrame:
+    return match.keyed(db.objects, first_non_blank("country_code", otherwise=F.lit("UNK")).alias("country"))
 
 
-def _countries(db: VentureTables) -> DataFrame:
-    return Match.EITHER.keyed(db.objects, first_non_blank("country_code", otherwise=F.lit("UNK")).alias("country"))
-
-
-def _backed(db: VentureTables, rounds: DataFrame, per_investor: bool, *groups: str) -> Tally:
+def _backed(db: VentureTables, rounds: DataFrame, per_investor: bool, match: Match, *groups: str) -> Tally:
     """The rounds that have investments, keyed by their object."""
-    tally = Tally.of(
-        rounds, "funding_round_id", Match.EITHER.reference_key("object_id"), *groups, amount="raised_amount_usd"
-    )
+    tally = Tally.of(rounds, "funding_round_id", match.reference_key("object_id"), *groups, amount="raised_amount_usd")
     return (tally.times if per_investor else tally.having)(db.investments, "funding_round_id")

@@ -18,8 +18,7 @@ from dealscope.operators import records
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.operators.matching import Match
 from dealscope.operators.records import KnownKeys
-from dealscope.operators.skew import sized
-from dealscope.runtime import map_concurrently, materialize, scratch_path
+from dealscope.runtime import map_concurrently, materialize, scratch_path, scratch_scope
 from dealscope.schemas import FILE_NAMES, LAYOUTS, LOAD_TIERS, REPORTED_LAYOUTS, Layout
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.exports import write_dataset
@@ -36,9 +35,9 @@ def load_folder(
     spark: SparkSession, folder: str, schema: str, delivery: str, strict: bool = False, location: str | None = None
 ) -> DataFrame:
     """Load a folder of the eleven CSV files into a catalog schema, which is created if absent."""
-    files = CsvFiles.from_folder(spark, folder)
     load = load_delivery_strict if strict else load_delivery
-    return load(files, Warehouse.for_schema(spark, schema, location), delivery)
+    with scratch_scope(spark):
+        return load(CsvFiles.from_folder(spark, folder), Warehouse.for_schema(spark, schema, location), delivery)
 
 
 def load_delivery(files: CsvFiles, warehouse: Warehouse, delivery: str, match: Match = Match.EITHER) -> DataFrame:
@@ -88,22 +87,32 @@ def load_tables(
 
 
 def _load_tier(files: CsvFiles, warehouse: Warehouse, delivery: str, layouts: list[Layout], match: Match) -> None:
-    parents = {parent for layout in layouts for parent in layout.parents}
-    known = {parent: sized(records.referable_keys(warehouse.table(parent).read(), parent, match)) for parent in parents}
-
     def load(layout: Layout) -> None:
-        merge_records(files.of(layout.file_name), layout, warehouse.table(layout), delivery, known)
+        table = warehouse.table(layout)
+        with scratch_scope(warehouse.spark):
+            parsed = materialize(records.parse_records(files.of(layout.file_name), layout))
+            merge_records(parsed, layout, table, delivery, table.read(), known)
         warehouse.refresh(layout)
         log.info("delivery %s: committed %s", delivery, layout.name)
 
-    map_concurrently(warehouse.spark, load, layouts)
+    with scratch_scope(warehouse.spark):
+        known = {
+            parent: records.key_lookup(records.referable_keys(warehouse.table(parent).read(), parent, match))
+            for parent in {parent for layout in layouts for parent in layout.parents}
+        }
+        map_concurrently(warehouse.spark, load, layouts)
+
 
+def merge_records(
+    parsed: DataFrame, layout: Layout, table: BatchTable, batch: str, stored: DataFrame, known: KnownKeys
+) -> None:
+    """Commit one batch that holds the acceptable records as rows, and all others with their reasons.
 
-def merge_records(delivered: DataFrame, layout: Layout, table: BatchTable, batch: str, known: KnownKeys) -> None:
-    """Commit one batch that holds the acceptable records as rows, and all others with their reasons."""
-    parsed = materialize(records.parse_records(delivered, layout))
+    Args:
+        stored: the table's rows, or at least those of its keys that the records have too.
+    """
     with table.new_batch(batch) as draft:
-        refused = draft.set_aside(records.refused_records(parsed, layout, table.read(), known))
+        refused = draft.set_aside(records.refused_records(parsed, layout, stored, known))
         added = parsed.join(refused.select("record_no"), "record_no", "left_anti")
         draft.write(added.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in layout.stored_types.items()]))
 
@@ -127,15 +136,16 @@ def trial_load(db: VentureTables, files: CsvFiles, layout: Layout) -> DataFrame:
 
     The delivery's new parents count as known, but only their keys are worked out; they are not stored.
     """
-    known = {}
-    for parent in layout.parents:
-        deciding = dict.fromkeys(["record_no", "reason", "id", parent.key, "updated_at", *parent.checked_references])
-        parsed = materialize(records.parse_records(files.of(parent.file_name), parent).select(*deciding))
-        stored = db.read(parent)
-        rows = union_all([stored, records.accepted_records(parsed, parent, stored, known)])
-        known[parent] = records.referable_keys(rows, parent)
-    warehouse = trial_warehouse(db, [layout])
-    merge_records(files.of(layout.file_name), layout, warehouse.table(layout), TRIAL_BATCH, known)
+    warehouse, known = trial_warehouse(db, [layout]), {}
+    table = warehouse.table(layout)
+    with scratch_scope(db.spark):
+        for parent in layout.parents:
+            parsed = records.parse_records(files.of(parent.file_name), parent)
+            parsed, stored = materialize(parsed.select(*records.deciding_columns(parent))), db.read(parent)
+            rows = union_all([stored, records.accepted_records(parsed, parent, stored, known)])
+            known[parent] = records.key_lookup(materialize(records.referable_keys(rows, parent)))
+        parsed = materialize(records.parse_records(files.of(layout.file_name), layout))
+        merge_records(parsed, layout, table, TRIAL_BATCH, table.read(), known)
     return added_rows(warehouse, TRIAL_BATCH, layout)
 
 

@@ -2,6 +2,7 @@
 
 Every ranking states where nulls go and breaks its ties, so a limit always keeps the same rows. A
 report that joins objects takes ``match``; data whose references are all prefixed needs ``Match.ID``.
+Only the naming of investors has no such choice, as it tries both keys in turn.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ def by_deals() -> Order:
     return [F.desc("deals"), F.asc_nulls_last("investor_id")]
 
 
-def top_funded_companies(db: VentureTables, k: int = 20) -> DataFrame:
+def top_funded_companies(db: VentureTables, k: int = 20, match: Match = Match.CLEAN) -> DataFrame:
     """The objects that raised the most."""
-    return top_k(views.company_funding(db).drop("country_code"), by_funding(), k)
+    return top_k(views.company_funding(db, match).drop("country_code"), by_funding(), k)
 
 
 def top_investors(db: VentureTables, k: int = 20) -> DataFrame:
@@ -47,9 +48,12 @@ def country_totals(db: VentureTables, match: Match = Match.CLEAN) -> DataFrame:
     return _rank_by_total(totals, "total_raised_usd", "country_code")
 
 
-def recent_objects(db: VentureTables, country: str = "USA", by: str = "updated_at", k: int = 20) -> DataFrame:
+def recent_objects(
+    db: VentureTables, country: str = "USA", by: str = "updated_at", k: int = 20, all_columns: bool = False
+) -> DataFrame:
     """A country's newest objects by the timestamp ``by``. Objects that lack it come first."""
-    objects = db.objects.where(F.col("country_code") == country).select("id", "name", "country_code", by)
+    columns = ["*"] if all_columns else ["id", "name", "country_code", by]
+    objects = db.objects.where(F.col("country_code") == country).select(*columns)
     return top_k(objects, [F.desc_nulls_first(by), "id"], k)
 
 
@@ -146,14 +150,14 @@ def ipo_count_by_year_country(db: VentureTables, match: Match = Match.ENTITY) ->
     return _listings(db, parse_date("public_at"), match).select("year", "country_code", ipo_count="pairs")
 
 
-def top_acquirers(db: VentureTables, k: int = 20) -> DataFrame:
-    """The most active buyers and what they paid, matching both parties on bare entity numbers."""
-    return rank_buyers(db, first_non_blank("name", "permalink", otherwise="entity_id"), Match.ENTITY, k)
+def top_acquirers(db: VentureTables, k: int = 20, match: Match = Match.ENTITY) -> DataFrame:
+    """The most active buyers and what they paid, by default matching both parties on bare entity numbers."""
+    return rank_buyers(db, first_non_blank("name", "permalink", otherwise="entity_id"), match, k)
 
 
-def top_acquirers_cleaned(db: VentureTables, k: int = 20) -> DataFrame:
-    """The most active buyers and what they paid, matching both parties on cleaned prefixed ids."""
-    return rank_buyers(db, first_non_blank("name", "permalink", otherwise="id"), Match.CLEAN_UNTRIMMED_ID, k)
+def top_acquirers_cleaned(db: VentureTables, k: int = 20, match: Match = Match.CLEAN_UNTRIMMED_ID) -> DataFrame:
+    """The most active buyers and what they paid, by default matching both parties on cleaned prefixed ids."""
+    return rank_buyers(db, first_non_blank("name", "permalink", otherwise="id"), match, k)
 
 
 def rank_buyers(db: VentureTables, label: Column, match: Match, k: int) -> DataFrame:

@@ -9,7 +9,7 @@ from dealscope.functions.dates import earliest_known_date
 from dealscope.functions.identifiers import NORM_ID_SQL, fallback_label, id_number, norm_id
 from dealscope.functions.text import first_non_blank
 from dealscope.operators.matching import OBJECT_KEY, Match
-from dealscope.operators.skew import lookup_join
+from dealscope.operators.skew import HotKeys, lookup_join, sized
 from dealscope.schemas import REPORTED_LAYOUTS
 from dealscope.sources.tables import VentureTables
 
@@ -23,18 +23,22 @@ def objects_with_derived_founded(db: VentureTables) -> DataFrame:
     return db.objects.withColumn("derived_founded_at", F.coalesce("founded_at", first_seen))
 
 
-def company_funding(db: VentureTables) -> DataFrame:
-    """Total raised, number of rounds and latest round of each funded object, matched on cleaned ids.
+def company_funding(db: VentureTables, match: Match = Match.CLEAN) -> DataFrame:
+    """Total raised, number of rounds and latest round of each funded object.
 
     The ``entity_id`` column holds the object's prefixed ``id``, the only key that is unique.
     """
-    funding = db.funding_rounds.groupBy(Match.CLEAN.reference_key("object_id")).agg(
+    funding = db.funding_rounds.groupBy(match.reference_key("object_id")).agg(
         F.sum("raised_amount_usd").alias("total_raised_usd"),
         F.count("*").alias("rounds_count"),
         F.max("funded_at").alias("last_round_at"),
     )
-    companies = Match.CLEAN.keyed(db.objects, F.col("id").alias("entity_id"), "name", "country_code")
-    return lookup_join(companies, funding, [OBJECT_KEY]).drop(OBJECT_KEY)
+    companies = match.keyed(db.objects, F.col("id").alias("entity_id"), "name", "country_code")
+    funded = lookup_join(companies, sized(funding), [OBJECT_KEY]).drop(OBJECT_KEY)
+    if len(match.object_keys()) == 1:
+        return funded
+    totals = [F.sum(column).cast(funded.schema[column].dataType) for column in ("total_raised_usd", "rounds_count")]
+    return funded.groupBy("entity_id", "name", "country_code").agg(*totals, F.max("last_round_at")).toDF(*funded.columns)
 
 
 def investor_deals(db: VentureTables) -> DataFrame:
@@ -56,7 +60,8 @@ def name_investors(deals: DataFrame, objects: DataFrame) -> DataFrame:
     by_id = objects.groupBy(norm_id("id").alias("investor_id")).agg(label.alias("name_by_id"))
     by_number = objects.groupBy(F.btrim("entity_id").alias("number")).agg(label.alias("name_by_number"))
     numbered = deals.withColumn("number", id_number("investor_id"))
-    named = lookup_join(numbered.join(by_id, "investor_id", "left"), by_number, ["number"], "left", key_source=numbered)
+    hot = HotKeys(numbered.select("number"))
+    named = lookup_join(numbered.join(by_id, "investor_id", "left"), by_number, ["number"], "left", hot)
     name = F.coalesce("name_by_id", "name_by_number", fallback_label("investor_id"))
     return named.select("investor_id", name.alias("investor_name"), "deals")
 

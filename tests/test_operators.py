@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from dealscope.operators import skew, statistics
 from dealscope.operators.chains import find_roots
 from dealscope.operators.frames import literal_frame
+from dealscope.operators.geometry.meshes import with_corners
+from dealscope.operators.matching import Match
 from dealscope.operators.ordering import top_k_per_group, with_position, with_running_total
-from tests.support import assert_same_rows, physical_plan, rows_of
+from dealscope.runtime import materialize
+from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -23,9 +26,9 @@ def test_salted_join_equals_a_plain_one(spark, as_if_large, monkeypatch, how):
     assert_same_rows(skew.lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("hot_key", ["1", "NULL"])
-def test_a_hot_key_is_shared_among_tasks(spark, as_if_large, hot_key):
-    rows = spark.range(0, 20_000, 1, 100).selectExpr(f"IF(id % 4 > 0, {hot_key}, id) AS key")
+@pytest.mark.parametrize(("hot_key", "partitions"), [("1", 100), ("NULL", 100), ("1", 1)])
+def test_a_hot_key_is_shared_among_tasks(spark, as_if_large, hot_key, partitions):
+    rows = spark.range(0, 20_000, 1, partitions).selectExpr(f"IF(id % 4 > 0, {hot_key}, id) AS key")
     joined = skew.lookup_join(rows, spark.range(20_000).selectExpr("id AS key", "id"), ["key"], "left")
     per_task = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "id")))
     assert per_task.total() == 20_000 and max(per_task.values()) < 20_000 / 4
@@ -36,6 +39,24 @@ def test_only_tables_of_checked_size_are_broadcast(spark):
     assert not skew.fits_broadcast(spark.range(10**10))
 
 
+def test_an_exploded_projection_of_a_wide_table_is_not_broadcast_on_its_estimate(spark):
+    empty_columns = [f"string(NULL) AS unused_{number}" for number in range(38)]
+    objects = materialize(spark.range(100_000).selectExpr("'c:' || id AS id", "string(id) AS entity_id", *empty_columns))
+    keys, rows = Match.EITHER.keyed(objects, name="key"), spark.range(200_000).selectExpr("string(id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "BroadcastExchange" in physical_plan(rows.join(keys, "key"))
+        joined = skew.lookup_join(rows, keys, ["key"])
+        assert "Broadcast" not in physical_plan(joined) and joined.count() == 100_000
+
+
+def test_large_joins_count_hot_keys_once_and_are_plain_without_any(spark, as_if_large, monkeypatch):
+    counts = []
+    monkeypatch.setattr(skew, "materialize", lambda rows: counts.append(rows) or rows)
+    vertices = spark.range(90).selectExpr("1L AS mesh_id", "id AS vertex_id", "double(id) AS x")
+    faces = spark.range(30).selectExpr("1L AS mesh_id", "3 * id AS v0", "3 * id + 1 AS v1", "3 * id + 2 AS v2")
+    assert "_salt" not in physical_plan(with_corners(faces, vertices, ["x"])) and len(counts) == 1
+
+
 def test_repeating_rows(spark, as_if_large):
     counts = literal_frame(spark, [("a", 0), ("b", 3), ("c", 100), (None, 4)], "name string, times long")
     assert Counter(rows_of(skew.repeat_rows(counts, "times"))) == {("b",): 3, ("c",): 100, (None,): 4}
