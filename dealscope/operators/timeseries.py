@@ -10,6 +10,7 @@ long a series is, no task holds more than a block of it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ STEP = 15
 LOOKBACK = 300
 RATE_WINDOW = 60
 BLOCK = 3600
+HOUR = 3600
 
 MICROS = 1_000_000
 SERIES = ("metric", "job", "instance", "labels")
@@ -42,10 +44,30 @@ class Span:
 
     @classmethod
     def latest(cls, samples: DataFrame, seconds: int, step: int = STEP) -> Span:
-        """The ``seconds`` up to the newest sample; empty if there is no sample."""
+        """The ``seconds`` up to the newest sample; empty if there is no sample.
+
+        Of a table that is partitioned by ``hour``, only the newest partition with a sample is read.
+        """
+        if "hour" in samples.columns:
+            hours = {int(hour) for file in samples.inputFiles() for hour in re.findall(r"/hour=(-?\d+)/", file)}
+            partitions = (samples.where(F.col("hour") == hour) for hour in sorted(hours, reverse=True))
+            samples = next((partition for partition in partitions if not partition.isEmpty()), samples)
         newest = samples.agg(F.unix_micros(F.max("ts"))).first()[0]
         return cls(0, 0) if newest is None else cls.ending(newest // MICROS, seconds, step)
 
+    @classmethod
+    def around(cls, samples: DataFrame, most: int) -> list[Span]:
+        """At most ``most`` spans of whole minutes that hold every ``ts``, leaving out the longest gaps."""
+        ends = samples.selectExpr(f"60 * ({_floor_div('unix_micros(ts) - 1', 60 * MICROS)} + 1)").distinct()
+        ends = sorted(end for (end,) in ends.collect())
+        gaps = [(ends[place] - ends[place - 1], place) for place in range(1, len(ends))]
+        cuts = sorted(place for gap, place in sorted(gaps, reverse=True)[: most - 1] if gap > 60)
+        return [cls(ends[first] - 60, ends[last - 1]) for first, last in zip([0, *cuts], [*cuts, len(ends)]) if last]
+
+    def hours(self, lead_in: int = 0) -> range:
+        """The hours since the epoch that :meth:`covers` reaches into."""
+        return range((self.start - lead_in) // HOUR, self.end // HOUR + 1)
+
     def covers(self, column: str, lead_in: int = 0) -> Column:
         """Whether a timestamp lies in the span, or up to ``lead_in`` seconds before it."""
         after, until = f"timestamp_seconds({self.start - lead_in})", f"timestamp_seconds({self.end})"
@@ -57,6 +79,11 @@ class Span:
         return steps.selectExpr(f"timestamp_seconds(id * {step}) AS t")
 
 
+def hour_of(column: str) -> Column:
+    """The hour since the epoch that a timestamp lies in."""
+    return F.expr(_floor_div(f"unix_micros({column})", HOUR * MICROS))
+
+
 def label(name: str) -> Column:
     """A label of a raw sample; null if it is absent or empty."""
     return F.col(name) if name in ("job", "instance") else F.nullif(F.col("labels")[name], F.lit(""))

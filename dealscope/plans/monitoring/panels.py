@@ -131,6 +131,8 @@ def dashboard_span(samples: DataFrame, end: datetime | None = None) -> Span:
 
 def feeding(samples: DataFrame, span: Span) -> DataFrame:
     """The samples that can affect a panel during the span. The bounds are literals and reach the scan."""
+    if "hour" in samples.columns:
+        samples = samples.where(F.col("hour").isin(*span.hours(LEAD_IN_SECONDS)))
     return samples.where(span.covers("ts", LEAD_IN_SECONDS))
 
 

@@ -8,18 +8,32 @@ time, on a file system that renames folders atomically.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from math import ceil, log
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators.frames import literal_frame
+from dealscope.operators.ordering import Order
 from dealscope.schemas import LAYOUTS, Layout
-from dealscope.sources.files import Folder
+from dealscope.sources.files import Folder, OwnFolder
+
+# So many batches of like size are merged into one. All under the first size are alike; those over the second stay.
+BATCHES_PER_MERGE = 8
+SMALL_BATCH_BYTES = 1 << 20
+FULL_BATCH_BYTES = 1 << 30
+MERGED_FILE_BYTES = 128 << 20
+MERGED = "merged."
 
 _PREFIX = "batch="
+_HOUR = "hour="
 # Readers skip names that start with an underscore.
 _SET_ASIDE = "_set_aside/rows"
+_PENDING_MERGE = "_merge"
+_ABSORBED = "_absorbed"
 
 
 class Draft:
@@ -52,6 +66,9 @@ class BatchTable:
     def holds(self, batch: str) -> bool:
         return self.folder.contains(_PREFIX + batch)
 
+    def batch_folder(self, batch: str) -> Folder:
+        return Folder(self._spark, self.folder / f"{_PREFIX}{batch}")
+
     @contextmanager
     def new_batch(self, batch: str) -> Iterator[Draft]:
         """Give a draft to write to, and publish it if the block ends without an error."""
@@ -77,10 +94,86 @@ class BatchTable:
     def read_set_aside(self, schema: str, *batches: str) -> DataFrame:
         return self._scan([self.folder / f"{_PREFIX}{batch}/{_SET_ASIDE}" for batch in batches], schema)
 
+    def compact(self, batches: Collection[str], order: Order = (), set_aside_schema: str | None = None) -> None:
+        """Merge small ones of ``batches``, so that their number grows only with the logarithm of the table's size.
+
+        A merged batch has a new name that starts with ``MERGED``. So never offer a batch that may be run again.
+
+        Args:
+            order: how merged rows are laid out, so that filters on these columns skip most of them.
+            set_aside_schema: given if the batches have refused rows, which are then carried over.
+        """
+        tiers = defaultdict(dict)
+        for batch in batches if len(batches) >= BATCHES_PER_MERGE else []:
+            if (size := self.folder.size(_PREFIX + batch)) < FULL_BATCH_BYTES:
+                tiers[ceil(log(max(size / SMALL_BATCH_BYTES, 1), BATCHES_PER_MERGE))][batch] = size
+        for sizes in tiers.values():
+            if len(sizes) < BATCHES_PER_MERGE:
+                continue
+            rows, files = self.read_batches(*sizes), ceil(sum(sizes.values()) / MERGED_FILE_BYTES)
+            rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.coalesce(files)
+            with self.folder.publishing(_PENDING_MERGE) as path:
+                Draft(path).write(rows)
+                if set_aside_schema:
+                    Draft(path).set_aside(self.read_set_aside(set_aside_schema, *sizes).coalesce(files))
+                for batch in sizes:
+                    Folder(self._spark, path).create(f"{_ABSORBED}/{batch}")
+            self.finish_merge()
+
+    def finish_merge(self) -> None:
+        """Swap in a merged batch that is fully written. A writer that compacts calls this before it reads the table.
+
+        The swap is a few renames, during which readers miss rows. If a crash interrupts it, this completes it.
+        """
+        if absorbed := self.folder.names(f"{_PENDING_MERGE}/{_ABSORBED}"):
+            self.retire(absorbed)
+            self.folder.rename(_PENDING_MERGE, f"{_PREFIX}{MERGED}{uuid.uuid4().hex}")
+
+    def retire(self, batches: Iterable[str]) -> None:
+        """Take out those of the given batches that are still there, as :meth:`Folder.retire` does."""
+        self.folder.retire([_PREFIX + batch for batch in batches if self.holds(batch)], "batches")
+
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*paths) if paths else literal_frame(self._spark, [], schema)
 
 
+class HourlyTable:
+    """A table that has one :class:`BatchTable` per ``hour`` since the epoch, and keeps each of them compact."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Order):
+        self._spark, self._schema, self._order = spark, schema, order
+        self.folder = Folder(spark, path)
+
+    def hours(self) -> list[int]:
+        return sorted(int(name.removeprefix(_HOUR)) for name in self.folder.names() if name.startswith(_HOUR))
+
+    def hour(self, hour: int) -> BatchTable:
+        return BatchTable(self._spark, self.folder / f"{_HOUR}{hour}", self._schema)
+
+    def read(self, hours: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all hours, or without listing any others, of the given ones. ``hour`` is a partition column."""
+        names = [""] if hours is None else [f"{_HOUR}{hour}" for hour in hours]
+        if not (paths := [self.folder / name for name in names if self.folder.contains(name)]):
+            return literal_frame(self._spark, [], f"{self._schema}, hour bigint")
+        reader = self._spark.read.schema(f"{self._schema}, hour bigint, batch string")
+        return reader.option("basePath", self.folder.path).parquet(*paths).drop("batch")
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` to their hours, except to those that hold the batch already."""
+        draft = OwnFolder(self._spark, self.folder.path, "_draft")
+        try:
+            rows.sortWithinPartitions("hour", *self._order).write.partitionBy("hour").parquet(draft / "rows")
+            for hour in HourlyTable(self._spark, draft / "rows", self._schema, self._order).hours():
+                table = self.hour(hour)
+                table.folder.create()
+                table.finish_merge()
+                if not table.holds(batch):
+                    self.folder.publish(f"{draft.name}/rows/{_HOUR}{hour}", f"{_HOUR}{hour}/{_PREFIX}{batch}")
+                table.compact([other for other in table.batches() if other != batch], self._order)
+        finally:
+            draft.remove()
+
+
 class Warehouse:
     """The eleven venture tables under one folder."""
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.sources.warehouse import BatchTable
+from dealscope.runtime import scratch_scope
+from dealscope.sources.warehouse import MERGED, BatchTable
 
 _NUMBER_DIGITS = 12
 
@@ -37,12 +38,14 @@ class Feed:
     def start(self, rows: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to ``write``, with a name that stays the same if the batch is run again.
 
-        Names sort in batch order, and differ from those of a job with another checkpoint.
+        Names sort in batch order, and differ from those of a job with another checkpoint. Scratch tables end
+        with their micro-batch.
         """
 
         def write_named(batch: DataFrame, number: int) -> None:
             query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{number:0{_NUMBER_DIGITS}d}-{query}")
+            with scratch_scope(batch.sparkSession):
+                write(batch, f"{number:0{_NUMBER_DIGITS}d}-{query}")
 
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
@@ -67,6 +70,7 @@ def commit_changes(table: BatchTable, changes: DataFrame, batch: str) -> None:
         table.append(changes, batch)
 
 
-def newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a table of changes, each key's ``value`` in the last batch that changed it."""
-    return rows.groupBy(*keys).agg(F.expr(f"max_by(value, bigint(left(batch, {_NUMBER_DIGITS}))) AS value"))
+def streamed_batches(table: BatchTable, current: str) -> list[str]:
+    """The batches of a table that streams have written and that are over, so that they may be merged."""
+    streamed = re.compile(rf"\d{{{_NUMBER_DIGITS}}}-[0-9a-f-]{{36}}|{re.escape(MERGED)}[0-9a-f]{{32}}")
+    return [batch for batch in table.batches() if batch != current and streamed.fullmatch(batch)]

@@ -1,10 +1,13 @@
 """Counter rates and processor use, kept up to date as samples arrive out of order.
 
-A window's rate is published as soon as it has two samples, and again whenever another one changes it.
+A window's rate is published as soon as it has two samples, and again whenever another one changes it. Once
+no punctual sample can reach the window any more, it is stored for good. Files must come in order of arrival.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,55 +16,39 @@ from dealscope.operators import timeseries
 from dealscope.operators.timeseries import MICROS, RATE_WINDOW, SERIES, STEP
 from dealscope.plans.monitoring import hosts
 from dealscope.schemas import METRIC_SAMPLES
-from dealscope.sources.warehouse import BatchTable
-from dealscope.streaming.feeds import Feed, batches_before, commit_changes, newest_versions
+from dealscope.streaming.feeds import Feed
+from dealscope.streaming.windows import WindowTable
 
 # A sample that arrives more than this many seconds after it was taken is left out.
 MAX_DELAY = 300
 
 _KEYS = ("label_set", *SERIES)
-_RATES = f"{timeseries.SERIES_SCHEMA}, t timestamp, value double"
-_HOST_MINUTES = "instance string, t timestamp, value double, band int"
 
 
 def track_counter_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the rates of all counters over a sliding minute. Read them with :func:`counter_rates`."""
-    rates = window_rates(feed.read(spark, METRIC_SAMPLES), timeseries.is_counter()).drop("received_at")
-    changes = BatchTable(spark, table, _RATES)
-    return feed.start(rates, lambda rows, name: commit_changes(changes, rows, name), "update")
+    rates = window_rates(feed.read(spark, METRIC_SAMPLES), timeseries.is_counter())
+    return feed.start(rates, _table(spark, table, _series_rates).commit, "update")
 
 
-def counter_rates(spark: SparkSession, table: str) -> DataFrame:
-    return newest_versions(BatchTable(spark, table, _RATES).read(), [*_KEYS, "t"]).drop("label_set")
+def counter_rates(spark: SparkSession, table: str, hours: Iterable[int] | None = None) -> DataFrame:
+    """All rates so far, or those of some hours since the epoch."""
+    return _table(spark, table, _series_rates).read(hours)
 
 
 def track_host_cpu(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each host's processor use per whole minute. Read it with :func:`host_cpu`.
 
-    The state is per core, so a host with very many cores is spread over tasks. Each batch merges the
-    cores' new rates into those of the minutes that were still open, and averages again what has changed.
+    The state is per core, so a host with very many cores is spread over tasks. So are the open minutes; a
+    closed one is stored per host.
     """
-    cores = BatchTable(spark, f"{table}/cores", f"{_RATES}, received_at timestamp, changed boolean")
-    minutes = BatchTable(spark, f"{table}/hosts", _HOST_MINUTES)
-
-    def store(rates: DataFrame, name: str) -> None:
-        earlier = cores.read_batches(*batches_before(name))
-        horizon = earlier.selectExpr(f"max(received_at) - INTERVAL {MAX_DELAY} SECONDS").scalar()
-        still_open = earlier.where(F.col("t") >= horizon).withColumn("changed", F.lit(False))
-        merged = rates.withColumn("changed", F.lit(True)).unionByName(still_open).groupBy(*_KEYS, "t")
-        newest = [F.max_by(column, "changed").alias(column) for column in ("value", "received_at", "changed")]
-        commit_changes(cores, merged.agg(*newest), name)
-
-        per_host = cores.read_batches(name).groupBy("instance", "t")
-        used = per_host.agg(hosts.busy_pct(), F.bool_or("changed").alias("changed"))
-        minutes.append(used.where("changed").drop("changed").withColumn("band", hosts.cpu_band()), name)
+    rates = window_rates(feed.read(spark, METRIC_SAMPLES), hosts.is_idle_time(), step=60)
+    return feed.start(rates, _table(spark, table, _host_minutes).commit, "update")
 
-    return feed.start(window_rates(feed.read(spark, METRIC_SAMPLES), hosts.is_idle_time(), step=60), store, "update")
 
-
-def host_cpu(spark: SparkSession, table: str) -> DataFrame:
-    minutes = BatchTable(spark, f"{table}/hosts", _HOST_MINUTES).read()
-    return newest_versions(minutes, ["instance", "t"]).withColumn("band", hosts.cpu_band())
+def host_cpu(spark: SparkSession, table: str, hours: Iterable[int] | None = None) -> DataFrame:
+    """All minutes so far with their bands, or those of some hours since the epoch."""
+    return _table(spark, table, _host_minutes).read(hours)
 
 
 def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW, step: int = STEP) -> DataFrame:
@@ -95,6 +82,18 @@ def window_rates(samples: DataFrame, counters: Column, window: int = RATE_WINDOW
     return timeseries.extrapolate_rate(summaries, [*_KEYS, "received_at"], window)
 
 
+def _table(spark: SparkSession, path: str, summary: Callable[[DataFrame], DataFrame]) -> WindowTable:
+    return WindowTable(spark, path, _KEYS, timeseries.SERIES_SCHEMA, MAX_DELAY + RATE_WINDOW + 1, summary)
+
+
+def _series_rates(rates: DataFrame) -> DataFrame:
+    return rates.select(*SERIES, "t", "value")
+
+
+def _host_minutes(idle_rates: DataFrame) -> DataFrame:
+    return idle_rates.groupBy("instance", "t").agg(hosts.busy_pct()).withColumn("band", hosts.cpu_band())
+
+
 def _punctual_series(samples: DataFrame, wanted: Column) -> DataFrame:
     """The wanted samples that are not late, with a watermark on their ``moment``.
 

@@ -6,26 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealscope.operators.records import referable_keys
+from dealscope.operators.records import REFUSAL_SCHEMA, key_lookup, parse_records, referable_keys
 from dealscope.plans.loading import merge_records
-from dealscope.schemas import CSV_RECORDS, FUNDING_ROUNDS, OBJECTS
+from dealscope.runtime import materialize
+from dealscope.schemas import CSV_RECORDS, FUNDING_ROUNDS, OBJECTS, Layout
+from dealscope.sources.key_index import keys_near
 from dealscope.sources.warehouse import Warehouse
-from dealscope.streaming.feeds import Feed
+from dealscope.streaming.feeds import Feed, streamed_batches
 
 
 def load_rounds(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Merge arriving CSV records of funding rounds into the warehouse, one table batch per micro-batch.
 
     Each is checked against the objects stored at that moment. A micro-batch that is run again finds its
-    batch committed and adds nothing, not even the rounds that have no key.
+    batch committed and adds nothing, not even the rounds that have no key. It reads only the stored keys that
+    its own could equal, and small batches are merged, so its cost does not grow with the stream's age.
     """
     table = warehouse.table(FUNDING_ROUNDS)
 
+    def stored_keys(layout: Layout, wanted: DataFrame) -> DataFrame:
+        return keys_near(warehouse.table(layout), lambda rows: referable_keys(rows, layout), wanted)
+
     def merge(records: DataFrame, name: str) -> None:
+        table.finish_merge()
         if not table.holds(name):
-            known = {OBJECTS: referable_keys(warehouse.table(OBJECTS).read(), OBJECTS)}
-            merge_records(records, FUNDING_ROUNDS, table, name, known)
-            warehouse.refresh(FUNDING_ROUNDS)
+            parsed = materialize(parse_records(records, FUNDING_ROUNDS))
+            known = {OBJECTS: key_lookup(stored_keys(OBJECTS, parsed.select("object_id")))}
+            taken = stored_keys(FUNDING_ROUNDS, parsed.select(FUNDING_ROUNDS.key))
+            merge_records(parsed, FUNDING_ROUNDS, table, name, taken, known)
+        table.compact(streamed_batches(table, name), set_aside_schema=REFUSAL_SCHEMA)
+        warehouse.refresh(FUNDING_ROUNDS)
 
     arriving = feed.read(warehouse.spark, CSV_RECORDS).where(F.col("file_name") == FUNDING_ROUNDS.file_name)
     return feed.start(arriving, merge)

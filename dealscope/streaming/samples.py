@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.numbers import band
 from dealscope.operators import timeseries
-from dealscope.operators.frames import literal_frame
-from dealscope.plans.monitoring import databases, exchange_rates, hosts
-from dealscope.plans.monitoring.panels import megabytes
+from dealscope.plans.monitoring import databases, exchange_rates, hosts, panels
 from dealscope.schemas import METRIC_SAMPLES
-from dealscope.sources.files import Folder
-from dealscope.sources.warehouse import BatchTable
-from dealscope.streaming.feeds import Feed, batch_number, batches_before, commit_changes
+from dealscope.sources.warehouse import BatchTable, HourlyTable
+from dealscope.streaming.feeds import Feed, batch_number, batches_before, commit_changes, streamed_batches
 
 BATCHES_PER_SNAPSHOT = 20
+MAX_PUSHED_SPANS = 32
 
-_STORED = f"{METRIC_SAMPLES}, hour bigint"
 _CURRENT = f"{timeseries.SERIES_SCHEMA}, ts timestamp, value double, band int"
 _SAMPLE_KEY = ["ts", "value", "metric", "job", "instance", "labels"]
 
@@ -27,39 +28,50 @@ def ingest_samples(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
     """Append each distinct sample to the folder ``table`` once, however late it arrives.
 
     The table itself is the memory of what has been seen, so the job keeps no state that grows. It is
-    partitioned by hour since the epoch, and a batch is compared only with the hours that it touches. The
+    partitioned by hour and ordered by minute, and a batch is compared only with the minutes that it touches. The
     same comparison makes a repeated batch harmless. Samples without a finite value are set aside.
     """
+    hourly, unusable = _hourly_samples(spark, table), unusable_samples(spark, table)
 
     def store(batch: DataFrame, name: str) -> None:
-        unusable_samples(spark, table).append(batch.where(~F.coalesce(timeseries.is_usable(), F.lit(False))), name)
+        unusable.finish_merge()
+        unusable.append(batch.where(~F.coalesce(timeseries.is_usable(), F.lit(False))), name)
+        unusable.compact(streamed_batches(unusable, name))
+
         # Maps cannot be compared, so the labels travel as a sorted array of their non-empty entries.
         entries = F.expr("filter(sort_array(map_entries(labels)), entry -> entry.value <> '')")
-        usable = batch.where(timeseries.is_usable()).withColumns(
-            {"labels": entries, "hour": F.expr("floor(unix_seconds(ts) / 3600)")}
-        )
-        hours = [hour for (hour,) in usable.select("hour").distinct().collect()]
-        scrapes = usable.select("instance", "ts").distinct()
-        stored = stored_samples(batch.sparkSession, table, hours).join(scrapes, scrapes.columns, "left_semi")
+        usable = batch.where(timeseries.is_usable()).withColumn("labels", entries)
+        spans = timeseries.Span.around(usable, MAX_PUSHED_SPANS)
+        hours = [hour for hour in hourly.hours() if any(hour in span.hours() for span in spans)]
+        for hour in hours:
+            hourly.hour(hour).finish_merge()
+        stored = hourly.read(hours).where(reduce(or_, (span.covers("ts") for span in spans), F.lit(False)))
+        stored = stored.join(usable.select("instance", "ts").distinct(), ["instance", "ts"], "left_semi")
         new = (
             usable.groupBy(*_SAMPLE_KEY)
-            .agg(F.min("received_at").alias("received_at"), F.min("hour").alias("hour"))
+            .agg(F.min("received_at").alias("received_at"))
             .join(stored.withColumn("labels", F.map_entries("labels")), _SAMPLE_KEY, "left_anti")
-            .withColumn("labels", F.map_from_entries("labels"))
         )
-        new.sortWithinPartitions("hour", "metric").write.partitionBy("hour").parquet(table, mode="append")
+        hourly.append(new.withColumns({"labels": F.map_from_entries("labels"), "hour": timeseries.hour_of("ts")}), name)
 
     return feed.start(feed.read(spark, METRIC_SAMPLES), store)
 
 
-def stored_samples(spark: SparkSession, table: str, hours: list[int] | None = None) -> DataFrame:
-    """The samples that :func:`ingest_samples` has stored, as the dashboards take them; or only some hours."""
-    folder = Folder(spark, table)
-    names = [""] if hours is None else [f"hour={hour}" for hour in hours]
-    paths = [folder / name for name in names if folder.contains(name)]
-    if not paths:
-        return literal_frame(spark, [], METRIC_SAMPLES)
-    return spark.read.schema(_STORED).option("basePath", table).parquet(*paths).drop("hour")
+def stored_samples(spark: SparkSession, table: str) -> DataFrame:
+    """The samples that :func:`ingest_samples` has stored. Dashboards skip data by their partition column ``hour``."""
+    return _hourly_samples(spark, table).read()
+
+
+def dashboard_samples(spark: SparkSession, table: str, end: datetime | None = None) -> DataFrame:
+    """The samples for a dashboard that ends at ``end``, or now. Other hours of an ingested table are not even listed.
+
+    Any other Parquet table of samples is returned whole.
+    """
+    hourly = _hourly_samples(spark, table)
+    newest = next((hour for hour in reversed(hourly.hours()) if hourly.hour(hour).batches()), None)
+    if newest is None:
+        return spark.read.schema(METRIC_SAMPLES).parquet(table)
+    return hourly.read(panels.dashboard_span(hourly.read([newest]), end).hours(panels.LEAD_IN_SECONDS))
 
 
 def unusable_samples(spark: SparkSession, table: str) -> BatchTable:
@@ -71,7 +83,8 @@ def track_current_values(spark: SparkSession, feed: Feed, table: str) -> Streami
     """Upsert every series' newest sample and its band. Series never expire; the state is one row for each.
 
     A batch stores only the series that it touched. Every so often one also takes in the batches before it
-    and so holds all series, which bounds what :func:`current_values` has to merge.
+    and so holds all series, which bounds what :func:`current_values` has to merge. Those before it are
+    retired some time later, when their readers are done.
     """
     changes = BatchTable(spark, table, _CURRENT)
 
@@ -79,6 +92,8 @@ def track_current_values(spark: SparkSession, feed: Feed, table: str) -> Streami
         if batch_number(name) % BATCHES_PER_SNAPSHOT == 0 and (earlier := batches_before(name, BATCHES_PER_SNAPSHOT)):
             rows = _newest(rows.unionByName(changes.read_batches(*earlier)))
         commit_changes(changes, rows, name)
+        if batch_number(name) % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
+            changes.retire(batches_before(name, 2 * BATCHES_PER_SNAPSHOT - 1)[: 1 - BATCHES_PER_SNAPSHOT])
 
     return feed.start(_newest(timeseries.to_series(feed.read(spark, METRIC_SAMPLES))), upsert, "update")
 
@@ -92,6 +107,10 @@ def current_values(spark: SparkSession, table: str) -> DataFrame:
     return _newest(changes.read_batches(*batches)).drop("label_set")
 
 
+def _hourly_samples(spark: SparkSession, table: str) -> HourlyTable:
+    return HourlyTable(spark, table, METRIC_SAMPLES, [F.expr("unix_seconds(ts) div 60"), "metric"])
+
+
 def _newest(series: DataFrame) -> DataFrame:
     """Each series' newest sample and its band. Of two values for one time, the larger counts."""
     keys = ["label_set", *timeseries.SERIES]
@@ -105,7 +124,7 @@ def _metric_band() -> Column:
     db, host, fx = (module.DASHBOARD.thresholds for module in (databases, hosts, exchange_rates))
     return (
         F.when(metric == "pg_up", band(value, db["status"]))
-        .when(metric == "pg_database_size_bytes", band(megabytes(value), db["size_mb"]))
+        .when(metric == "pg_database_size_bytes", band(panels.megabytes(value), db["size_mb"]))
         .when(metric == "node_procs_running", band(value, host["procs_running"]))
         .when(metric == "node_load1", band(value, host["load1"]))
         .when(metric == "fx_api_request_success", band(value, fx["api_ok"]))

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from dealscope import schemas
 from dealscope.operators import timeseries
 from dealscope.operators.ordering import top_k_per_group
+from dealscope.operators.records import REFUSAL_SCHEMA
 from dealscope.plans import loading
-from dealscope.plans.monitoring import hosts
+from dealscope.plans.monitoring import databases, hosts, panels
+from dealscope.sources import key_index, warehouse
+from dealscope.sources.files import Folder
 from dealscope.sources.tables import VentureTables, read_table
 from dealscope.streaming import rates, rounds, samples
 from dealscope.streaming.feeds import Feed
+from tests.odd_rows import MIDNIGHT
 from tests.plain_load import PlainLoad
-from tests.support import assert_same_rows, read_rows, write_rows
+from tests.support import assert_same_rows, physical_plan, read_rows, scratch_tables, settings, write_rows
 
 
 class CrashingFeed(Feed):
@@ -102,11 +106,116 @@ def test_current_values_ignore_late_older_samples(spark, run_on_samples, all_sam
     assert current.where("metric LIKE 'pg_stat%' AND band <> 0").isEmpty()
 
 
-def test_rounds_are_merged_once_even_without_a_key(spark, odd_folder, tmp_path):
+def test_rounds_are_merged_once_even_without_a_key(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(warehouse, "BATCHES_PER_MERGE", 2)
     layout = schemas.FUNDING_ROUNDS
     plain = PlainLoad.of_folder(odd_folder).run([layout])
     arrivals = [record for record in plain.records if record["file_name"] in (layout.file_name, "Objects.csv")]
-    warehouse = loading.trial_warehouse(VentureTables.from_folder(spark, odd_folder), [schemas.OBJECTS, layout])
-    run_with_crash(tmp_path, schemas.CSV_RECORDS, arrivals, lambda feed: rounds.load_rounds(feed, warehouse))
+    tables = loading.trial_warehouse(VentureTables.from_folder(spark, odd_folder), [schemas.OBJECTS, layout])
+    table, before = tables.table(layout), scratch_tables(spark)
+    run_with_crash(tmp_path, schemas.CSV_RECORDS, arrivals, lambda feed: rounds.load_rounds(feed, tables))
     assert any(row["funding_round_id"] is None for row in plain.added[layout.name])
-    assert_same_rows(warehouse.table(layout).read().drop("batch"), [row.values() for row in plain.tables[layout.name]])
+    assert_same_rows(table.read().drop("batch"), [row.values() for row in plain.tables[layout.name]])
+
+    delivered = sum(record["file_name"] == layout.file_name for record in arrivals)
+    assert table.read_set_aside(REFUSAL_SCHEMA, *set(table.batches()) - {loading.INITIAL_BATCH}).count() == (
+        delivered - len(plain.added[layout.name])
+    )
+    assert len(table.batches()) == 3 and all(tables.root in str(file) for file in scratch_tables(spark) - before)
+
+
+def sample(seconds, value, metric="pg_up", instance="a"):
+    at = MIDNIGHT + timedelta(seconds=seconds)
+    return {"metric": metric, "job": "j", "instance": instance, "labels": {}, "ts": at, "value": value, "received_at": at}
+
+
+def feed_of(tmp_path, batches):
+    (tmp_path / "arrivals").mkdir()
+    for number, rows in enumerate(batches):
+        write_rows(tmp_path / "arrivals" / f"{number}.parquet", schemas.METRIC_SAMPLES, rows)
+        os.utime(tmp_path / "arrivals" / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    return Feed(f"{tmp_path}/arrivals", f"{tmp_path}/checkpoint", files_per_batch=1)
+
+
+def test_every_metric_with_a_threshold_changes_band_exactly_there(spark, tmp_path):
+    thresholds = {"pg_up": 1, "node_procs_running": 1, "fx_api_request_success": 1, "node_load1": 80}
+    thresholds |= {"fx_rate_usd_kzt": 80, "pg_database_size_bytes": 2_097_152_000}
+    rows = [sample(0, at - 0.01 + band / 100, name, str(band)) for name, at in thresholds.items() for band in (0, 1)]
+    samples.track_current_values(spark, feed_of(tmp_path, [rows]), f"{tmp_path}/table").awaitTermination()
+    current = samples.current_values(spark, f"{tmp_path}/table").select("instance", "band")
+    assert_same_rows(current, [("0", 0), ("1", 1)] * 6)
+
+
+@pytest.mark.parametrize("job", [samples.ingest_samples, rates.track_counter_rates])
+def test_the_files_that_a_batch_reads_stay_few_over_many_batches(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(warehouse, "BATCHES_PER_MERGE", 3)
+    scanned = []
+    for kind, method in ((warehouse.BatchTable, "read_batches"), (warehouse.HourlyTable, "read")):
+
+        def counting(*arguments, read=getattr(kind, method)):
+            scanned.append(len((rows := read(*arguments)).inputFiles()))
+            return rows
+
+        monkeypatch.setattr(kind, method, counting)
+    batches = [[sample(at, at * 2.0, "bytes_total") for at in range(n * 120, n * 120 + 121, 15)] for n in range(16)]
+    table = f"{tmp_path}/table"
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        job(spark, feed_of(tmp_path, batches), table).awaitTermination()
+    assert 0 < max(scanned) <= 3
+    assert len([file for file in Path(table).rglob("*.parquet") if "_replaced" not in file.parts]) <= 8
+    if job is samples.ingest_samples:
+        assert samples.stored_samples(spark, table).count() == 16 * 8 + 1
+    else:
+        expected = timeseries.counter_rate(timeseries.to_series(spark.read.parquet(f"{tmp_path}/arrivals")))
+        assert_same_rows(rates.counter_rates(spark, table), expected.select(*timeseries.SERIES, "t", "value"))
+
+
+def test_a_dashboard_reads_only_its_hours_of_a_table_of_days(spark, tmp_path):
+    rows, table = [sample(-1700 * n, float(n % 2)) for n in range(110)], f"{tmp_path}/table"
+    samples.ingest_samples(spark, feed_of(tmp_path, [rows]), table).awaitTermination()
+    stored, arrived = samples.stored_samples(spark, table), spark.read.parquet(f"{tmp_path}/arrivals")
+    hours = sorted(Path(table).glob("hour=*"))
+
+    def spoil(folders):
+        # Deliberately corrupted files, so that reading one fails.
+        for file in (file for folder in folders for file in folder.rglob("*.parquet")):
+            file.write_bytes(b"unreadable")
+
+    spoil(hours[:-8])
+    span = panels.dashboard_span(arrived)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "PartitionFilters: [hour" in physical_plan(databases.status(stored, span))
+    for recent in (stored, samples.dashboard_samples(spark, table)):
+        assert_same_rows(databases.status(recent, span), databases.status(arrived, span))
+    spoil(hours[:-1])
+    assert len(hours) > 48 and panels.dashboard_span(stored) == span
+
+
+def test_a_merge_that_a_crash_interrupts_is_completed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "BATCHES_PER_MERGE", 2)
+    table, rename = warehouse.BatchTable(spark, tmp_path, "id bigint"), Folder.rename
+    for number in range(3):
+        table.append(spark.range(number, number + 1), str(number))
+
+    def crashing(folder, old, new):
+        if old == "batch=1":
+            raise ConnectionError("made-up crash")
+        rename(folder, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "rename", crashing)
+        table.compact(["0", "1"])
+    table.finish_merge()
+    assert len(table.batches()) == 2 and sorted(row.id for row in table.read().collect()) == [0, 1, 2]
+
+
+def test_a_few_keys_are_found_in_a_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "BYTES_PER_BUCKET", 3000)
+    table = warehouse.BatchTable(spark, tmp_path, "id bigint")
+    table.append(spark.range(10_000), "large")
+    table.append(spark.range(-3, 0, 1, 1), "small")
+    near = key_index.keys_near(table, lambda rows: rows, spark.range(-2, 20_000, 7000))
+    found = {row.id for row in near.collect()}
+    assert {-2, 6998} <= found and len(found) < 2500 and len(near.inputFiles()) <= 4
+    assert table.read().count() == 10_003
