@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from dealscope.functions.csv_text import FIELD, OPEN_FIELD, RECORD, split_record
 from dealscope.operators.frames import literal_frame
 from dealscope.operators.ordering import with_position
-from dealscope.runtime import checkpoint, materialize, scratch_path
+from dealscope.operators.skew import lookup_join, repeat_rows
+from dealscope.runtime import materialize, scratch_path, scratch_scope
 from dealscope.schemas import CSV_RECORDS, FILE_NAMES, LAYOUTS
 from dealscope.sources.files import Folder
 from dealscope.sources.lines import read_lines
 
 LINES_PER_BLOCK = 100_000
+# The most that a task holds to put one record together. Each line takes some bytes besides its text.
+MAX_RECORD_BYTES = 16 << 20
+BYTES_PER_LINE = 32
 
 _ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{OPEN_FIELD}\z"
 _ENDS_RECORD = rf"\A{RECORD}\r?\z"
@@ -53,11 +57,12 @@ class CsvFiles:
         if not present:
             return cls(literal_frame(spark, [], CSV_RECORDS), {})
         staged = scratch_path(spark, "records")
-        join_lines(read_lines(spark, [source / name for name in present])).selectExpr(
-            "line_no + 1 AS record_no",
-            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-            "csv_text",
-        ).write.partitionBy("file_name").parquet(staged)
+        with scratch_scope(spark):
+            join_lines(read_lines(spark, [source / name for name in present])).selectExpr(
+                "line_no + 1 AS record_no",
+                "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+                "csv_text",
+            ).write.partitionBy("file_name").parquet(staged)
         records = spark.read.schema(CSV_RECORDS).parquet(staged)
         headers = dict(records.where("record_no = 1").select("file_name", split_record("csv_text")).collect())
         return cls(records.where("record_no > 1"), {name: headers.get(name) or [] for name in present})
@@ -69,10 +74,19 @@ class CsvFiles:
 def join_lines(lines: DataFrame) -> DataFrame:
     """Turn numbered lines into records: ``path``, the first ``line_no`` and ``csv_text``.
 
-    Lines are joined only if together they are a well-quoted record. A stray or unclosed quote therefore
-    spoils its own line and not the rest of the file.
+    Lines are joined only if together they are a well-quoted record with as many fields as the header. A stray
+    or unclosed quote therefore spoils its own line and not the rest of the file.
+
+    Raises:
+        ValueError: if such a record is larger than ``MAX_RECORD_BYTES``. No record is ever cut short.
     """
-    marked = lines.join(materialize(_multi_line_records(lines)), ["line_no", "path"], "left")
+    spans = materialize(_with_right_field_count(_quoted_spans(lines), lines))
+    if huge := spans.where(F.col("bytes") > MAX_RECORD_BYTES).orderBy("path", "first_line").first():
+        raise ValueError(
+            f"{huge.path}: the record at line {huge.first_line + 1} runs over {huge.lines} lines "
+            f"and is larger than {MAX_RECORD_BYTES} bytes; look for a stray quote there"
+        )
+    marked = lines.join(_lines_of(spans).hint("merge"), ["line_no", "path"], "left")
     single = marked.where("first_line IS NULL").select("line_no", "path", "line")
     joined = (
         marked.where("first_line IS NOT NULL")
@@ -82,8 +96,32 @@ def join_lines(lines: DataFrame) -> DataFrame:
     return single.union(joined).select("path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("csv_text"))
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
-    """For each line of a record that has several, the record's ``first_line``."""
+def _lines_of(spans: DataFrame) -> DataFrame:
+    numbered = repeat_rows(spans.select("path", "first_line", "lines"), "lines", number="line_no")
+    return numbered.withColumn("line_no", F.expr("first_line + line_no"))
+
+
+def _with_right_field_count(spans: DataFrame, lines: DataFrame) -> DataFrame:
+    """The spans with as many fields as their file's header, and their ``bytes``. Lines are counted where they lie."""
+    text = F.expr("""IF(line_no > first_line, '"' || line, line)""")
+    commas = F.length(F.regexp_replace(text, r'"[^"]*+(?:"|\z)|[^",]++', ""))
+    measured = (
+        lines.join(_lines_of(spans).hint("merge"), ["line_no", "path"], "left")
+        .where("first_line IS NOT NULL OR line_no = 0")
+        .fillna(0, "first_line")
+        .groupBy("path", "first_line")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line") + BYTES_PER_LINE).alias("bytes"),
+            F.sum(commas).alias("commas"),
+        )
+    )
+    measured = materialize(measured)
+    return lookup_join(measured, measured.where("first_line = 0").select("path", "commas"), ["path", "commas"])
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The runs of ``lines`` lines, from a ``first_line``, that a quoted field holds together."""
     continued = F.concat(F.lit('"'), "line")
     quoted = lines.where(F.col("line").contains('"')).select(
         "path",
@@ -100,10 +138,10 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
         .where("is_end OR (opens AND NOT (inside AND stays))")
     )
     # Each end belongs to the border just before it, which is always a start.
-    borders = with_position(checkpoint(borders.select("path", "line_no", "is_end")), ["path", "line_no"])
+    borders = with_position(materialize(borders.select("path", "line_no", "is_end")), ["path", "line_no"])
     starts = borders.selectExpr("position + 1 AS position", "line_no AS first_line")
     spans = borders.where("is_end").join(starts, "position")
-    return spans.selectExpr("path", "explode(sequence(first_line, line_no)) AS line_no", "first_line")
+    return spans.selectExpr("path", "first_line", "line_no - first_line + 1 AS lines")
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
@@ -114,7 +152,7 @@ def _with_quote_state(lines: DataFrame) -> DataFrame:
     """
     in_block = Window.partitionBy("block", "path").orderBy("line_no")
     in_file = Window.partitionBy("path").orderBy("block")
-    lines = checkpoint(_accumulate(lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}")), in_block))
+    lines = materialize(_accumulate(lines.withColumn("block", F.expr(f"line_no div {LINES_PER_BLOCK}")), in_block))
     at_end = [F.max_by(effect, "line_no").alias(effect) for effect in ("from_outside", "from_inside")]
     blocks = lines.groupBy("path", "block").agg(*at_end)
     entries = _accumulate(blocks, in_file).select(

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators.frames import literal_frame
 from dealscope.operators.ordering import number_slices
-from dealscope.runtime import checkpoint
+from dealscope.runtime import materialize
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
@@ -19,13 +18,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> Dat
         "_metadata.file_block_start AS _slice",
         "monotonically_increasing_id() AS _row",
     )
-    return number_slices(checkpoint(lines), ["path"], "line_no")
+    return number_slices(materialize(lines), ["path"], "line_no")
 
 
 def list_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
-    """The ``path`` of every file that :func:`read_lines` reads, including empty ones, which give it no row."""
-    found = spark.read.text(list(paths), **options).inputFiles()
-    return literal_frame(spark, [(uri,) for uri in found], "uri string").selectExpr(_path("uri"))
+    """The ``path`` of every file that :func:`read_lines` reads, including empty ones, which give it no row.
+
+    Only Spark's own listing knows those. It is turned into rows inside the JVM.
+    """
+    listing = spark._jvm.scala.Predef.genericWrapArray(spark.read.text(list(paths), **options)._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing.toSeq(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).selectExpr(_path("value"))
 
 
 def _path(uri: str) -> str:
