@@ -22,6 +22,11 @@ def mesh_surface_voxels(spark: SparkSession, data_dir: str) -> DataFrame:
     return mesh_jobs.mesh_surface_voxels(read_meshes(spark, data_dir), scratch_path(spark, "voxels"))
 
 
+def run_mesh_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every mesh's posed, sampled, halved and coloured stage as PLY files; returns their vertices."""
+    return mesh_jobs.run_mesh_stages(read_meshes(spark, data_dir), scratch_path(spark, "stages"))
+
+
 def import_ply_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded PLY models into mesh tables, and describe each file."""
     models = PlyModels.from_texts(read_table(spark, data_dir, "ply_files"))
