@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dealscope.plans import acquisitions, loading, mesh_jobs, quality, quick_import, runs, views
 from dealscope.plans.monitoring import databases, exchange_rates, hosts
 from dealscope.queries import all_queries
-from dealscope.schemas import METRIC_SAMPLES
 from dealscope.session import build_session
 from dealscope.sources.clustering import cluster_tables
 from dealscope.sources.csv_files import CsvFiles
@@ -75,6 +74,11 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.show(args.rows)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count the rows, dangling references and missing values of all eleven loaded tables."""
+    return quality.audit_schema(_tables(spark, args))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a Spark SQL statement on the tables and their views."""
     views.publish(_tables(spark, args))
@@ -104,7 +108,7 @@ def _odds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh a dashboard from a Parquet table of samples."""
-    stored = spark.read.schema(METRIC_SAMPLES).parquet(args.samples)
+    stored = samples.dashboard_samples(spark, args.samples, args.end)
     if args.name == "db":
         return databases.dashboard(stored, args.output, args.end, args.database)
     if args.name == "host":
@@ -124,7 +128,7 @@ def _stream_rounds(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_ply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read a folder of PLY files into mesh tables."""
-    return mesh_jobs.import_ply(PlyModels.from_folder(spark, args.folder), args.output)
+    return mesh_jobs.import_ply(PlyModels.from_folder(spark, args.folder, args.lenient), args.output)
 
 
 def _export_ply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -144,6 +148,12 @@ def _voxels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return mesh_jobs.mesh_surface_voxels(read_meshes(spark, args.data), args.output, args.seed, args.voxel_size)
 
 
+def _mesh_stages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pose, sample, voxelise, halve and colour every mesh, saving each stage as PLY files."""
+    meshes = read_meshes(spark, args.data)
+    return mesh_jobs.run_mesh_stages(meshes, args.output, args.axis, args.keep, args.seed, args.voxel_size)
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> VentureTables:
     if args.data:
         return VentureTables.from_folder(spark, args.data)
@@ -180,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     odds = command(_odds, "output")
     odds.add_argument("--train", action="store_true", help="fit and save the model first")
-    reporting = [odds, command(_preview), command(_sql, "statement")]
+    reporting = [odds, command(_preview), command(_audit), command(_sql, "statement")]
     reporting += [command(job, "output") for job in (_analytics, _charts, _cluster)]
     for options in reporting:
         source = options.add_mutually_exclusive_group(required=True)
@@ -200,12 +210,14 @@ def _parser() -> argparse.ArgumentParser:
     for options in (load, stream_rounds, *reporting):
         options.add_argument("--location", help="the schema's folder, if the catalog does not know it")
 
-    command(_import_ply, "folder", "output")
+    import_ply = command(_import_ply, "folder", "output")
+    import_ply.add_argument("--lenient", action="store_true", help="accept point clouds and 'uchar uint' face lists")
     command(_export_ply, "data", "output").add_argument("--clouds", action="store_true", help="instead of the meshes")
-    meshes = command(_meshes, "data", "output")
-    meshes.add_argument("--axis", choices=["x", "y", "z"], default="y")
-    meshes.add_argument("--keep", choices=["left", "right"], default="left")
-    voxels = command(_voxels, "data", "output")
-    voxels.add_argument("--seed", type=int, default=0)
-    voxels.add_argument("--voxel-size", type=float, help="default: 1/120 of each mesh's diagonal")
+    meshes, voxels, stages = (command(job, "data", "output") for job in (_meshes, _voxels, _mesh_stages))
+    for options in (meshes, stages):
+        options.add_argument("--axis", choices=["x", "y", "z"], default="y")
+        options.add_argument("--keep", choices=["left", "right"], default="left")
+    for options in (voxels, stages):
+        options.add_argument("--seed", type=int, default=0)
+        options.add_argument("--voxel-size", type=float, help="default: 1/120 of each mesh's diagonal")
     return parser

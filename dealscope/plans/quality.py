@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators.frames import literal_frame, union_all
 from dealscope.operators.matching import OBJECT_KEY, Match
+from dealscope.operators.ordering import Order
 from dealscope.operators.skew import lookup_join
-from dealscope.plans import views
-from dealscope.schemas import REPORTED_LAYOUTS, Layout
+from dealscope.plans import reports, views
+from dealscope.schemas import LAYOUTS, REPORTED_LAYOUTS, Layout
 from dealscope.sources.tables import VentureTables
 
 COVERAGE_COLUMNS = {
@@ -34,39 +35,34 @@ def table_row_counts(db: VentureTables, layouts: Sequence[Layout] = REPORTED_LAY
 
 def preview_tables(db: VentureTables, rows: int = 10) -> dict[str, DataFrame]:
     """Any few rows of each reported table, for a first look."""
-    return {layout.name: db.read(layout).limit(rows) for layout in REPORTED_LAYOUTS}
+    return {layout.dataset_name: db.read(layout).limit(rows) for layout in REPORTED_LAYOUTS}
+
+
+def preview_cells(db: VentureTables, rows: int = 10, country: str = "USA") -> DataFrame:
+    """:func:`preview_tables` and a country's newest objects, as one table with a row for each value, in text."""
+    newest = reports.recent_objects(db, country, "created_at", rows, all_columns=True)
+    previews = [_as_cells(name, shown, ["id"]) for name, shown in preview_tables(db, rows).items()]
+    order = [F.desc_nulls_first("created_at"), "id"]
+    return union_all([*previews, _as_cells(f"newest_{country.lower()}_objects", newest, order)])
 
 
 def quality_checks(db: VentureTables) -> DataFrame:
     """One count per check. ``passed`` is set for the two that are invariants and is null for the others."""
-    sizes = table_row_counts(db).selectExpr("'rows_' || table_name AS check_name", "row_count AS value")
-    gaps = _as_checks(
-        db.objects,
-        null_founded_at="count_if(founded_at IS NULL)",
-        null_funding_total_usd="count_if(funding_total_usd IS NULL)",
-    )
-    object_links = _as_checks(
-        _uses_per_value(
-            db.objects.selectExpr("id AS ids", "entity_id AS entities"),
-            db.acquisitions.selectExpr("acquiring_object_id AS buyers", "acquired_object_id AS targets"),
-            db.funding_rounds.selectExpr("object_id AS rounds"),
-        ),
-        bad_acq_buyers="sum(buyers) FILTER (WHERE value IS NULL OR entities = 0)",
-        bad_acq_targets="sum(targets) FILTER (WHERE value IS NULL OR entities = 0)",
+    counts = _integrity_checks(
+        db,
+        REPORTED_LAYOUTS,
         bad_acq_buyers_by_id="sum(buyers) FILTER (WHERE value IS NULL OR ids = 0)",
         bad_acq_targets_by_id="sum(targets) FILTER (WHERE value IS NULL OR ids = 0)",
         join_rows_now="sum(rounds * entities) FILTER (WHERE value IS NOT NULL)",
     )
-    round_links = _as_checks(
-        _uses_per_value(
-            db.funding_rounds.selectExpr("funding_round_id AS rounds"),
-            db.investments.selectExpr("funding_round_id AS investments"),
-        ),
-        bad_invest_round="sum(investments) FILTER (WHERE value IS NULL OR rounds = 0)",
-    )
     names = _as_checks(views.investor_deals(db), blanks_left="count_if(coalesce(investor_name, '') = '')")
     passed = F.expr("CASE check_name WHEN 'join_rows_now' THEN value > 0 WHEN 'blanks_left' THEN value = 0 END")
-    return union_all([sizes, gaps, object_links, round_links, names]).withColumn("passed", passed)
+    return union_all([counts, names]).withColumn("passed", passed)
+
+
+def audit_schema(db: VentureTables) -> DataFrame:
+    """The sizes of all eleven loaded tables, their dangling references and missing values. It only reads."""
+    return _integrity_checks(db, LAYOUTS)
 
 
 def orphan_references(db: VentureTables) -> DataFrame:
@@ -119,6 +115,45 @@ def missing_founded_share(db: VentureTables) -> DataFrame:
     )
 
 
+def _integrity_checks(db: VentureTables, layouts: Sequence[Layout], **more_link_checks: str) -> DataFrame:
+    sizes = table_row_counts(db, layouts).selectExpr("'rows_' || table_name AS check_name", "row_count AS value")
+    gaps = _as_checks(
+        db.objects,
+        null_founded_at="count_if(founded_at IS NULL)",
+        null_funding_total_usd="count_if(funding_total_usd IS NULL)",
+    )
+    object_links = _as_checks(
+        _uses_per_value(
+            db.objects.selectExpr("id AS ids", "entity_id AS entities"),
+            db.acquisitions.selectExpr("acquiring_object_id AS buyers", "acquired_object_id AS targets"),
+            db.funding_rounds.selectExpr("object_id AS rounds"),
+        ),
+        bad_acq_buyers="sum(buyers) FILTER (WHERE value IS NULL OR entities = 0)",
+        bad_acq_targets="sum(targets) FILTER (WHERE value IS NULL OR entities = 0)",
+        **more_link_checks,
+    )
+    round_links = _as_checks(
+        _uses_per_value(
+            db.funding_rounds.selectExpr("funding_round_id AS rounds"),
+            db.investments.selectExpr("funding_round_id AS investments"),
+        ),
+        bad_invest_round="sum(investments) FILTER (WHERE value IS NULL OR rounds = 0)",
+    )
+    return union_all([sizes, gaps, object_links, round_links])
+
+
+def _as_cells(preview: str, shown: DataFrame, order: Order) -> DataFrame:
+    """The values of a few rows, which one task may number."""
+
+    def as_text(column: str, kind: str) -> Column:
+        return F.date_format(column, "yyyy-MM-dd HH:mm:ss") if "timestamp" in kind else F.col(column).cast("string")
+
+    values = F.posexplode(F.array(*(as_text(*column) for column in shown.dtypes))).alias("place", "value")
+    cells = shown.withColumn("row_no", F.row_number().over(Window.orderBy(*order))).select("row_no", values)
+    name = F.get(F.lit(shown.columns), "place").alias("column_name")
+    return cells.select(F.lit(preview).alias("preview"), "row_no", name, F.expr("place + 1 AS position"), "value")
+
+
 def _object_references(db: VentureTables) -> DataFrame:
     """Rows per table, reference column and value. Counting first shrinks a hot value to one row."""
     cells = union_all(

@@ -41,11 +41,13 @@ class _Analysis:
     order: Order
     export: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
+    # For a result whose number of rows does not depend on the data.
+    log_whole: bool = False
 
 
 def _analyses() -> list[_Analysis]:
     return [
-        _Analysis("quality_checks", quality.quality_checks, ["check_name"]),
+        _Analysis("quality_checks", quality.quality_checks, ["check_name"], log_whole=True),
         _Analysis(
             "top_funded_companies",
             lambda db: reports.top_funded_companies(db, EXPORT_ROWS),
@@ -87,7 +89,8 @@ def run_analytics(db: VentureTables, export_folder: str) -> DataFrame:
 
     def run(analysis: _Analysis) -> DataFrame | None:
         rows = checkpoint(analysis.build(db)) if analysis.export else analysis.build(db)
-        preview = top_k(rows, analysis.order, PREVIEW_ROWS).collect()
+        shown = rows.orderBy(*analysis.order) if analysis.log_whole else top_k(rows, analysis.order, PREVIEW_ROWS)
+        preview = shown.collect()
         log.info("%s\n%s", analysis.name, "\n".join(" | ".join(map(str, row)) for row in [rows.columns, *preview]))
         if analysis.export is None:
             return None

@@ -35,6 +35,11 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_checks(VentureTables.from_folder(spark, data_dir))
 
 
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten whole rows of each main table and the ten newest objects of the USA, one row per value."""
+    return quality.preview_cells(VentureTables.from_folder(spark, data_dir))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each stored table."""
     return quality.table_row_counts(VentureTables.from_folder(spark, data_dir))

@@ -112,6 +112,18 @@ class PlainLoad:
             self._load(layout)
         return self
 
+    def audit(self):
+        objects, deals = self.tables["objects"], self.tables["acquisitions"]
+        entities = {row["entity_id"] for row in objects} - {None}
+        keys = {row["funding_round_id"] for row in self.tables["funding_rounds"]} - {None}
+        return {f"rows_{name}": len(rows) for name, rows in self.tables.items()} | {
+            "bad_acq_buyers": sum(row["acquiring_object_id"] not in entities for row in deals),
+            "bad_acq_targets": sum(row["acquired_object_id"] not in entities for row in deals),
+            "bad_invest_round": sum(row["funding_round_id"] not in keys for row in self.tables["investments"]),
+            "null_founded_at": sum(row["founded_at"] is None for row in objects),
+            "null_funding_total_usd": sum(row["funding_total_usd"] is None for row in objects),
+        }
+
     def report(self) -> list[tuple]:
         outcomes = ("malformed", "orphaned", "duplicate", "added")
         return [

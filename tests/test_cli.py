@@ -17,8 +17,9 @@ def test_sql_and_previews_see_the_tables(capsys):
     source = ["--data", data_folder("sf0.001")]
     cli.main(["sql", "SELECT count(*) > 0 AS funded FROM company_funding f JOIN objects ON id = f.entity_id", *source])
     assert "true" in capsys.readouterr().out
-    cli.main(["preview", *source])
-    assert "stock_symbol" in capsys.readouterr().out
+    cli.main(["--rows", "2", "preview", *source])
+    shown = capsys.readouterr().out
+    assert "stock_symbol" in shown and sum(line.startswith("|") for line in shown.splitlines()) == 5 * 3
 
 
 def test_from_csv_files_to_an_exported_report(tmp_path):

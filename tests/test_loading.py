@@ -3,14 +3,15 @@ from pyspark.sql import functions as F
 
 from dealscope import schemas
 from dealscope.operators.matching import Match
-from dealscope.plans import loading, quick_import
+from dealscope.plans import loading, quality, quick_import
 from dealscope.queries import loading as queries
+from dealscope.sources import csv_files
 from dealscope.sources.csv_files import CsvFiles
 from dealscope.sources.tables import VentureTables, read_table
 from dealscope.sources.warehouse import BatchTable, Warehouse
 from tests import plain_load
 from tests.plain_load import PlainLoad
-from tests.support import assert_same_rows, data_folder, frame, read_rows, rows_of
+from tests.support import assert_same_rows, data_folder, frame, read_rows, rows_of, scratch_tables
 
 
 def open_folder(spark, folder, layouts=schemas.LAYOUTS):
@@ -46,7 +47,7 @@ def test_delivery_of_odd_records(spark, odd_folder, as_if_large):
     assert_loads_like_plain_python(spark, odd_folder)
 
 
-@pytest.mark.parametrize("table", ["investments", "ipos", "relationships"])
+@pytest.mark.parametrize("table", [layout.name for layout in schemas.LAYOUTS])
 def test_one_table_gains_the_same_rows_as_in_a_whole_delivery(spark, odd_folder, table):
     expected = PlainLoad.of_folder(odd_folder).run().added[table]
     assert expected
@@ -102,6 +103,27 @@ def test_folder_load_stops_at_a_missing_file_and_resumes(spark, tmp_path):
     assert_same_rows(loading.load_folder(spark, str(tmp_path), "resumed", "d-1"), expected.report())
     for table in ("objects", "degrees", "milestones", "funds"):
         assert_same_rows(spark.table(f"resumed.{table}"), values(expected.tables[table]))
+    assert dict(quality.audit_schema(VentureTables.from_schema(spark, "resumed")).collect()) == expected.audit()
+
+
+def test_stray_quotes_give_the_records_between_them_back_and_a_load_leaves_no_scratch(spark, tmp_path):
+    # Made-up records. The two stray quotes would join 5,002 lines into one record with too few fields.
+    texts = ['1,a,,,,,,,"never closed,,', *(f"{n},{n},,,,,,,plain,," for n in range(5000)), '2,b,,,,,,,,,disk 5"']
+    texts.append('3,c,,,,,,,"two,\n""lines""",,')
+    write_csv_files(tmp_path, [{"file_name": "relationships.csv", "csv_text": text} for text in texts])
+    before = scratch_tables(spark)
+    report = loading.load_folder(spark, str(tmp_path), "stray_quotes", "first")
+    assert rows_of(report.where("records_read > 0")) == [("relationships", 5003, 2, 0, 0, 5001, 5001)]
+    assert scratch_tables(spark) == before
+
+
+def test_a_record_too_large_to_hold_stops_the_load_at_its_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 10_000)
+    # Made-up records whose stray quotes happen to leave the right number of fields.
+    texts = ["0,z,,,,,,,,,", '1,a,,,,,,,"never closed,,', *["9,9,,,,,,,plain,,"] * 500, '2,b,,,,,,,disk 5",,']
+    write_csv_files(tmp_path, [{"file_name": "relationships.csv", "csv_text": text} for text in texts])
+    with pytest.raises(ValueError, match="relationships.csv: the record at line 3 runs over 502 lines"):
+        loading.load_folder(spark, str(tmp_path), "huge_record", "first")
 
 
 def test_a_schema_with_foreign_tables_is_refused(spark, tmp_path):
