@@ -26,6 +26,8 @@ from dealscope.runtime import materialize, scratch_scope
 BLOCKS, BLOCK_BITS = 4, 16
 # The window sizes in words, each with the step between windows in a document. Sizes are odd, so no vote is tied.
 WINDOW_STEPS = {size: max(1, size // 4) for size in (1, 3, 5, 7, 9, 15, 23, 31, 39)}
+# The circuit takes in few words at a time, which keeps each of its generated methods short.
+VOTES_PER_LAYER = 13
 # The most index rows that are broadcast at once. A larger benchmark is searched in several passes.
 MAX_INDEX_ROWS = 2_000_000
 
@@ -107,32 +109,41 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def simhash(hashes: Column) -> Column:
+    """The fingerprint of an odd number of hashes: each bit is the one that most of them have."""
+
+    def with_bit(fingerprint: Column, bit: Column) -> Column:
+        ones = F.aggregate(hashes, F.lit(0), lambda count, value: count + F.getbit(value, bit))
+        return F.shiftleft(fingerprint, 1).bitwiseOR((2 * ones > F.size(hashes)).cast("long"))
+
+    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
+
+
 def fingerprint_windows(texts: DataFrame) -> DataFrame:
     """Turn rows of word ``hashes``, ``size`` and ``step`` into one row per window, with ``start`` and ``fingerprint``.
 
-    Bit b of a fingerprint is the majority of bit b over the window's hashes. A circuit of adders takes all 64
-    votes at once, in generated code. It is built for the largest window; a smaller one is filled up with equally
-    many words of zeros and of ones, which leaves every majority as it is.
+    This is :func:`simhash` made fast enough for a corpus: a circuit of adders takes all 64 votes at once, in
+    generated code. It is built for the largest window; a smaller one is filled up with equally many words of
+    zeros and of ones, which leaves every majority as it is.
     """
     voters = max(WINDOW_STEPS)
-    wires = {
-        f"vote_{place}": (0, f"coalesce(IF({place} < size, get(hashes, start + {place}), NULL), {-(place % 2)}L)")
-        for place in range(voters)
-    }
+    votes = [
+        f"coalesce(IF({place} < size, get(hashes, start + {place}), NULL), {-(place % 2)}L)" for place in range(voters)
+    ]
     carried = F.when(F.col("size") > 0, F.struct(*texts.drop("hashes", "step").columns))
     starts = F.expr("IF(size(hashes) >= size, sequence(0, size(hashes) - size, step), NULL)")
     rows = texts.select(carried.alias("carried"), "hashes", "size", F.explode(starts).alias("start"))
     # Spark gives a projection a Java method of its own only if it reads each input twice. As one method, the
     # circuit would be too long for the JVM to compile, and run many times slower.
     passed_on = ["coalesce(carried, carried) AS carried", "start | start AS start"]
-    while True:
-        rows = rows.selectExpr(*passed_on, *(f"{formula} AS {name}" for name, (_, formula) in wires.items()))
-        digits = defaultdict(list)
-        for name, (digit, _) in wires.items():
-            digits[digit].append(name)
-        if len(digits) == len(wires):
-            break
-        wires = _adder_layer(digits)
+    digits: dict[int, list[str]] = {}
+    while votes or any(len(names) > 1 for names in digits.values()):
+        wires = _adder_layer(digits, finishing=not votes) + [(0, vote) for vote in votes[:VOTES_PER_LAYER]]
+        votes, digits = votes[VOTES_PER_LAYER:], defaultdict(list)
+        formulas = [f"{formula} AS wire_{number}" for number, (_, formula) in enumerate(wires)]
+        rows = rows.selectExpr(*passed_on, *(["hashes", "size"] if votes else []), *formulas)
+        for number, (digit, _) in enumerate(wires):
+            digits[digit].append(f"wire_{number}")
 
     # Compares the counts with the size of a majority, from the lowest binary digit up.
     enough = "-1L"
@@ -144,7 +155,7 @@ def fingerprint_windows(texts: DataFrame) -> DataFrame:
 def join_within_radius(windows: DataFrame, known: DataFrame, settings: MatchSettings) -> DataFrame:
     """Pair ``windows`` with the few ``known`` ones of their ``size`` whose ``fingerprint`` is within the radius.
 
-    A pair comes once for each block that finds it. The known fingerprint is called ``known_fingerprint``.
+    A pair comes once for each block that finds it. ``known`` is read twice, so it should be a stored table.
     """
 
     def keys(change: Column) -> Column:
@@ -154,24 +165,28 @@ def join_within_radius(windows: DataFrame, known: DataFrame, settings: MatchSett
 
         return F.explode(F.array(*map(key, range(BLOCKS))))
 
-    index = known.withColumn("change", F.explode(F.lit(_block_changes(settings)))).withColumn("key", keys(F.col("change")))
-    index = index.withColumnRenamed("fingerprint", "known_fingerprint").drop("size", "change")
-    pairs = windows.withColumn("key", keys(F.lit(0))).join(F.broadcast(index), "key")
-    return pairs.where(F.expr("bit_count(fingerprint ^ known_fingerprint)") <= settings.radius).drop("key")
+    # The index has dozens of rows per window, so it holds nothing but the fingerprint.
+    changes = F.explode(F.lit(_block_changes(settings)))
+    index = known.select("size", "fingerprint").distinct().withColumn("change", changes)
+    index = index.select(keys(F.col("change")).alias("key"), F.col("fingerprint").alias("match"))
+    hits = windows.withColumn("key", keys(F.lit(0))).join(F.broadcast(index), "key")
+    hits = hits.where(F.expr("bit_count(fingerprint ^ match)") <= settings.radius)
+    details = known.withColumnRenamed("fingerprint", "match").drop("size")
+    return hits.join(F.broadcast(details), "match").drop("key", "match")
 
 
-def _adder_layer(digits: dict[int, list[str]]) -> dict[str, tuple[int, str]]:
-    """Replace every three wires of one binary digit, or the last two, by their sum and their carry."""
+def _adder_layer(digits: dict[int, list[str]], finishing: bool) -> list[tuple[int, str]]:
+    """Replace every three wires of one binary digit, or when ``finishing`` the last two, by their sum and carry."""
     outputs = []
     for digit, names in digits.items():
         while len(names) >= 3:
             a, b, c, *names = names
             outputs += [(digit, f"{a} ^ {b} ^ {c}"), (digit + 1, f"({a} & {b}) | ({c} & ({a} | {b}))")]
-        if len(digits[digit]) == 2 and all(len(digits[lower]) == 1 for lower in range(digit)):
+        if finishing and len(digits[digit]) == 2 and all(len(digits[lower]) == 1 for lower in range(digit)):
             outputs += [(digit, " ^ ".join(names)), (digit + 1, " & ".join(names))]
         else:
             outputs += [(digit, f"{name} | {name}") for name in names]
-    return {f"wire_{number}": output for number, output in enumerate(outputs)}
+    return outputs
 
 
 def _block_changes(settings: MatchSettings) -> list[int]:
@@ -206,8 +221,10 @@ def _shingle_weights(items: DataFrame, count: int, settings: MatchSettings) -> D
 def _passages_near_items(docs: DataFrame, items: DataFrame, sizes: list[int], settings: MatchSettings) -> DataFrame:
     """``doc_id``, ``item`` and each ``passage`` where the item would stand, with a margin for inserted words."""
     hashes = F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
-    known = items.select("item", F.size("words").alias("length"), hashes, "size", F.lit(1).alias("step"))
-    known = fingerprint_windows(known).withColumnRenamed("start", "offset")
+    known = items.select("item", F.size("words").alias("length"), hashes, "size")
+    known = known.withColumn("offset", F.expr("explode(sequence(0, length - size))"))
+    fingerprint = simhash(F.expr("slice(hashes, offset + 1, size)"))
+    known = materialize(known.withColumn("fingerprint", fingerprint).drop("hashes"))
 
     steps = F.create_map(*(F.lit(value) for size in sizes for value in (size, WINDOW_STEPS[size])))
     texts = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("*", hashes)
