@@ -127,6 +127,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+ALL = (
+    language_model_scores,
+    repeated_passages,
+    quality_selection,
+    page_languages,
+    similar_embeddings,
+    token_digests,
+    secret_spans,
+    shard_assignment,
+    near_duplicate_groups,
+    benchmark_contamination,
+)
+
+
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     """The usual tokenizer's file, in the given folder or the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")

@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dealscope.llm import queries
+from dealscope.llm.__main__ import main
 from dealscope.llm.tables import read_corpus_table
 from dealscope.runtime import materialize
 from tests.llm.corpus import edited, odd_documents, prose, with_clashing_columns, write_corpus
@@ -39,21 +40,15 @@ def test_each_stage_takes_effect_and_passes_odd_rows_and_columns_on(spark, tmp_p
     assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id", "token_ids"), expected)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.language_model_scores,
-        queries.repeated_passages,
-        queries.quality_selection,
-        queries.page_languages,
-        queries.similar_embeddings,
-        queries.token_digests,
-        queries.secret_spans,
-        queries.shard_assignment,
-        queries.near_duplicate_groups,
-        queries.benchmark_contamination,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.ALL, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_saves_a_result_and_bytes_that_are_no_text_do_no_harm(spark, tmp_path):
+    # Deliberately corrupted text: FF is never part of UTF-8.
+    spark.sql("SELECT 1L AS doc_id, string(X'61FF20') || 'token=made-up' AS text").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    main(["secret_spans", str(tmp_path), str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/secret_spans").first().spans == "assign:9:16"
