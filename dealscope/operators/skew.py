@@ -61,11 +61,13 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows, counted and measured, are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) > MEASURED_UP_TO * limit:
+    limit, estimate = table.sparkSession._jconf.autoBroadcastJoinThreshold(), _estimated_bytes(table)
+    if estimate > MEASURED_UP_TO * limit:
         return False
-    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
+    sizes = table.selectExpr(" + ".join(["8L", *map(_field_bytes, table.schema)]) + " AS bytes")
+    # What seems small is added up by one task, which spares the measurement a shuffle.
+    sizes = sizes.coalesce(1) if estimate <= limit else sizes
+    return sizes.selectExpr("coalesce(sum(bytes), 0)").collect()[0][0] <= limit
 
 
 def lookup_join(
