@@ -16,6 +16,8 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from this much text still fit the processor's caches.
 PIECE_BYTES = 1 << 20
 BLOCK_VALUES = 1 << 14
+MIN_SUMMING_TASKS = 256
+SUMMING_TASKS_PER_CORE = 8
 
 
 def decodable(texts: pa.Array) -> pa.Array:
@@ -50,7 +52,8 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Let every task fill an array of fixed ``shape`` from its rows, and return the sum of these arrays.
 
-    The arrays are added block by block in a shuffle, so only the total is collected.
+    The arrays are added block by block in a shuffle, so only the total is collected. A huge input is shared among
+    a few tasks per core, so that the size of this shuffle follows the cluster's and not the input's.
     """
 
     def blocks_of_task(batches: Batches) -> Batches:
@@ -66,7 +69,8 @@ def sum_over_tasks(
 
     schema = "start long, values binary"
     total = np.zeros(shape, dtype)
-    blocks = rows.mapInArrow(blocks_of_task, schema).groupBy("start").applyInArrow(add_up, schema)
+    tasks = max(MIN_SUMMING_TASKS, SUMMING_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = rows.coalesce(tasks).mapInArrow(blocks_of_task, schema).groupBy("start").applyInArrow(add_up, schema)
     for start, values in blocks.collect():
         total.ravel()[start : start + BLOCK_VALUES] = np.frombuffer(values, dtype)
     return total
@@ -75,8 +79,21 @@ def sum_over_tasks(
 def hash_sample(rows: DataFrame, key: str, at_most: int, seed: int = 0) -> DataFrame:
     """A uniform sample that depends on the ``key`` values alone. Only about ``at_most`` rows leave the scan."""
     draw = F.xxhash64(F.lit(seed), key)
-    share = (at_most + 5 * at_most**0.5 + 10) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(at_most)
+    return rows.where(_among_smallest(draw, at_most, rows.count())).orderBy(draw).limit(at_most)
+
+
+def most_frequent(counts: DataFrame, key: str, at_most: int) -> pa.Table:
+    """The ``at_most`` rows of a stored table with the largest ``n``, largest first. Ties go by a hash of ``key``.
+
+    The counts of counts show where the cut lies, which spares every task from sending its own best rows.
+    """
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(at_most).toArrow()
+    reached = np.cumsum(levels["count"].to_numpy())
+    if (last := int(np.searchsorted(reached, at_most))) < len(levels):
+        level, tied = levels["n"][last].as_py(), levels["count"][last].as_py()
+        drawn = _among_smallest(F.xxhash64(key), at_most - int(reached[last]) + tied, tied)
+        counts = counts.where((F.col("n") > level) | ((F.col("n") == level) & drawn))
+    return counts.orderBy(F.desc("n"), F.xxhash64(key)).limit(at_most).toArrow()
 
 
 def to_objects(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -84,6 +101,11 @@ def to_objects(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def _among_smallest(hashes: Column, wanted: int, total: int) -> Column:
+    """A generous test of whether a 64-bit hash is one of the ``wanted`` smallest of ``total``."""
+    return hashes / 2.0**64 + 0.5 <= (wanted + 5 * wanted**0.5 + 10) / max(total, 1)
+
+
 def _piece_bounds(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1
     piece = (np.cumsum(sizes) - sizes) // size

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dealscope.llm.batches import Batches, decodable, pieces, to_objects
+from dealscope.llm.batches import Batches, decodable, most_frequent, pieces, to_objects
 from dealscope.llm.text_arrays import offsets_of, text_bytes
-from dealscope.runtime import task_count
+from dealscope.runtime import materialize, scratch_scope, task_count
 
 ID_BYTES = 4
 MIN_CHUNK_BYTES = 64
@@ -123,8 +123,10 @@ def encode_shared_chunks(texts: DataFrame, tokenizer: Broadcast, settings: Chunk
             sizes = pc.binary_length(pa.array(chunks, pa.string()))
             yield pa.record_batch({"digest": pa.array(map(_digest, chunks), pa.binary()), "size": sizes})
 
-    counted = texts.select("text").mapInArrow(list_digests, "digest binary, size int").groupBy("digest", "size").count()
-    top = counted.where("count > 1").orderBy(F.desc("count"), "digest").limit(settings.max_shared_chunks).toArrow()
+    with scratch_scope(texts.sparkSession):
+        listed = texts.select("text").mapInArrow(list_digests, "digest binary, size int")
+        repeated = materialize(listed.groupBy("digest", "size").agg(F.count("*").alias("n")).where("n > 1"))
+        top = most_frequent(repeated, "digest", settings.max_shared_chunks)
     wanted = set(to_objects(top["digest"])[np.cumsum(top["size"].to_numpy()) <= settings.max_shared_bytes])
     if not wanted:
         return {}

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.llm.batches import PIECE_BYTES, Batches, pieces, sum_over_tasks, to_objects
+from dealscope.llm.batches import PIECE_BYTES, Batches, most_frequent, pieces, sum_over_tasks, to_objects
 from dealscope.llm.text_arrays import Words, combine, owners, split_words, sum_per_text
 from dealscope.runtime import materialize, scratch_scope
 
@@ -169,11 +169,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _build_lexicon(counts: DataFrame, settings: MaxentSettings) -> Lexicon:
     distinct, tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    # Cutting by count, found from the counts of counts, spares every task from sending its own best words.
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(settings.frequent_words).toArrow()
-    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= settings.frequent_words]
-    frequent = counts.where(F.col("n") >= int(fitting.min(initial=tokens + 1))).toArrow()
-    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    frequent = most_frequent(counts, "word", settings.frequent_words)
     spellings = to_objects(frequent["word"].cast(pa.binary()))
     word_counts = np.append(frequent["n"].to_numpy(), 0)
 

@@ -27,7 +27,7 @@ def test_each_stage_takes_effect_and_passes_odd_rows_and_columns_on(spark, tmp_p
         benchmark=[{"item_id": 1, "text": item}],
     )
     docs = with_clashing_columns(read_corpus_table(spark, folder, "documents"))
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [range(60, 70), [70, 71], [72], []]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [range(60, 70), [70, 71, 9005], [72], []]):
         kept, rows = materialize(stage(spark, docs, folder)), [row for row in rows if row[0] not in gone]
         assert kept.dtypes == docs.dtypes
         assert_same_rows(kept.select("doc_id"), [row[:1] for row in rows])
