@@ -20,6 +20,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.sieve import without_ids
 from dealscope.operators.frames import union_all
 from dealscope.runtime import materialize, scratch_scope
 
@@ -100,8 +101,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The rows that :func:`flag_contaminated` does not flag, with all their columns."""
-    matches = find_benchmark_matches(docs, benchmark, settings)
-    return docs.join(matches, docs["doc_id"].eqNullSafe(matches["doc_id"]), "left_anti")
+    return without_ids(docs, find_benchmark_matches(docs, benchmark, settings))
 
 
 def words_of(text: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, pieces
 from dealscope.llm.components import connected_components, with_component
+from dealscope.llm.sieve import Sieve, without_ids
 from dealscope.llm.text_arrays import (
     offsets_of,
     owners,
@@ -101,8 +102,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, index: HammingIndex = HammingIndex()
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns."""
-    dropped = find_near_duplicates(docs, shingle_words, min_percent, index).where("NOT kept")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_ids(docs, find_near_duplicates(docs, shingle_words, min_percent, index).where("NOT kept"))
 
 
 def hamming_join(signatures: DataFrame, index: HammingIndex) -> DataFrame:
@@ -170,7 +170,8 @@ def _duplicates(
     clusters = connected_components(hamming_join(signatures, index))
     clustered = clusters.union(clusters.select("parent", "parent").distinct()).toDF("id", "group")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("payload"))
-    texts = materialize(texts.where("payload IS NOT NULL").join(clustered, "id").distinct())
+    texts = Sieve(clustered.select("id")).possible(texts.dropna(), "id")
+    texts = materialize(texts.join(clustered.hint("merge"), "id").distinct())
     load = F.greatest(F.lit(1 / TILE_ROWS), F.least(F.octet_length("payload") / TILE_BYTES, F.lit(0.5)))
 
     def similar_enough(payloads: pa.Array):

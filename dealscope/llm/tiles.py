@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, pieces
 from dealscope.llm.components import smallest_reachable
+from dealscope.llm.sieve import Sieve
 from dealscope.llm.text_arrays import run_starts
 from dealscope.runtime import materialize, task_count
 
@@ -69,7 +70,9 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> D
     own_tile = F.array(F.pmod(F.xxhash64("id"), "tiles"))
     tile = F.explode(F.when(F.col("id") == F.col("leader"), F.expr("sequence(0L, tiles - 1)")).otherwise(own_tile))
     cells = (
-        members.join(groups, "group")
+        Sieve(groups.select("group"))
+        .possible(members, "group")
+        .join(groups.hint("merge"), "group")
         .withColumn("tile", tile)
         .selectExpr(
             "group",
