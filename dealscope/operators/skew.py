@@ -20,7 +20,7 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 # Bounds the broadcast list of hot keys. A key beyond it holds under 0.01% of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
-# A frame whose estimate exceeds the broadcast threshold by more than this factor counts as large, unmeasured.
+# A frame whose input exceeds the broadcast threshold by more than this factor counts as large, unmeasured.
 MEASURED_UP_TO = 20
 
 
@@ -61,7 +61,7 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows, counted and measured, are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit, estimate = table.sparkSession._jconf.autoBroadcastJoinThreshold(), _estimated_bytes(table)
+    limit, estimate = _broadcast_limit(table), _input_bytes(table)
     if estimate > MEASURED_UP_TO * limit:
         return False
     sizes = table.selectExpr(" + ".join(["8L", *map(_field_bytes, table.schema)]) + " AS bytes")
@@ -77,12 +77,15 @@ def lookup_join(
 
     A small table is broadcast, and a few keys first cut a large one down. If both sides are large, each hot
     key is split over salts in proportion to its rows, and only the table's rows for those keys are copied.
+    If both seem small, measuring would cost more than joining, and the choice is left to adaptive execution.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         hot: covers every key of ``rows``. Give it if several joins share it, or a cheaper frame has the keys.
     """
     keys = list(keys)
+    if isinstance(table, DataFrame) and _seems_small(table) and _seems_small(rows if hot is None else hot.keys):
+        return _without_estimate(rows).join(_without_estimate(table), keys, how)
     table, small = table if isinstance(table, Lookup) else Lookup.of(table)
     if small:
         return rows.join(F.broadcast(table), keys, how)
@@ -97,8 +100,7 @@ def lookup_join(
 
 def sized(table: DataFrame) -> DataFrame:
     """``table`` in a form that is cheap to measure: an aggregate of a large input is written out first."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table if _estimated_bytes(table) <= limit else materialize(table)
+    return table if _seems_small(table) else materialize(table)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -139,8 +141,29 @@ def _salted_join(rows: DataFrame, table: DataFrame, hot: DataFrame, how: str) ->
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _seems_small(table: DataFrame) -> bool:
+    return _input_bytes(table) <= _broadcast_limit(table)
+
+
+def _input_bytes(table: DataFrame) -> int:
+    """The size of the largest source that a frame reads, as Spark estimates it."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    return max((int(str(source.stats().sizeInBytes())) for source in sources if not _is_nothing(source)), default=0)
+
+
+def _is_nothing(source) -> bool:
+    return source.nodeName() == "LogicalRDD" and source.rdd().getNumPartitions() == 0
+
+
+def _without_estimate(table: DataFrame) -> DataFrame:
+    """The same rows, of unknown size to the planner. Only adaptive execution, which measures, can broadcast them."""
+    spark = table.sparkSession
+    return table.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), table.schema))
 
 
 def _field_bytes(field: StructField) -> str:
