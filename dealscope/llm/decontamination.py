@@ -76,7 +76,7 @@ def find_benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
-    """For every row ``doc_id``, ``contaminated``, ``n_items``, and the ``item_id`` and ``similarity`` of its best match.
+    """For every row ``doc_id``, ``contaminated``, ``n_items``, and its best ``item_id`` and ``similarity``.
 
     Of items that match equally well, the one with the smallest id is named.
     """
@@ -206,8 +206,8 @@ def _with_window_size(items: DataFrame, settings: MatchSettings) -> DataFrame:
 def _shingles(settings: MatchSettings) -> Column:
     """The distinct shingles of ``words``."""
     last = F.greatest(F.size("words") - settings.shingle_words + 1, F.lit(1))
-    starts = F.sequence(F.lit(1), last)
-    return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at, settings.shingle_words))))
+    starts, length = F.sequence(F.lit(1), last), settings.shingle_words
+    return F.array_distinct(F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, length))))
 
 
 def _shingle_weights(items: DataFrame, count: int, settings: MatchSettings) -> DataFrame:

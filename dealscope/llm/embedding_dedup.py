@@ -140,8 +140,7 @@ def _describe(distinct: DataFrame, pivots: np.ndarray, min_cosine: float, index:
                 rows = rows.append_column("dimensions", dimensions).append_column("core", core.astype(np.int32))
                 yield rows.append_column("nearest", pa.array(list(nearest.astype(np.int32))))
 
-    vector_type = distinct.schema["embedding"].dataType.simpleString()
-    schema = f"digest string, id long, copies long, embedding {vector_type}, dimensions int, core int, nearest array<int>"
+    schema = f"{distinct.schema.toDDL()}, dimensions int, core int, nearest array<int>"
     return distinct.repartition(task_count(spark), "digest").mapInArrow(describe, schema)
 
 

@@ -58,7 +58,7 @@ class TextModel:
         """An array of the text's likelihood in each language, scaled to a sum of 1. HTML entities are resolved."""
         table = self.log_probabilities
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def classify(texts: pa.Array) -> pa.Array:
             plain = pa.array(map(html.unescape, to_objects(texts.fill_null(""))), pa.string())
             buckets, text_of_gram = _trigrams(plain)
             scores = np.column_stack([np.bincount(text_of_gram, row[buckets], len(texts)) for row in table.value])
@@ -66,7 +66,7 @@ class TextModel:
             shares = np.exp((scores - scores.max(axis=1, keepdims=True)) / GRAM)
             return pa.array(list(shares / shares.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
 
-        return text_function(judge, "array<double>")(text)
+        return text_function(classify, "array<double>")(text)
 
 
 def fit_text_model(docs: DataFrame) -> TextModel:

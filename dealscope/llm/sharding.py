@@ -13,7 +13,6 @@ from __future__ import annotations
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,7 +70,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, stored: boo
 
 
 def write_shards(sharded: DataFrame, folder: str, name: str) -> None:
-    """Publish ``folder/name/shard=<n>``. Each file holds consecutive slots in order, and file names follow the slots."""
+    """Publish ``folder/name/shard=<n>``. Read in order of name, its files give the slots in order."""
     with Folder(sharded.sparkSession, folder).publishing(name) as draft:
         sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(draft)
 

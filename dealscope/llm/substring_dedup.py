@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, counters_per_win
     parts = spread_groups(dealt, ["block"]).applyInArrow(sketch, _SKETCH_PARTS)
     estimates = spread_groups(parts, ["shard"]).applyInArrow(estimate, _ESTIMATES)
     claims = with_texts(estimates).applyInArrow(claim, _CLAIMS)
-    verdicts = spread_groups(claims, ["shard"]).applyInArrow(_judge_claims, _VERDICTS)
+    verdicts = spread_groups(claims, ["shard"]).applyInArrow(_settle_claims, _VERDICTS)
     return with_texts(verdicts).applyInArrow(cut, _RESULT)
 
 
@@ -192,7 +192,7 @@ class _Block:
         return _Suspects(windows, is_first, fingerprints, sent, np.bincount(shard_of_group, minlength=len(answers)))
 
 
-def _judge_claims(claims: pa.Table) -> pa.Table:
+def _settle_claims(claims: pa.Table) -> pa.Table:
     """Mark each claim whose window another block has in a document with a smaller id."""
     first_ids, sizes = _joined(claims["first_ids"], np.int64)
     fingerprints = _joined(claims["fingerprints"], np.uint64)[0].reshape(-1, 2)

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from math import log1p
 from random import Random
 
@@ -26,7 +27,8 @@ def brute_force(rows, items):
     """Weighted containment in the whole text. No test text scatters an item, so a passage holds as much."""
     items = [(item_id, frozenset(found)) for item_id, text in items if (found := shingles(text))]
     distinct = {found for _, found in items}
-    weight = {one: log1p(len(distinct) / sum(one in other for other in distinct)) for found in distinct for one in found}
+    frequencies = Counter(shingle for found in distinct for shingle in found)
+    weight = {shingle: log1p(len(distinct) / count) for shingle, count in frequencies.items()}
     for doc_id, text in rows:
         present = shingles(text)
         for item_id, found in items:
@@ -57,7 +59,8 @@ def test_items_of_every_length_are_found_in_several_passes(spark, monkeypatch):
         for number, variant in enumerate(variants):
             around = [prose(random, random.choice([0, random.randrange(40)])) for _ in range(2)]
             rows.append((10_000 + 10 * length + number, f"{around[0]} {variant} {around[1]}"))
-    found = {row[:2]: row[2] for row in find_benchmark_matches(documents(spark, rows), benchmark(spark, items)).collect()}
+    matches = find_benchmark_matches(documents(spark, rows), benchmark(spark, items))
+    found = {row[:2]: row[2] for row in matches.collect()}
     expected = {row[:2]: row[2] for row in brute_force(rows, items)}
     assert found == pytest.approx({pair: expected.get(pair) for pair in found})
     # Only a changed word can move all of an item's windows out of the radius.
@@ -97,6 +100,7 @@ def test_exactly_the_fingerprints_within_the_radius_are_joined(spark, radius):
     random, schema = Random(16), "size int, fingerprint long"
     changes = [sum(1 << bit for bit in random.sample(range(63), random.randrange(12))) for _ in range(600)]
     windows = literal_frame(spark, [(9, -77 ^ change) for change in changes] + [(15, -77)], schema)
-    joined = decontamination.join_within_radius(windows, literal_frame(spark, [(9, -77)], schema), MatchSettings(radius=radius))
+    known = literal_frame(spark, [(9, -77)], schema)
+    joined = decontamination.join_within_radius(windows, known, MatchSettings(radius=radius))
     expected = {(9, -77 ^ change) for change in changes if change.bit_count() <= radius}
     assert_same_rows(joined.select("size", "fingerprint").distinct(), expected)

@@ -42,7 +42,8 @@ def test_uneven_partitions_are_mixed_and_the_seed_decides_how(spark, tmp_path):
 
     write_shards(first, str(tmp_path), "shards")
     files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
-    assert len(files) > 1 and [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(4001)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == [*range(4001)]
 
 
 def test_rows_drawn_apart_make_a_matrix_with_exact_margins_at_any_size():

@@ -47,7 +47,7 @@ def test_odd_rows_agree_with_brute_force_however_full_the_sketch_is(spark, windo
 def test_the_merged_sketch_passes_every_repeat_and_few_others():
     addresses = np.random.default_rng(0).choice(1 << 32, 20_000, replace=False).astype(np.uint32)
     blocks = [addresses[:10_400], addresses[9_600:]]
-    parts = {"block": [0, 1], "shard": [0, 0], "addresses": [b.tobytes() for b in blocks], "repeated": [bytes(1300)] * 2}
+    parts = {"block": [0, 1], "shard": [0, 0], "addresses": list(map(bytes, blocks)), "repeated": [bytes(1300)] * 2}
     answer = substring_dedup.merge_sketch_parts(pa.table(parts), 4.0)["suspected"][0].as_py()
     suspected = np.unpackbits(np.frombuffer(answer, np.uint8))
     assert suspected[9_600:].all() and suspected[:9_600].mean() < 0.02
