@@ -38,7 +38,8 @@ def company_funding(db: VentureTables, match: Match = Match.CLEAN) -> DataFrame:
     if len(match.object_keys()) == 1:
         return funded
     totals = [F.sum(column).cast(funded.schema[column].dataType) for column in ("total_raised_usd", "rounds_count")]
-    return funded.groupBy("entity_id", "name", "country_code").agg(*totals, F.max("last_round_at")).toDF(*funded.columns)
+    over_both_keys = funded.groupBy("entity_id", "name", "country_code").agg(*totals, F.max("last_round_at"))
+    return over_both_keys.toDF(*funded.columns)
 
 
 def investor_deals(db: VentureTables) -> DataFrame:

@@ -111,7 +111,10 @@ class BatchTable:
             if len(sizes) < BATCHES_PER_MERGE:
                 continue
             rows, files = self.read_batches(*sizes), ceil(sum(sizes.values()) / MERGED_FILE_BYTES)
-            rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order) if order else rows.coalesce(files)
+            if order:
+                rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+            else:
+                rows = rows.coalesce(files)
             with self.folder.publishing(_PENDING_MERGE) as path:
                 Draft(path).write(rows)
                 if set_aside_schema:

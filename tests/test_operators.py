@@ -41,7 +41,8 @@ def test_only_tables_of_checked_size_are_broadcast(spark):
 
 def test_an_exploded_projection_of_a_wide_table_is_not_broadcast_on_its_estimate(spark):
     empty_columns = [f"string(NULL) AS unused_{number}" for number in range(38)]
-    objects = materialize(spark.range(100_000).selectExpr("'c:' || id AS id", "string(id) AS entity_id", *empty_columns))
+    columns = ["'c:' || id AS id", "string(id) AS entity_id", *empty_columns]
+    objects = materialize(spark.range(100_000).selectExpr(*columns))
     keys, rows = Match.EITHER.keyed(objects, name="key"), spark.range(200_000).selectExpr("string(id) AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert "BroadcastExchange" in physical_plan(rows.join(keys, "key"))

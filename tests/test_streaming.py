@@ -127,7 +127,7 @@ def test_rounds_are_merged_once_even_without_a_key(spark, odd_folder, tmp_path,
 
 def sample(seconds, value, metric="pg_up", instance="a"):
     at = MIDNIGHT + timedelta(seconds=seconds)
-    return {"metric": metric, "job": "j", "instance": instance, "labels": {}, "ts": at, "value": value, "received_at": at}
+    return dict(metric=metric, job="j", instance=instance, labels={}, ts=at, value=value, received_at=at)
 
 
 def feed_of(tmp_path, batches):

@@ -27,6 +27,7 @@ def db(spark):
     def listing(public_at, object_id, amount=None):
         return {"public_at": public_at, "object_id": object_id, "raised_amount": amount and Decimal(amount)}
 
+    funded = ["1", " 2", "c:1", f"C:1{NBSP}", "c:\t1", None]
     return tables(
         spark,
         objects=[
@@ -34,9 +35,10 @@ def db(spark):
             {"id": "f:1", "entity_id": "1", "name": "", "permalink": "/birch", "funding_total_usd": Decimal(0)},
             {"id": " c:2", "entity_id": "2", "country_code": "USA", "created_at": datetime(2010, 1, 2, 3, 4, 5, 999)},
         ],
-        funding_rounds=[funding(ref, 10**n, id=n) for n, ref in enumerate(["1", " 2", "c:1", f"C:1{NBSP}", "c:\t1", None])],
+        funding_rounds=[funding(ref, 10**n, id=n) for n, ref in enumerate(funded)],
         investments=[
-            {"funding_round_id": key, "funded_object_id": "c:1", "investor_object_id": "f:1"} for key in ("r", "r ", None)
+            {"funding_round_id": key, "funded_object_id": "c:1", "investor_object_id": "f:1"}
+            for key in ("r", "r ", None)
         ],
         acquisitions=[deal("1", "1", 5), deal("2", "2", None), deal(" C:1", "f:1", 7), deal("c:2", "c:1", 9)],
         ipos=[
@@ -50,9 +52,9 @@ def db(spark):
 
 
 def test_quality_checks(db):
-    counts = {"rows_objects": 3, "rows_funding_rounds": 6, "rows_investments": 3, "rows_acquisitions": 4, "rows_ipos": 5}
+    counts = {"rows_objects": 3, "rows_funding_rounds": 6, "rows_investments": 3, "rows_acquisitions": 4}
     counts |= {"bad_acq_buyers": 2, "bad_acq_targets": 2, "bad_acq_buyers_by_id": 4, "bad_acq_targets_by_id": 2}
-    counts |= {"bad_invest_round": 2, "null_founded_at": 2, "null_funding_total_usd": 2}
+    counts |= {"rows_ipos": 5, "bad_invest_round": 2, "null_founded_at": 2, "null_funding_total_usd": 2}
     expected = [(*count, None) for count in counts.items()] + [("join_rows_now", 2, True), ("blanks_left", 0, True)]
     assert_same_rows(quality.quality_checks(db), expected)
 
@@ -65,7 +67,8 @@ def test_orphan_references(db):
 
 
 def test_match_coverage(db):
-    coverage = quality.reference_match_coverage(db).where("table_name = 'funding_rounds' OR column_name LIKE 'acquiring%'")
+    coverage = quality.reference_match_coverage(db)
+    coverage = coverage.where("table_name = 'funding_rounds' OR column_name LIKE 'acquiring%'")
     assert_same_rows(coverage.drop("table_name", "column_name"), [(6, 1, 1, 2, 2, 2, 3), (4, 0, 2, 2, 2, 2, 2)])
 
 
@@ -93,15 +96,17 @@ def test_funding_follows_the_chosen_way_of_matching(db):
 
 
 def test_previews_show_whole_rows_as_text(db):
-    shown = {}
-    for preview, row_no, column, position, value in sorted(quality.preview_cells(db, rows=4).collect(), key=lambda row: row[3]):
+    shown, cells = {}, quality.preview_cells(db, rows=4).orderBy("position").collect()
+    for preview, row_no, column, position, value in cells:
         assert position == len(shown.setdefault((preview, row_no), {})) + 1
         shown[preview, row_no][column] = value
     sizes = {"venture_objects": 3, "funding_rounds": 4, "investments": 3, "acquisitions": 4, "ipos": 4}
-    assert shown.keys() == {(name, n + 1) for name, size in (sizes | {"newest_usa_objects": 2}).items() for n in range(size)}
+    sizes["newest_usa_objects"] = 2
+    assert shown.keys() == {(name, n + 1) for name, size in sizes.items() for n in range(size)}
     first, second, funded = shown["newest_usa_objects", 1], shown["newest_usa_objects", 2], shown["funding_rounds", 1]
     assert list(first) == list(schemas.OBJECTS.types)
-    assert (first["founded_at"], first["created_at"], second["created_at"]) == ("2001-02-03", None, "2010-01-02 03:04:05")
+    assert (first["founded_at"], first["created_at"]) == ("2001-02-03", None)
+    assert second["created_at"] == "2010-01-02 03:04:05"
     assert (funded["id"], funded["raised_amount_usd"]) == ("0", "1.0000")
     assert [shown["venture_objects", 3][column] for column in ("name", "funding_total_usd")] == ["", "0.0000"]
 
@@ -125,7 +130,8 @@ def test_funding_colour_scale(spark):
     places = {"a": 0.0, "b": 0.25, "c": 0.55, "d": 1.0}
     expected = [(name, "total_raised", float(raised[name]), places[name], name == "a", name == "d") for name in raised]
     expected += [(name, "acquisitions_as_target", 0.0, 0.5, True, False) for name in "abc"]
-    assert_same_rows(charts.funding_color_scale(db), [*expected, ("d", "acquisitions_as_target", 2.0, 1.0, False, True)])
+    expected += [("d", "acquisitions_as_target", 2.0, 1.0, False, True)]
+    assert_same_rows(charts.funding_color_scale(db), expected)
 
 
 def samples_of(spark, rows):
@@ -167,7 +173,11 @@ def test_a_busy_spell_across_midnight_is_one_episode(spark):
             {"procs_running": 1, "load1": 80, "uptime_hours": 80, "memory_pct": 80, "cpu_pct": 80},
             {"swap_pct": [10, 50], "disk_pct": [50, 85]},
         ),
-        (exchange_rates, {"api_ok": 1, "scrape_age": 80, "average_rate": 80, "rate": 80}, {"cross_rate": [50, 80, 100]}),
+        (
+            exchange_rates,
+            {"api_ok": 1, "scrape_age": 80, "average_rate": 80, "rate": 80},
+            {"cross_rate": [50, 80, 100]},
+        ),
     ],
 )
 def test_bands_begin_at_their_thresholds_after_rounding(spark, tmp_path, module, single, several):
