@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches
+from dealscope.operators.skew import fits_broadcast
 from dealscope.runtime import materialize
 
 LINKS = "node long, parent long"
@@ -19,21 +20,23 @@ LINKS_IN_MEMORY = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that links (``node``, ``parent``) connect to a smaller one, the smallest: its ``parent``.
 
-    Links may repeat, point either way or be loops; one with a null end is ignored. Each pass lets tasks
-    contract their links into stars, and then moves every link from a parent to that parent's own. A chain
-    halves in each pass. Links are dealt by their larger end, so the hub of a huge star is no hot key.
+    Links may repeat, point either way or be loops; one with a null end is ignored. In each pass every link moves
+    on to the smallest parents of its ends, which halves a chain, and each task contracts its own links into
+    stars before they are shuffled. Links are dealt by their larger end, so the hub of a huge star is no hot key.
     """
-    links = links.where("node != parent").select(
-        F.greatest("node", "parent").cast("long").alias("node"), F.least("node", "parent").cast("long").alias("parent")
-    )
+    links = links.select(F.col("node").cast("long"), F.col("parent").cast("long")).where("node != parent")
+    links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        links = materialize(links.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
-        if _are_stars(links):
+        links = materialize(links.repartition("node").distinct())
+        inner = materialize(_inner_nodes(links))
+        if inner.isEmpty():
             return links
-        onward = materialize(links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("onward")))
-        links = links.join(onward, F.col("parent") == F.col("via"), "left").select(
-            "node", F.coalesce("onward", "parent").alias("parent")
-        )
+        inner = inner.hint("broadcast" if fits_broadcast(inner) else "merge")
+        moved = links.join(inner.toDF("node", "least"), "node", "left")
+        moved = moved.join(inner.toDF("parent", "onward"), "parent", "left")
+        # A node keeps the link to its smallest parent. Its other parents are linked to that one instead.
+        moved = moved.selectExpr("IF(least < parent, least, node) AS node", "coalesce(onward, parent) AS parent")
+        links = moved.mapInArrow(_contract, LINKS)
 
 
 def with_component(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
@@ -55,16 +58,11 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _contract(batches: Batches) -> Batches:
-    """Replace links, which come in order of node, by stars that connect the same nodes."""
-    held = np.empty((2, 0), np.int64)
+    """Replace links by stars that connect the same nodes."""
     for links in _gathered(batches):
-        nodes, ends = np.unique(np.hstack([held, links]), return_inverse=True)
+        nodes, ends = np.unique(links, return_inverse=True)
         roots = nodes[smallest_reachable(len(nodes), *ends.reshape(2, -1))]
-        stars = np.stack([nodes, roots])[:, nodes != roots]
-        # More links of the last node may follow, and they must meet this one.
-        held = stars[:, -1:]
-        yield pa.record_batch(list(np.ascontiguousarray(stars[:, :-1])), ["node", "parent"])
-    yield pa.record_batch(list(np.ascontiguousarray(held)), ["node", "parent"])
+        yield pa.record_batch({"node": nodes, "parent": roots}).filter(nodes != roots)
 
 
 def _gathered(batches: Batches) -> Iterator[np.ndarray]:
@@ -79,8 +77,8 @@ def _gathered(batches: Batches) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two parents, and no parent has one."""
-    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (id, upward)")
-    roles = ends.groupBy("id").agg(F.max("upward").alias("upward"), F.count("*").alias("links"))
-    return roles.where("upward = 1 AND links > 1").count() == 0
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and also another link, each with its smallest parent. Stars have none."""
+    ends = links.selectExpr("stack(2, node, parent, parent, NULL) AS (id, upward)")
+    roles = ends.groupBy("id").agg(F.min("upward").alias("least"), F.count("*").alias("links"))
+    return roles.where("least IS NOT NULL AND links > 1").drop("links")

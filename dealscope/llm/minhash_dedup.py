@@ -33,7 +33,7 @@ from dealscope.llm.text_arrays import (
     window_hashes,
     window_starts,
 )
-from dealscope.llm.tiles import spanning_links
+from dealscope.llm.tiles import shared_groups, spanning_links
 from dealscope.runtime import materialize, scratch_scope, task_count
 
 TILE_ROWS = 256
@@ -125,7 +125,10 @@ def hamming_join(signatures: DataFrame, index: HammingIndex) -> DataFrame:
         matrix = text_bytes(payloads)[0].reshape(-1, index.length)
         return lambda left, right: index.are_close(matrix, left, right)
 
-    return spanning_links(filed, signatures.selectExpr("id", "signature AS payload"), within_radius)
+    # Most keys have one signature. Only those under a shared key are shuffled again, and only they are fetched.
+    groups, payloads = shared_groups(filed), signatures.selectExpr("id", "signature AS payload")
+    shared = Sieve(groups.select("group")).possible(filed, "group").join(groups.hint("merge"), "group")
+    return spanning_links(shared.join(payloads.hint("merge"), "id"), within_radius)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,11 +171,13 @@ def _duplicates(
 
     signatures = sets.select("id", "signature").repartition(task_count(docs.sparkSession), "id")
     clusters = connected_components(hamming_join(signatures, index))
-    clustered = clusters.union(clusters.select("parent", "parent").distinct()).toDF("id", "group")
+    # A cluster's first document belongs to it too.
+    memberships = clusters.selectExpr("explode(array(node, parent)) AS id", "parent AS group")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("payload"))
-    texts = Sieve(clustered.select("id")).possible(texts.dropna(), "id")
-    texts = materialize(texts.join(clustered.hint("merge"), "id").distinct())
+    texts = Sieve(memberships.select("id")).possible(texts.dropna(), "id")
+    texts = texts.join(memberships.distinct().hint("merge"), "id")
     load = F.greatest(F.lit(1 / TILE_ROWS), F.least(F.octet_length("payload") / TILE_BYTES, F.lit(0.5)))
+    members = materialize(texts.distinct().withColumn("load", load))
 
     def similar_enough(payloads: pa.Array):
         shingles, offsets = shingle_sets(payloads, shingle_words)
@@ -186,7 +191,7 @@ def _duplicates(
 
         return linked
 
-    links = spanning_links(texts.select("group", "id", load.alias("load")), texts.drop("group"), similar_enough)
+    links = spanning_links(members.join(shared_groups(members), "group"), similar_enough)
     return connected_components(links.union(copies))
 
 

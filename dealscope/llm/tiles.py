@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, pieces
 from dealscope.llm.components import smallest_reachable
-from dealscope.llm.sieve import Sieve
 from dealscope.llm.text_arrays import run_starts
 from dealscope.runtime import materialize, task_count
 
@@ -53,64 +52,59 @@ def pair_tiles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
-    """Links (``node``, ``parent``) that connect the same ids as all pairs within a group that pass ``test``.
-
-    First every tile is searched together with its group's smallest member. That finishes a group of one
-    tile. In a larger one it settles all who reach that member, and only the rest meet the other tiles.
-
-    Args:
-        members: ``group``, ``id`` and ``load``.
-        payloads: ``id`` and ``payload``, a string or binary.
-    """
+def shared_groups(members: DataFrame) -> DataFrame:
+    """Each ``group`` of more than one member, with its smallest id as ``leader`` and its number of ``tiles``."""
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.min("id").alias("leader"), F.ceil(F.sum("load")).alias("tiles")
     )
-    groups = materialize(groups.where("size > 1").drop("size"))
-    own_tile = F.array(F.pmod(F.xxhash64("id"), "tiles"))
-    tile = F.explode(F.when(F.col("id") == F.col("leader"), F.expr("sequence(0L, tiles - 1)")).otherwise(own_tile))
-    cells = (
-        Sieve(groups.select("group"))
-        .possible(members, "group")
-        .join(groups.hint("merge"), "group")
-        .withColumn("tile", tile)
-        .selectExpr(
-            "group",
-            "tile AS low_tile",
-            "tile AS high_tile",
-            "tile",
-            "id",
-            "id = leader AS settled",
-            "IF(tiles > 1, load, 0) AS open_load",
-        )
+    return materialize(groups.where("size > 1").drop("size"))
+
+
+def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
+    """Links (``node``, ``parent``) that connect the same ids as all pairs within a group that pass ``test``.
+
+    Members have ``id``, ``load``, a string or binary ``payload``, and their row of :func:`shared_groups`. First
+    every tile is searched together with its group's leader. That finishes a group of one tile. In a larger one it
+    settles all who reach the leader, and only the rest meet the other tiles.
+    """
+    own_tile = "pmod(xxhash64(id), tiles)"
+    cells = members.selectExpr("*", f"explode(IF(id = leader, sequence(0L, tiles - 1), array({own_tile}))) AS tile")
+    cells = cells.selectExpr(
+        "* EXCEPT (leader, tiles, load)",
+        "tile AS low_tile",
+        "tile AS high_tile",
+        "id = leader AS settled",
+        f"IF(tiles > 1 AND tile = {own_tile}, load, 0) AS open_load",
     )
-    first = materialize(_search_cells(cells, payloads, test))
-    links = first.selectExpr("id AS node", "parent")
-    unfinished = first.where("open_load > 0").selectExpr("group", "id", "settled", "open_load AS load")
+    first = materialize(_search_cells(cells, test))
+    links, unfinished = first.selectExpr("id AS node", "parent"), first.where("open_load > 0")
     if unfinished.where("NOT settled").isEmpty():
         return links
-    cells = pair_tiles(unfinished.distinct(), ["group"]).withColumn("open_load", F.lit(0.0))
-    return links.union(_search_cells(cells, payloads, test).select("id", "parent"))
+    cells = pair_tiles(unfinished.withColumnRenamed("open_load", "load"), ["group"]).withColumn("open_load", F.lit(0.0))
+    return links.union(_search_cells(cells, test).select("id", "parent"))
+
 
+def _search_cells(cells: DataFrame, test: PairTest) -> DataFrame:
+    """Give members the smallest id that they reach in their cell, and settle those that reach a settled one.
 
-def _search_cells(cells: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
-    """Give members the smallest id that they reach in their cell, and settle those that reach a settled one."""
+    Those with an ``open_load`` have more to meet, and keep their payload.
+    """
 
     def search(batches: Batches) -> Batches:
         for rows in _whole_cells(pieces(batches, "payload")):
-            ids, settled = rows["id"].to_numpy(), rows["settled"].to_numpy(zero_copy_only=False)
-            labels = _connect(rows, test(rows["payload"]))
-            parents = ids.copy()
+            ids, is_open = rows["id"].to_numpy(), rows["open_load"].to_numpy() > 0
+            labels, parents = _connect(rows, test(rows["payload"])), ids.copy()
             np.minimum.at(parents, labels, ids)
-            found = rows.select(["group", "id", "open_load"])
-            found = found.append_column("parent", parents[labels]).append_column("settled", settled[labels])
-            yield found.filter((parents[labels] != ids) | (rows["open_load"].to_numpy() > 0))
+            found = {name: rows[name] for name in ("group", "id", "open_load")}
+            found |= {"parent": parents[labels], "settled": rows["settled"].take(labels)}
+            found |= {"payload": rows["payload"].take(pa.array(np.arange(len(rows)), mask=~is_open))}
+            yield pa.record_batch(found).filter((parents[labels] != ids) | is_open)
 
+    schema = "group long, id long, open_load double, parent long, settled boolean, payload "
     return (
-        cells.join(payloads.hint("merge"), "id")
-        .repartition(task_count(cells.sparkSession), *_CELL)
+        cells.repartition(task_count(cells.sparkSession), *_CELL)
         .sortWithinPartitions(*_CELL, F.desc("settled"), "id")
-        .mapInArrow(search, "group long, id long, open_load double, parent long, settled boolean")
+        .mapInArrow(search, schema + dict(cells.dtypes)["payload"])
     )
 
 
