@@ -31,7 +31,7 @@ from dealscope.runtime import materialize, scratch_scope, task_count
 ID_BYTES = 4
 MIN_CHUNK_BYTES = 64
 FIRST_REACH = 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 MAX_CACHED_WORD = 48
 WORDS_PER_CALL = 128
 
@@ -78,9 +78,9 @@ def encode_documents(
     ``decoded`` holds the text that the ids stand for.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(encode_shared_chunks(texts, tokenizer, settings))
     # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
     remembered = docs.sparkSession.sparkContext.broadcast({})
+    shared = docs.sparkSession.sparkContext.broadcast(encode_shared_chunks(texts, tokenizer, settings, remembered))
 
     def encode(batches: Batches) -> Batches:
         encoder = ChunkEncoder(tokenizer.value, shared.value, settings.by_word, remembered.value)
@@ -112,7 +112,9 @@ def decode_documents(encoded: DataFrame, tokenizer: Broadcast) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
-def encode_shared_chunks(texts: DataFrame, tokenizer: Broadcast, settings: ChunkSettings) -> dict[bytes, bytes]:
+def encode_shared_chunks(
+    texts: DataFrame, tokenizer: Broadcast, settings: ChunkSettings, remembered: Broadcast | None = None
+) -> dict[bytes, bytes]:
     """The ids of the chunks that occur more than once, by the chunk's digest."""
 
     def chunks_in(batch: pa.RecordBatch) -> list[str]:
@@ -139,7 +141,7 @@ def encode_shared_chunks(texts: DataFrame, tokenizer: Broadcast, settings: Chunk
             yield pa.record_batch({"chunk": pa.array(found.values(), pa.string())})
 
     def encode(batches: Batches) -> Batches:
-        encoder = ChunkEncoder(tokenizer.value, {}, settings.by_word)
+        encoder = ChunkEncoder(tokenizer.value, {}, settings.by_word, remembered and remembered.value)
         for batch in pieces(batches, "chunk"):
             chunks = to_objects(batch["chunk"])
             yield pa.record_batch({"digest": list(map(_digest, chunks)), "ids": encoder.encode_apart(chunks)})
