@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, hash_sample
 from dealscope.llm.components import connected_components, smallest_reachable, with_component
+from dealscope.llm.groups import join_groups
 from dealscope.llm.text_arrays import offsets_of, owners
 from dealscope.llm.tiles import pair_tiles
 from dealscope.operators.arrow_groups import group_values, spread_groups
@@ -79,9 +80,10 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, index: Piv
         described = materialize(_describe(distinct, choose_pivots(distinct, min_cosine, index), min_cosine, index))
         found = materialize(_search_lists(described, min_cosine, index).unionByName(_link_cores(described)))
 
-        own = distinct.selectExpr("digest", "id", "copies - 1 AS n_links")
-        totals = own.unionByName(found.drop("parent")).groupBy("digest", "id").agg(F.sum("n_links").alias("n_links"))
-        counted = materialize(rows.drop("embedding").join(materialize(totals), "digest", "left").drop("digest"))
+        own = distinct.selectExpr("digest", "id", "copies - 1 AS n_links", "copies")
+        totals = own.unionByName(found.drop("parent"), allowMissingColumns=True).groupBy("digest", "id")
+        totals = materialize(totals.agg(F.sum("n_links").alias("n_links"), F.sum("copies").alias("size")))
+        counted = materialize(join_groups(rows.drop("embedding"), totals, ["digest"], "vec_id", "left").drop("digest"))
         links = found.selectExpr("id AS node", "parent").union(counted.select("vec_id", "id"))
         counted = counted.select("vec_id", F.zeroifnull("n_links").alias("n_links"))
         return keep(with_component(counted, "vec_id", connected_components(links)))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, pieces
 from dealscope.llm.components import connected_components, with_component
+from dealscope.llm.groups import join_groups
 from dealscope.llm.sieve import Sieve, without_ids
 from dealscope.llm.text_arrays import (
     offsets_of,
@@ -127,7 +128,7 @@ def hamming_join(signatures: DataFrame, index: HammingIndex) -> DataFrame:
 
     # Most keys have one signature. Only those under a shared key are shuffled again, and only they are fetched.
     groups, payloads = shared_groups(filed), signatures.selectExpr("id", "signature AS payload")
-    shared = Sieve(groups.select("group")).possible(filed, "group").join(groups.hint("merge"), "group")
+    shared = join_groups(Sieve(groups.select("group")).possible(filed, "group"), groups, ["group"])
     return spanning_links(shared.join(payloads.hint("merge"), "id"), within_radius)
 
 
@@ -166,8 +167,10 @@ def _duplicates(
     """Every document that is not the first of its group (``node``), with that first one (``parent``)."""
     signed = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Documents with equal sets go through the search as one.
-    sets = materialize(signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("id")))
-    copies = signed.select("digest", "doc_id").join(sets, "digest").selectExpr("doc_id AS node", "id AS parent")
+    sets = signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("id"), F.count("*").alias("size"))
+    sets = materialize(sets)
+    repeated = sets.where("size > 1").drop("signature")
+    copies = join_groups(signed.select("digest", "doc_id"), repeated, ["digest"], "doc_id").select("doc_id", "id")
 
     signatures = sets.select("id", "signature").repartition(task_count(docs.sparkSession), "id")
     clusters = connected_components(hamming_join(signatures, index))
@@ -191,7 +194,7 @@ def _duplicates(
 
         return linked
 
-    links = spanning_links(members.join(shared_groups(members), "group"), similar_enough)
+    links = spanning_links(join_groups(members, shared_groups(members), ["group"]), similar_enough)
     return connected_components(links.union(copies))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.batches import Batches, pieces
 from dealscope.llm.components import smallest_reachable
+from dealscope.llm.groups import join_groups
 from dealscope.llm.text_arrays import run_starts
 from dealscope.runtime import materialize, task_count
 
@@ -33,13 +34,14 @@ def pair_tiles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     in which nearly all are settled takes a linear number of cells.
     """
     loads = members.groupBy(*keys).agg(
+        F.count("*").alias("size"),
         F.sum(F.when(~F.col("settled"), F.col("load")).otherwise(0)).alias("loose_load"),
         F.sum(F.when(F.col("settled"), F.col("load")).otherwise(0)).alias("settled_load"),
     )
     large = loads.where("loose_load + settled_load > 1").select(
-        *keys, F.ceil("loose_load").alias("loose_tiles"), F.ceil("settled_load").alias("settled_tiles")
+        *keys, "size", F.ceil("loose_load").alias("loose_tiles"), F.ceil("settled_load").alias("settled_tiles")
     )
-    placed = members.join(materialize(large), list(keys), "left").fillna({"loose_tiles": 1, "settled_tiles": 0})
+    placed = join_groups(members, materialize(large), keys, how="left").fillna({"loose_tiles": 1, "settled_tiles": 0})
     loose, settled, draw = F.col("loose_tiles"), F.col("settled_tiles"), F.xxhash64("id")
     tile = F.when(F.col("settled") & (settled > 0), loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
     partners = F.when(F.col("tile") < loose, loose + settled).otherwise(loose)
@@ -53,11 +55,11 @@ def pair_tiles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shared_groups(members: DataFrame) -> DataFrame:
-    """Each ``group`` of more than one member, with its smallest id as ``leader`` and its number of ``tiles``."""
+    """Each ``group`` of more than one member, with its ``size``, its smallest id as ``leader`` and its ``tiles``."""
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), F.min("id").alias("leader"), F.ceil(F.sum("load")).alias("tiles")
     )
-    return materialize(groups.where("size > 1").drop("size"))
+    return materialize(groups.where("size > 1"))
 
 
 def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
