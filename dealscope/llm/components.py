@@ -23,11 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat, point either way or be loops; one with a null end is ignored. In each pass every link moves
     on to the smallest parents of its ends, which halves a chain, and each task contracts its own links into
     stars before they are shuffled. Links are dealt by their larger end, so the hub of a huge star is no hot key.
+    Once no more links are counted than a task holds at a time, one contraction takes the place of further passes.
     """
     links = links.select(F.col("node").cast("long"), F.col("parent").cast("long")).where("node != parent")
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
         links = materialize(links.repartition("node").distinct())
+        if links.count() <= LINKS_IN_MEMORY:
+            return materialize(links.coalesce(1).mapInArrow(_contract, LINKS))
         inner = materialize(_inner_nodes(links))
         if inner.isEmpty():
             return links

@@ -74,8 +74,9 @@ def test_settled_members_of_a_huge_group_meet_only_the_others(spark):
     assert len(cells) == 101 and max(cells) < 200
 
 
-def test_components_of_a_shuffled_chain_and_a_star_across_tasks(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 1)
+@pytest.mark.parametrize("in_memory", [1, components.LINKS_IN_MEMORY])
+def test_components_of_a_shuffled_chain_and_a_star_across_tasks(spark, as_if_large, monkeypatch, in_memory):
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", in_memory)
     path = Random(13).sample(range(100), 100)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 900)), (7, 7), (None, 3), (1000, None)]
     found = connected_components(literal_frame(spark, links, components.LINKS))
