@@ -51,4 +51,4 @@ def test_the_command_line_saves_a_result_and_bytes_that_are_no_text_do_no_harm(s
         f"{tmp_path}/documents.parquet"
     )
     main(["secret_spans", str(tmp_path), str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/secret_spans").first().spans == "assign:9:16"
+    assert spark.read.parquet(f"{tmp_path}/secret_spans").first().spans == "assign:3:16"
