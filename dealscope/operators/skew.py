@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,10 @@ MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 # A frame whose input exceeds the broadcast threshold by more than this factor counts as large, unmeasured.
 MEASURED_UP_TO = 20
+# So many rows of a few hundred bytes can be sorted or grouped in some tens of megabytes.
+ROWS_PER_TASK = 250_000
+# Into so many partitions, Spark streams a task's rows. For more, it first sorts them all in memory.
+STREAMED_PARTITIONS = 200
 
 
 class Lookup(NamedTuple):
@@ -111,6 +116,23 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return lookup_join(rows, sized(rows.groupBy(*keys).agg(*aggregates)), keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes to hold ``ROWS_PER_TASK`` rows in each. A small input is not worth counting."""
+    return 1 if _seems_small(rows) else max(ceil(rows.count() / ROWS_PER_TASK), 1)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int, from_scan: bool = False) -> DataFrame:
+    """Partition by ``keys`` into ``tasks``, or as Spark sees fit if those are no more than the cores.
+
+    Spark goes by compressed bytes and never exceeds ``spark.sql.shuffle.partitions``, so its own partitions can
+    take gigabytes in memory. So can a file split: rows ``from_scan`` go to no more tasks than can be streamed to.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if tasks <= cores:
+        return rows.repartition(*keys)
+    return rows.repartition(min(tasks, max(STREAMED_PARTITIONS, cores)) if from_scan else tasks, *keys)
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str | None = None) -> DataFrame:
     """Emit each row as often as its ``times`` column says, sharing large counts among tasks.
 

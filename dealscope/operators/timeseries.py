@@ -5,7 +5,7 @@ A *series frame* has one row per sample (``ts``, ``value``) and a *vector* has o
 the step length since the epoch, so no result depends on the session's time zone.
 
 Series are worked on in blocks of time, each with the few earlier samples that reach into it. However
-long a series is, no task holds more than a block of it.
+long a series is, no task holds more than a block of it. The number of tasks follows the number of samples.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dealscope.operators.skew import spread, tasks_for
+
 # Durations in seconds.
 STEP = 15
 LOOKBACK = 300
 RATE_WINDOW = 60
 BLOCK = 3600
+PIECE = 300
 HOUR = 3600
 
 MICROS = 1_000_000
@@ -245,16 +248,20 @@ def label_values(samples: DataFrame) -> DataFrame:
 def _blocks(series: DataFrame, step: int, reach: int, together: str | None) -> tuple[DataFrame, list[str], WindowSpec]:
     """One sample per series and time ``at``, in each ``block`` that has a step within ``reach`` after it.
 
-    Repeated samples collapse to their largest value in a partial aggregate, before anything is shuffled.
+    Repeated samples collapse to their largest value before a block is gathered. Few samples repeat, so they are
+    spread first, in short pieces of a series: an aggregate in the scan would hold its whole file split in memory.
     """
     identity = [column for column in series.columns if column not in ("ts", "value")]
-    distinct = series.groupBy(*identity, F.unix_micros("ts").alias("at")).agg(F.max("value").alias("value"))
+    timed, tasks = series.select(*identity, F.unix_micros("ts").alias("at"), "value"), tasks_for(series)
+    timed, piece = timed.withColumn("piece", F.expr(f"at div {PIECE * MICROS}")), [*identity, "piece"]
+    pieces = spread(timed, piece, tasks, from_scan=True)
+    distinct = pieces.groupBy(*piece, "at").agg(F.max("value").alias("value")).drop("piece")
     length = _steps_per_block(step) * step * MICROS
     first, last = _floor_div("at", length), _floor_div(f"at + {reach * MICROS - 1}", length)
     keys = [*identity, "block"]
     blocks = distinct.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
-    spread = blocks.repartition(*[key for key in keys if key != together])
-    return spread, keys, Window.partitionBy(*keys).orderBy("at")
+    gathered = spread(blocks, [key for key in keys if key != together], tasks)
+    return gathered, keys, Window.partitionBy(*keys).orderBy("at")
 
 
 def _at_steps(blocks: DataFrame, until: str, step: int) -> DataFrame:

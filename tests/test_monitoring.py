@@ -1,17 +1,18 @@
 """Hand-worked cases, options and plans of the time-series operators and dashboards."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealscope.operators import timeseries
+from dealscope.operators import skew, timeseries
 from dealscope.plans.monitoring import databases, exchange_rates, hosts, panels
 from dealscope.queries import defining_sql, monitoring
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.tables import read_table
 from tests.odd_rows import MIDNIGHT
-from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, frame, physical_plan, rows_of, settings
 
 
 def series(spark, points, labels=None):
@@ -101,3 +102,25 @@ def test_a_dashboard_for_one_database_keeps_the_server_wide_panels(samples, tmp_
     current = databases.dashboard(samples, str(tmp_path), database="idle").collect()
     assert {row.labels for row in current} == {"", "datname=idle"}
     assert {"status", "db_exporter_uptime", "blks_hit"} <= {row.panel for row in current}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "db_dashboard",
+    ],
+)
+def test_more_samples_get_more_tasks_and_no_scan_holds_its_rows(spark, monkeypatch, as_if_large, name):
+    cores, folder, plans = spark.sparkContext.defaultParallelism, data_folder("sf0.001"), []
+
+    def write(rows, *place, write_dataset=panels.write_dataset):
+        plans.append(physical_plan(rows))
+        return write_dataset(rows, *place)
+
+    monkeypatch.setattr(panels, "write_dataset", write)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 600 // max(cores, 8))
+    result = getattr(monitoring, name)(spark, folder)
+    plan = plans[0] if plans else physical_plan(result)
+    assert not any("Aggregate" in above.split("Exchange")[-1] for above in plan.split("FileScan")[:-1])
+    assert max(map(int, re.findall(r"(\d+)\), REPARTITION", plan))) > max(cores, 8)
+    assert_matches_sql(result, defining_sql(name), folder)
