@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.numbers import band
 from dealscope.operators import timeseries
+from dealscope.operators.skew import fits_broadcast, spread, tasks_for
 from dealscope.plans.monitoring import databases, exchange_rates, hosts, panels
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.warehouse import BatchTable, HourlyTable
@@ -46,12 +47,7 @@ def ingest_samples(spark: SparkSession, feed: Feed, table: str) -> StreamingQuer
         for hour in hours:
             hourly.hour(hour).finish_merge()
         stored = hourly.read(hours).where(reduce(or_, (span.covers("ts") for span in spans), F.lit(False)))
-        stored = stored.join(usable.select("instance", "ts").distinct(), ["instance", "ts"], "left_semi")
-        new = (
-            usable.groupBy(*_SAMPLE_KEY)
-            .agg(F.min("received_at").alias("received_at"))
-            .join(stored.withColumn("labels", F.map_entries("labels")), _SAMPLE_KEY, "left_anti")
-        )
+        new = _not_yet_stored(usable, stored.withColumn("labels", F.map_entries("labels")))
         hourly.append(new.withColumns({"labels": F.map_from_entries("labels"), "hour": timeseries.hour_of("ts")}), name)
 
     return feed.start(feed.read(spark, METRIC_SAMPLES), store)
@@ -111,6 +107,25 @@ def _hourly_samples(spark: SparkSession, table: str) -> HourlyTable:
     return HourlyTable(spark, table, METRIC_SAMPLES, [F.expr("unix_seconds(ts) div 60"), "metric"])
 
 
+def _not_yet_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first arrival of each sample that is not among the ``stored`` ones. A key with a null matches none.
+
+    One grouping finds both kinds of repeat, in as many tasks as the number of rows calls for.
+    """
+    scrapes = arrived.select("instance", "ts").distinct()
+    if fits_broadcast(scrapes):
+        stored = stored.join(F.broadcast(scrapes), scrapes.columns, "left_semi")
+    known = stored.select(*_SAMPLE_KEY, F.lit(True).alias("is_stored")).dropna()
+    both = arrived.withColumn("is_stored", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    return (
+        spread(both, ["ts", *timeseries.SERIES], tasks_for(both), from_scan=True)
+        .groupBy(*_SAMPLE_KEY)
+        .agg(F.min("received_at").alias("received_at"), F.max("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
+
+
 def _newest(series: DataFrame) -> DataFrame:
     """Each series' newest sample and its band. Of two values for one time, the larger counts."""
     keys = ["label_set", *timeseries.SERIES]

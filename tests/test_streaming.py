@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dealscope import schemas
-from dealscope.operators import timeseries
+from dealscope.operators import skew, timeseries
 from dealscope.operators.ordering import top_k_per_group
 from dealscope.operators.records import REFUSAL_SCHEMA
 from dealscope.plans import loading
@@ -219,3 +219,13 @@ def test_a_few_keys_are_found_in_a_few_buckets(spark, tmp_path, monkeypatch):
     found = {row.id for row in near.collect()}
     assert {-2, 6998} <= found and len(found) < 2500 and len(near.inputFiles()) <= 4
     assert table.read().count() == 10_003
+
+
+def test_a_large_batch_is_stored_by_many_tasks(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, 8)
+    rows, table = [sample(n % 60, 1.0, instance=str(n)) for n in range(20 * tasks)], tmp_path / "table"
+    feed = feed_of(tmp_path, [rows, [*rows[::2], sample(0, 2.0, instance="0")] * 2])
+    samples.ingest_samples(spark, feed, str(table)).awaitTermination()
+    assert len(list(table.glob("hour=*/batch=000000000000-*/*.parquet"))) == min(tasks, skew.STREAMED_PARTITIONS)
+    assert samples.stored_samples(spark, str(table)).count() == len(rows) + 1
