@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.operators.skew import spread, tasks_for
 from dealscope.operators.timeseries import hour_of
 from dealscope.runtime import map_concurrently
 from dealscope.sources.warehouse import BatchTable, HourlyTable
@@ -54,8 +55,8 @@ class WindowTable:
             self._closed.append(self._summary(earlier.where(is_closed)).withColumn("hour", hour_of("t")), batch)
 
         versions = changes.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        newest = [F.expr(f"max_by({column}, is_new IS TRUE) AS {column}") for column in ("value", "received_at")]
-        still_open = versions.where(~is_closed).groupBy(*self._keys, "t").agg(*newest).withColumn("horizon", horizon)
+        # Counting the changes would compute them twice, so the last batch stands in for their number.
+        still_open = self._newest(versions.where(~is_closed), tasks_for(earlier)).withColumn("horizon", horizon)
         if self._open.holds(batch):
             commit_changes(self._open, changes, batch)
             return
@@ -72,3 +73,10 @@ class WindowTable:
         closed = self._closed.read(hours).where(F.unix_seconds("t") < still_open.select(F.max("horizon")).scalar())
         wanted = still_open if hours is None else still_open.where(hour_of("t").isin(hours))
         return closed.drop("hour").unionByName(self._summary(wanted))
+
+    def _newest(self, versions: DataFrame, tasks: int) -> DataFrame:
+        """One version per window. An hour of a series travels together, so that its long keys compress away."""
+        together = [*self._keys, "hour"]
+        newest = [F.expr(f"max_by({column}, is_new IS TRUE) AS {column}") for column in ("value", "received_at")]
+        hours = spread(versions.withColumn("hour", hour_of("t")), together, tasks, from_scan=True)
+        return hours.groupBy(*together, "t").agg(*newest).drop("hour")

@@ -229,3 +229,10 @@ def test_a_large_batch_is_stored_by_many_tasks(spark, tmp_path, monkeypatch, as_
     samples.ingest_samples(spark, feed, str(table)).awaitTermination()
     assert len(list(table.glob("hour=*/batch=000000000000-*/*.parquet"))) == min(tasks, skew.STREAMED_PARTITIONS)
     assert samples.stored_samples(spark, str(table)).count() == len(rows) + 1
+
+
+def test_the_open_windows_of_a_series_are_kept_together(spark, tmp_path, as_if_large):
+    rows = [sample(at, at * 2.0, "bytes_total", instance) for at in range(0, 600, 15) for instance in "abc"]
+    rates.track_counter_rates(spark, feed_of(tmp_path, [rows]), f"{tmp_path}/table").awaitTermination()
+    windows = spark.read.parquet(str(min(tmp_path.glob("table/open/batch=*"))))
+    assert windows.select("instance", "_metadata.file_name").distinct().count() == 3
