@@ -112,6 +112,7 @@ def test_a_dashboard_for_one_database_keeps_the_server_wide_panels(samples, tmp_
         "host_dashboard",
         "resample_last",
         "db_gauges",
+        "host_io_rates",
     ],
 )
 def test_more_samples_get_more_tasks_and_no_scan_holds_its_rows(spark, monkeypatch, as_if_large, name):
