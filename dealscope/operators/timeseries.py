@@ -253,9 +253,10 @@ def _blocks(series: DataFrame, step: int, reach: int, together: str | None) -> t
     """
     identity = [column for column in series.columns if column not in ("ts", "value")]
     timed, tasks = series.select(*identity, F.unix_micros("ts").alias("at"), "value"), tasks_for(series)
-    timed, piece = timed.withColumn("piece", F.expr(f"at div {PIECE * MICROS}")), [*identity, "piece"]
-    pieces = spread(timed, piece, tasks, from_scan=True)
-    distinct = pieces.groupBy(*piece, "at").agg(F.max("value").alias("value")).drop("piece")
+    # One key stands for all: Spark drops a constant key from a grouping, and would then shuffle for it again.
+    piece = F.xxhash64(*identity, F.expr(f"at div {PIECE * MICROS}"))
+    pieces = spread(timed.withColumn("piece", piece), ["piece"], tasks, from_scan=True)
+    distinct = pieces.groupBy("piece", *identity, "at").agg(F.max("value").alias("value")).drop("piece")
     length = _steps_per_block(step) * step * MICROS
     first, last = _floor_div("at", length), _floor_div(f"at + {reach * MICROS - 1}", length)
     keys = [*identity, "block"]

@@ -12,7 +12,16 @@ from dealscope.queries import defining_sql, monitoring
 from dealscope.schemas import METRIC_SAMPLES
 from dealscope.sources.tables import read_table
 from tests.odd_rows import MIDNIGHT
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, frame, physical_plan, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 def series(spark, points, labels=None):
@@ -129,3 +138,37 @@ def test_more_samples_get_more_tasks_and_no_scan_holds_its_rows(spark, monkeypat
     assert not any("Aggregate" in above.split("Exchange")[-1] for above in plan.split("FileScan")[:-1])
     assert max(map(int, re.findall(r"(\d+)\), REPARTITION", plan))) > max(cores, 8)
     assert_matches_sql(result, defining_sql(name), folder)
+
+
+@pytest.fixture
+def scraped(spark, tmp_path, monkeypatch, as_if_large):
+    """Makes samples of the given metrics, each of which calls for more tasks than there are cores."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+
+    def scrape(metrics):
+        source = {"job": "j", "instance": "i", "labels": {"datname": "shop", "mode": "idle"}}
+        rows = [
+            {**source, "metric": metric, "ts": MIDNIGHT + timedelta(seconds=15 * n), "value": 100.0 + 3 * n}
+            for metric in metrics
+            for n in range(spark.sparkContext.defaultParallelism + 4)
+        ]
+        return read_table(spark, write_tables(tmp_path, {"metric_samples": rows}), "metric_samples")
+
+    return scrape
+
+
+def shuffles(plan):
+    """What asked for each shuffle of a plan."""
+    return re.findall(r"Exchange .*, ([A-Z_]+), \[plan_id", plan)
+
+
+@pytest.mark.parametrize(
+    ("panel", "metric"),
+    [
+        (databases.activity_rates, "pg_stat_database_xact_commit"),
+    ],
+)
+def test_unpaired_rates_are_shuffled_only_into_tasks_sized_by_their_samples(scraped, panel, metric):
+    rates = panel(scraped([metric, metric]))
+    assert shuffles(physical_plan(rates)) == ["REPARTITION_BY_NUM"] * 2
+    assert by_second(rates)[60] == pytest.approx(0.2)
