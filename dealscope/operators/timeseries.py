@@ -14,7 +14,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealscope.operators.skew import spread, tasks_for
@@ -130,26 +130,31 @@ def to_series(samples: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def resample_last(
-    series: DataFrame, step: int = STEP, lookback: int = LOOKBACK, together: str | None = None
+    series: DataFrame, step: int = STEP, lookback: int = LOOKBACK, together: str | None = None, tasks: int | None = None
 ) -> DataFrame:
     """For each series and step t, the value of its newest sample in ``(t - lookback, t]``.
 
     Series that differ only in the column ``together`` share a task, so pairing them needs no shuffle.
+    Give ``tasks`` if the samples were already counted with :func:`tasks_for`.
     """
-    blocks, keys, in_time = _blocks(series, step, lookback, together)
+    blocks, keys, in_time = _blocks(series, step, lookback, together, tasks or tasks_for(series))
     superseded = F.lead("at").over(in_time)
     valid = blocks.withColumn("until", F.least(superseded, F.expr(f"at + {lookback * MICROS}")))
     return _at_steps(valid, "until", step).selectExpr(*keys, "timestamp_micros(step) AS t", "value")
 
 
 def counter_rate(
-    series: DataFrame, window: int = RATE_WINDOW, step: int = STEP, together: str | None = None
+    series: DataFrame,
+    window: int = RATE_WINDOW,
+    step: int = STEP,
+    together: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each counter and step t with two or more samples in ``(t - window, t]``, its rise per second.
 
-    A fall is a restart from zero. ``together`` is as for :func:`resample_last`.
+    A fall is a restart from zero. ``together`` and ``tasks`` are as for :func:`resample_last`.
     """
-    blocks, keys, in_time = _blocks(series, step, window, together)
+    blocks, keys, in_time = _blocks(series, step, window, together, tasks or tasks_for(series))
     paired = blocks.withColumns({"prior_at": F.lag("at").over(in_time), "prior": F.lag("value").over(in_time)})
     # Samples fan out to their windows only here, after the last shuffle.
     windows = _at_steps(paired, f"at + {window * MICROS}", step).groupBy(*keys, "step")
@@ -198,6 +203,11 @@ def pair_series(vector: DataFrame, side: str) -> DataFrame:
     )
 
 
+def group_series(vector: DataFrame, keys: Sequence[str], tasks: int) -> GroupedData:
+    """The series with equal ``keys`` at each step, shared among the ``tasks`` that their samples call for."""
+    return spread(vector, [*keys, "t"], tasks).groupBy(*keys, "t")
+
+
 def or_default(vector: DataFrame, grid: DataFrame, default: float) -> DataFrame:
     """Fill the steps of ``grid`` at which the vector has no row with ``default``, marking them ``absent``."""
     filled = {"absent": F.col("value").isNull(), "value": F.coalesce("value", F.lit(default))}
@@ -245,14 +255,16 @@ def label_values(samples: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(series: DataFrame, step: int, reach: int, together: str | None) -> tuple[DataFrame, list[str], WindowSpec]:
+def _blocks(
+    series: DataFrame, step: int, reach: int, together: str | None, tasks: int
+) -> tuple[DataFrame, list[str], WindowSpec]:
     """One sample per series and time ``at``, in each ``block`` that has a step within ``reach`` after it.
 
     Repeated samples collapse to their largest value before a block is gathered. Few samples repeat, so they are
     spread first, in short pieces of a series: an aggregate in the scan would hold its whole file split in memory.
     """
     identity = [column for column in series.columns if column not in ("ts", "value")]
-    timed, tasks = series.select(*identity, F.unix_micros("ts").alias("at"), "value"), tasks_for(series)
+    timed = series.select(*identity, F.unix_micros("ts").alias("at"), "value")
     # One key stands for all: Spark drops a constant key from a grouping, and would then shuffle for it again.
     piece = F.xxhash64(*identity, F.expr(f"at div {PIECE * MICROS}"))
     pieces = spread(timed.withColumn("piece", piece), ["piece"], tasks, from_scan=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.numbers import float_divide
 from dealscope.operators import timeseries
+from dealscope.operators.skew import tasks_for
 from dealscope.plans.monitoring import panels
 from dealscope.plans.monitoring.panels import Dashboard, Panel
 
@@ -74,8 +75,10 @@ def cpu_band() -> Column:
 
 def cpu_pct(samples: DataFrame) -> DataFrame:
     """Processor use of every host over a sliding minute."""
-    idle = timeseries.counter_rate(timeseries.to_series(samples.where(is_idle_time())))
-    return idle.groupBy("instance", "t").agg(busy_pct())
+    series = timeseries.to_series(samples.where(is_idle_time()))
+    tasks = tasks_for(series)
+    idle = timeseries.counter_rate(series, tasks=tasks)
+    return timeseries.group_series(idle, ["instance"], tasks).agg(busy_pct())
 
 
 def cpu_episodes(samples: DataFrame) -> DataFrame:
@@ -87,7 +90,8 @@ def disk_pct(samples: DataFrame) -> DataFrame:
     """The used share of all of a host's file systems together."""
     size_metric, free_metric = "node_filesystem_size_bytes", "node_filesystem_free_bytes"
     series = timeseries.to_series(samples.where(timeseries.selector([size_metric, free_metric])))
-    totals = timeseries.resample_last(series).groupBy("instance", "t").agg(
+    tasks = tasks_for(series)
+    totals = timeseries.group_series(timeseries.resample_last(series, tasks=tasks), ["instance"], tasks).agg(
         F.expr(f"sum(value) FILTER (WHERE metric = '{size_metric}') AS size"),
         F.expr(f"sum(value) FILTER (WHERE metric = '{free_metric}') AS free"),
     )

@@ -172,3 +172,17 @@ def test_unpaired_rates_are_shuffled_only_into_tasks_sized_by_their_samples(scra
     rates = panel(scraped([metric, metric]))
     assert shuffles(physical_plan(rates)) == ["REPARTITION_BY_NUM"] * 2
     assert by_second(rates)[60] == pytest.approx(0.2)
+
+
+def test_every_panel_of_the_host_dashboard_runs_in_tasks_sized_by_its_samples(scraped, tmp_path, monkeypatch):
+    plans = []
+
+    def write(rows, *place, write_dataset=panels.write_dataset):
+        plans.append(physical_plan(rows))
+        return write_dataset(rows, *place)
+
+    monkeypatch.setattr(panels, "write_dataset", write)
+    totalled = ["node_cpu_seconds_total", "node_filesystem_size_bytes", "node_filesystem_free_bytes"]
+    current = hosts.dashboard(scraped(["node_load1", "node_disk_reads_completed_total", *totalled]), f"{tmp_path}/out")
+    assert shuffles(plans[0]) == ["REPARTITION_BY_NUM"] * 10
+    assert sorted(row.panel for row in current.collect()) == ["cpu_pct", "disk_pct", "disk_read_ops", "load1"]
