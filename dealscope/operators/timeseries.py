@@ -262,13 +262,15 @@ def _blocks(
 
     Repeated samples collapse to their largest value before a block is gathered. Few samples repeat, so they are
     spread first, in short pieces of a series: an aggregate in the scan would hold its whole file split in memory.
+    A sort then finds them with one copy of a task's rows, where an aggregate would fill two hash tables.
     """
     identity = [column for column in series.columns if column not in ("ts", "value")]
     timed = series.select(*identity, F.unix_micros("ts").alias("at"), "value")
-    # One key stands for all: Spark drops a constant key from a grouping, and would then shuffle for it again.
+    # One key stands for all. It sorts fast, and Spark can lose track of a partitioning that has a constant key.
     piece = F.xxhash64(*identity, F.expr(f"at div {PIECE * MICROS}"))
     pieces = spread(timed.withColumn("piece", piece), ["piece"], tasks, from_scan=True)
-    distinct = pieces.groupBy("piece", *identity, "at").agg(F.max("value").alias("value")).drop("piece")
+    place = F.row_number().over(Window.partitionBy("piece", "at", *identity).orderBy(F.desc("value")))
+    distinct = pieces.withColumn("_place", place).where("_place = 1").drop("piece", "_place")
     length = _steps_per_block(step) * step * MICROS
     first, last = _floor_div("at", length), _floor_div(f"at + {reach * MICROS - 1}", length)
     keys = [*identity, "block"]

@@ -186,3 +186,11 @@ def test_every_panel_of_the_host_dashboard_runs_in_tasks_sized_by_its_samples(sc
     current = hosts.dashboard(scraped(["node_load1", "node_disk_reads_completed_total", *totalled]), f"{tmp_path}/out")
     assert shuffles(plans[0]) == ["REPARTITION_BY_NUM"] * 10
     assert sorted(row.panel for row in current.collect()) == ["cpu_pct", "disk_pct", "disk_read_ops", "load1"]
+
+
+def test_dropping_repeats_holds_one_copy_of_a_tasks_samples(spark, as_if_large):
+    points = [(-15, 1.0), (-15, 3.0), (-15, 3.0), (-15, float("nan")), (15, -2.0), (15, -4.0)]
+    carried = timeseries.resample_last(series(spark, points), lookback=30)
+    between_shuffles = physical_plan(carried).split("Exchange")[1]
+    assert len(re.findall(r"- (?:Sort|\w*HashAggregate)\b", between_shuffles)) == 1
+    assert carried.count() == 4 and by_second(carried) == {-15: 3.0, 0: 3.0, 15: -2.0, 30: -2.0}
