@@ -166,6 +166,7 @@ def shuffles(plan):
     ("panel", "metric"),
     [
         (databases.activity_rates, "pg_stat_database_xact_commit"),
+        (hosts.io_rates, "node_disk_reads_completed_total"),
     ],
 )
 def test_unpaired_rates_are_shuffled_only_into_tasks_sized_by_their_samples(scraped, panel, metric):
